@@ -1,0 +1,4 @@
+"""DuckDB SQL stating what some jobs return, over the input tables registered as views
+under their names. The test suite runs each statement and compares it with the job."""
+
+ORACLE_SQL: dict[str, str] = {}
