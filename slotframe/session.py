@@ -15,6 +15,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def table_glob(tables_dir: str, name: str) -> str:
+    """A glob matching exactly the table file ``<name>.parquet`` (the streaming file
+    source takes folders or globs, not single files)."""
+    return f"{tables_dir.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written intermediate tables.
 

@@ -50,8 +50,11 @@ class BlockFile:
         if self._kind == "h5":
             return tuple(self._h5[name].shape)
         with zipfile.ZipFile(self.path) as z, z.open(name + ".npy") as f:
-            version = np.lib.format.read_magic(f)
-            shape, _, _ = np.lib.format._read_array_header(f, version)
+            major, _ = np.lib.format.read_magic(f)
+            read_header = (
+                np.lib.format.read_array_header_1_0 if major == 1 else np.lib.format.read_array_header_2_0
+            )
+            shape, _, _ = read_header(f)
             return tuple(shape)
 
     def rows(self, name: str, start: int, stop: int) -> np.ndarray:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotframe.session import read_table, scratch_path
+from slotframe.session import read_table, scratch_path, table_glob
 from slotframe.sources.files import block_files, rank_files
 from slotframe.streaming.record import run_append
 
@@ -48,7 +48,7 @@ def ranked_catalog(catalog: DataFrame) -> DataFrame:
 def stream_source_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final catalogue over the raw folder's listing read as a stream, ranked by name
     within each archive."""
-    source = f"{tables_dir.rstrip('/')}/archive_files.parquet"
+    source = table_glob(tables_dir, "archive_files")
     schema = read_table(spark, tables_dir, "archive_files").schema
     listing = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
     base = scratch_path(spark, "stream-source-catalog")

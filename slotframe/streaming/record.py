@@ -11,7 +11,7 @@ from slotframe.functions.record import split_of
 from slotframe.operators import scaling as sc
 from slotframe.operators.record import RECORD_KEY, top_k_elements
 from slotframe.plans.scaling import saved_scale_set
-from slotframe.session import read_table, scratch_path
+from slotframe.session import read_table, scratch_path, table_glob
 from slotframe.spec import JETS, SlotSpec
 
 
@@ -61,7 +61,7 @@ def run_append(rows: DataFrame, out: str, checkpoint: str, partition_by=None) ->
 
 def stream_split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final running split/class counts over the record read as a stream."""
-    source = f"{tables_dir.rstrip('/')}/record_jets.parquet"
+    source = table_glob(tables_dir, "record_jets")
     schema = read_table(spark, tables_dir, "record_jets").schema
     base = scratch_path(spark, "stream-split-counts")
     run_complete(split_counts_stream(record_stream(spark, source, schema)), f"{base}/out", f"{base}/checkpoint")
@@ -85,7 +85,7 @@ def stream_apply_scales(
     """Records scaled as they arrive with a saved scale set; an unusable set fails
     before the first batch."""
     scales = saved_scale_set(read_table(spark, tables_dir, "saved_scales"), fit_id, spec)
-    source = f"{tables_dir.rstrip('/')}/record_jets.parquet"
+    source = table_glob(tables_dir, "record_jets")
     schema = read_table(spark, tables_dir, "record_jets").schema
     base = scratch_path(spark, "stream-apply-scales")
     run_append(scaled_stream(record_stream(spark, source, schema), scales, spec, k, eps), f"{base}/out", f"{base}/checkpoint")
