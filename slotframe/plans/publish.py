@@ -20,6 +20,8 @@ from slotframe.operators import stats as st
 from slotframe.operators.record import RECORD_KEY, observable_columns
 from slotframe.operators.splits import ordinal
 from slotframe.plans.common import record_table, tagged
+from slotframe.plans.sqltext import FEATURES as _features
+from slotframe.plans.sqltext import RECORDS as _RECORDS
 from slotframe.session import scratch_path
 from slotframe.sources import fs
 from slotframe.spec import JETS, SlotSpec
@@ -219,3 +221,72 @@ def rewrite_split(spark: SparkSession, df: DataFrame, root: str, split: str, spe
 
 def new_root(spark: SparkSession, purpose: str = "record") -> str:
     return scratch_path(spark, f"{purpose}-{uuid.uuid4().hex[:8]}")
+
+
+# -- DuckDB statements of the results (tests) ----------------------------------------
+
+
+SPLIT_COUNTS_SQL = f"""WITH {_RECORDS}
+SELECT split, label, count(*)::BIGINT AS n FROM records GROUP BY split, label"""
+
+CLASS_BALANCE_SQL = f"""WITH {_RECORDS},
+per_split AS (
+  SELECT split, count(*)::BIGINT AS rows,
+         count(*) FILTER (label = 0)::BIGINT AS label_0, count(*) FILTER (label = 1)::BIGINT AS label_1,
+         count(*) FILTER (label = 2)::BIGINT AS label_2, count(*) FILTER (label = 3)::BIGINT AS label_3,
+         count(*) FILTER (label = 4)::BIGINT AS label_4
+  FROM records GROUP BY split)
+SELECT * FROM per_split
+UNION ALL
+SELECT 'total', sum(rows)::BIGINT, sum(label_0)::BIGINT, sum(label_1)::BIGINT, sum(label_2)::BIGINT,
+       sum(label_3)::BIGINT, sum(label_4)::BIGINT FROM per_split"""
+
+DESCRIBE_RECORD_SQL = f"""WITH {_RECORDS},
+roles AS (
+  SELECT count(*) FILTER (data_type LIKE '%[]')::INT AS constituent_columns,
+         count(*) FILTER (data_type NOT LIKE '%[]')::INT AS jet_columns
+  FROM information_schema.columns
+  WHERE table_name = 'record_jets'
+    AND column_name NOT IN ('shard_file', 'shard_row', 'label', 'source_file', 'source_row'))
+SELECT split, count(DISTINCT shard_file)::INT AS n_shards, count(*)::BIGINT AS rows,
+       count(*) FILTER (label = 0)::BIGINT AS label_0, count(*) FILTER (label = 1)::BIGINT AS label_1,
+       count(*) FILTER (label = 2)::BIGINT AS label_2, count(*) FILTER (label = 3)::BIGINT AS label_3,
+       count(*) FILTER (label = 4)::BIGINT AS label_4,
+       any_value(constituent_columns) AS constituent_columns, any_value(jet_columns) AS jet_columns
+FROM records, roles GROUP BY split"""
+
+PROVENANCE_SQL = f"""WITH {_RECORDS},
+parsed AS (SELECT *, regexp_matches(shard_file, '^[^-/]+-[0-9]{{5}}-of-[0-9]{{5}}\\.parquet$') AS ok FROM records)
+SELECT shard_file, shard_row, regexp_replace(shard_file, '\\.parquet$', '') AS shard,
+       CASE WHEN ok THEN split_part(shard_file, '-', 1) END AS split,
+       CASE WHEN ok THEN CAST(split_part(shard_file, '-', 2) AS INT) END AS shard_index,
+       CASE WHEN ok THEN CAST(split_part(split_part(shard_file, '-', 4), '.', 1) AS INT) END AS shard_count,
+       source_file, source_row
+FROM parsed"""
+
+SHARD_CATALOG_SQL = f"""WITH {_RECORDS},
+files AS (
+  SELECT shard_file, any_value(split) AS split, count(*)::BIGINT AS rows,
+         CASE WHEN regexp_matches(shard_file, '^[^-/]+-[0-9]{{5}}-of-[0-9]{{5}}\\.parquet$')
+              THEN CAST(split_part(shard_file, '-', 2) AS INT) END AS shard_index,
+         CASE WHEN regexp_matches(shard_file, '^[^-/]+-[0-9]{{5}}-of-[0-9]{{5}}\\.parquet$')
+              THEN CAST(split_part(split_part(shard_file, '-', 4), '.', 1) AS INT) END AS shard_count
+  FROM records GROUP BY shard_file),
+per_split AS (
+  SELECT split,
+         count(DISTINCT shard_count) = 1 AND count(shard_count) = count(*) AND count(shard_index) = count(*)
+         AND count(*) = max(shard_count) AND count(DISTINCT shard_index) = max(shard_count)
+         AND min(shard_index) = 0 AND max(shard_index) = max(shard_count) - 1 AS split_complete
+  FROM files GROUP BY split)
+SELECT shard_file, split, shard_index, shard_count, rows, coalesce(split_complete, false) AS split_complete
+FROM files JOIN per_split USING (split)"""
+
+SHARD_PLAN_SQL = f"""WITH {_RECORDS},
+sized AS (
+  SELECT split, {" + ".join(f"4 + 4 * coalesce(len({f}), 0)" for f in _features)} + 4 * 53 + 1 + 4 + octet_length(encode(source_file)) + 4 AS b
+  FROM records),
+agg AS (SELECT split, count(*)::BIGINT AS rows, sum(b)::BIGINT AS bytes FROM sized GROUP BY split)
+SELECT split, rows, bytes,
+       greatest(1, floor(rows::HUGEINT * 524288000 / greatest(bytes, 1)))::BIGINT AS per_shard,
+       ceil(rows / greatest(1, floor(rows::HUGEINT * 524288000 / greatest(bytes, 1))))::INT AS n_shards
+FROM agg"""

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from slotframe.operators import blocks as bl
 from slotframe.operators.audits import duplicate_rows
 from slotframe.operators.blocks import BLOCK_KEY
+from slotframe.plans.sqltext import FEATURES as _features
+from slotframe.plans.sqltext import OBSERVABLES as _observables
 from slotframe.session import read_table
 from slotframe.spec import JETS, SlotSpec
 
@@ -124,3 +126,70 @@ def float32_loss_audit(spark: SparkSession, tables_dir: str, spec: SlotSpec = JE
         .groupBy("archive", "source_file")
         .agg(F.sum("n_values").cast("long").alias("n_values"), F.sum("n_lossy").cast("long").alias("n_lossy"))
     )
+
+
+# -- DuckDB statements of the results (tests) ----------------------------------------
+
+# Distinct raw jets with their file's name vectors.
+_JETS = """jets AS (
+  SELECT DISTINCT ON (archive, source_file, source_row) j.*, n.particle_names, n.jet_names
+  FROM jet_blocks j LEFT JOIN block_names n USING (source_file))"""
+
+_REAL = "len(list_filter(r, lambda v: v <> 0)) > 0"
+_FLAGS = "[scalars[list_position(jet_names, 'j_g')], scalars[list_position(jet_names, 'j_q')], " \
+         "scalars[list_position(jet_names, 'j_w')], scalars[list_position(jet_names, 'j_z')], " \
+         "scalars[list_position(jet_names, 'j_t')]]"
+
+STRIP_PADDING_SQL = f"""WITH {_JETS},
+real AS (SELECT *, list_filter(block, lambda r: {_REAL}) AS slots FROM jets)
+SELECT archive, source_file, source_row,
+       {", ".join(f"list_transform(slots, lambda r: r[list_position(particle_names, '{f}')]::FLOAT) AS {f}" for f in _features)},
+       len(slots)::INT AS n_constituents
+FROM real"""
+
+DECODE_LABEL_SQL = f"""WITH {_JETS}, f AS (SELECT *, {_FLAGS} AS flags FROM jets)
+SELECT archive, source_file, source_row, (list_position(flags, list_max(flags)) - 1)::TINYINT AS label FROM f"""
+
+NAMED_FEATURES_SQL = f"""WITH {_JETS}
+SELECT archive, source_file, source_row,
+       {", ".join(f"scalars[{i + 1}]::FLOAT AS {o}" for i, o in enumerate(_observables))}
+FROM jets"""
+
+PADDING_CHECK_SQL = f"""WITH {_JETS},
+slots AS (SELECT archive, source_file, source_row, unnest(range(len(block))) AS slot, unnest(block) AS r,
+                 list_position(particle_names, 'j1_pt') AS p FROM jets)
+SELECT archive, source_file, source_row, slot::INT AS slot, r[p]::DOUBLE AS pt FROM slots
+WHERE {_REAL} AND NOT coalesce(r[p] > 0 AND NOT isnan(r[p]), false)"""
+
+ONE_HOT_CHECK_SQL = f"""WITH {_JETS}, f AS (SELECT *, {_FLAGS} AS flags FROM jets)
+SELECT archive, source_file, source_row, list_reduce(flags, lambda a, b: a + b)::DOUBLE AS flag_sum,
+       len(list_filter(flags, lambda v: v <> 0))::INT AS n_set
+FROM f WHERE list_reduce(flags, lambda a, b: a + b) <> 1"""
+
+FILE_VIOLATION_REPORT_SQL = f"""WITH {_JETS},
+per AS (
+  SELECT archive, source_file,
+         len(list_filter(block, lambda r: {_REAL} AND NOT coalesce(r[list_position(particle_names, 'j1_pt')] > 0
+             AND NOT isnan(r[list_position(particle_names, 'j1_pt')]), false))) > 0 AS bad_pt,
+         coalesce(list_reduce({_FLAGS}, lambda a, b: a + b) <> 1, true) AS bad_flag
+  FROM jets)
+SELECT archive, source_file, count(*)::BIGINT AS jets, count(*) FILTER (bad_pt)::BIGINT AS bad_pt_jets,
+       count(*) FILTER (bad_flag)::BIGINT AS bad_flag_jets,
+       (count(*) FILTER (bad_pt) > 0 OR count(*) FILTER (bad_flag) > 0) AS rejected
+FROM per GROUP BY archive, source_file"""
+
+NAME_VECTOR_CHECK_SQL = f"""WITH files AS (SELECT source_file FROM jet_blocks UNION SELECT source_file FROM block_names)
+SELECT f.source_file, n.source_file IS NOT NULL AS has_names,
+       coalesce(list_filter(n.particle_names, lambda x: x <> 'j1_pdgid') = {list(_features)}, false) AS particle_ok,
+       coalesce(len(n.jet_names) = 59 AND n.jet_names[54:59] = ['j_g', 'j_q', 'j_w', 'j_z', 't_placeholder']
+                AND len(list_distinct(n.jet_names[1:53])) = 53, false) AS jet_ok
+FROM files f LEFT JOIN block_names n USING (source_file)""".replace("'t_placeholder'", "'j_t', 'j_undef'")
+
+_LOSSY = "len(list_filter(xs, lambda v: NOT isnan(v) AND v::FLOAT::DOUBLE <> v))"
+
+FLOAT32_LOSS_AUDIT_SQL = f"""WITH jets AS (SELECT DISTINCT ON (archive, source_file, source_row) * FROM jet_blocks)
+SELECT archive, source_file,
+       sum(list_sum(list_transform(block, lambda r: len(r))) + least(len(scalars), 53))::BIGINT AS n_values,
+       sum(coalesce(list_sum(list_transform(block, lambda xs: {_LOSSY})), 0)
+           + (SELECT {_LOSSY} FROM (SELECT scalars[1:53] AS xs)))::BIGINT AS n_lossy
+FROM jets GROUP BY archive, source_file"""
