@@ -9,6 +9,11 @@ from pyspark.sql.utils import AnalysisException
 from slotframe.operators import scaling as sc
 from slotframe.operators.audits import _unpivot, narrow_records
 from slotframe.plans.common import record_table, tagged, top_k_valid, train_rows, valid_rows
+from slotframe.plans.sqltext import FEATURES as _features
+from slotframe.plans.sqltext import PT_ORDER as _PT_ORDER
+from slotframe.plans.sqltext import RECORDS as _RECORDS
+from slotframe.plans.sqltext import VALID as _VALID
+from slotframe.plans.sqltext import top_k as _top_k
 from slotframe.session import read_table, scratch_path
 from slotframe.spec import JETS, KINDS, SlotSpec
 
@@ -160,3 +165,77 @@ def scale_store(spark: SparkSession, tables_dir: str, k: int = 32, spec: SlotSpe
     path = scratch_path(spark, "scales")
     save_scales(fit_scales(spark, tables_dir, k, spec), path)
     return load_scales(spark, path)
+
+
+# -- DuckDB statements of the results (tests) ----------------------------------------
+
+def _kind(f: str) -> str:
+    return JETS.kinds[f]
+
+
+def _scale_of(f: str) -> str:
+    return f"max_{f}" if _kind(f) == "positive" else f"0.5 * (max_{f} - min_{f})"
+
+
+def _ranges_sql(k: int, where: str, by: str = "") -> str:
+    cols = ", ".join(
+        f"min(list_min({_top_k(f, k)}))::DOUBLE AS min_{f}, max(list_max({_top_k(f, k)}))::DOUBLE AS max_{f}"
+        for f in _features
+    )
+    group = f" GROUP BY {by}" if by else ""
+    sel = f"{by}, " if by else ""
+    return f"""ordered AS (SELECT *, {_PT_ORDER} AS o FROM records WHERE {_VALID} AND {where}),
+ranges AS (SELECT {sel}{cols} FROM ordered{group})"""
+
+
+def _fit_sql(k: int) -> str:
+    rows = "\nUNION ALL\n".join(
+        f"SELECT {i}::INT AS feature_idx, '{f}' AS feature, '{_kind(f)}' AS kind, ({_scale_of(f)})::DOUBLE AS scale FROM ranges"
+        for i, f in enumerate(_features)
+    )
+    return f"WITH {_RECORDS},\n{_ranges_sql(k, "split = 'train'")}\n{rows}"
+
+
+FIT_SCALES_SQL = _fit_sql(32)
+FIT_SCALES_FULL_WIDTH_SQL = _fit_sql(150)
+
+APPLY_SCALES_SQL = f"""WITH {_RECORDS},
+{_ranges_sql(32, "split = 'train'")},
+scales AS (SELECT {", ".join(f"({_scale_of(f)}) AS s_{f}" for f in _features)} FROM ranges),
+all_ordered AS (SELECT *, {_PT_ORDER} AS o FROM records WHERE {_VALID})
+SELECT shard_file, shard_row, split,
+       {", ".join(f"list_transform({_top_k(f, 32)}, lambda v: (v::DOUBLE / (s_{f} + 1e-8))::FLOAT) AS {f}" for f in _features)}
+FROM all_ordered, scales"""
+
+SCALE_DRIFT_SQL = f"""WITH {_RECORDS},
+{_ranges_sql(32, "true", "split")},
+long AS (
+""" + "\nUNION ALL\n".join(
+    f"  SELECT split, '{f}' AS feature, '{_kind(f)}' AS kind, ({_scale_of(f)})::DOUBLE AS scale FROM ranges"
+    for f in _features
+) + """)
+SELECT l.split, l.feature, l.kind, l.scale, CASE WHEN t.scale <> 0 THEN l.scale / t.scale END AS ratio
+FROM long l LEFT JOIN (SELECT feature, scale FROM long WHERE split = 'train') t USING (feature)"""
+
+SAVED_SCALES_AUDIT_SQL = f"""WITH s AS (SELECT DISTINCT * FROM saved_scales),
+expected AS (SELECT unnest({list(_features)}) AS feature),
+per AS (SELECT fit_id, list(DISTINCT feature) AS feats, count(*) AS n, count(DISTINCT feature) AS nd,
+               list_sort(coalesce(list(DISTINCT feature) FILTER (kind NOT IN ('centered', 'positive')), [])) AS bad_kind,
+               list_sort(coalesce(list(DISTINCT feature) FILTER (scale = 0), [])) AS zero_scale
+        FROM s GROUP BY fit_id)
+SELECT fit_id,
+       list_sort(list_filter({list(_features)}, lambda f: NOT list_contains(feats, f))) AS missing,
+       list_sort(list_filter(feats, lambda f: NOT list_contains({list(_features)}, f))) AS extra,
+       bad_kind, zero_scale,
+       len(list_filter({list(_features)}, lambda f: NOT list_contains(feats, f))) = 0 AND len(bad_kind) = 0 AND n = nd
+         AS usable
+FROM per"""
+
+APPLY_SAVED_SCALES_SQL = f"""WITH {_RECORDS},
+scales AS (
+  SELECT {", ".join(f"max(scale) FILTER (feature = '{f}') AS s_{f}" for f in _features)}
+  FROM saved_scales WHERE fit_id = 'nconst_32'),
+ordered AS (SELECT *, {_PT_ORDER} AS o FROM records WHERE {_VALID})
+SELECT split, shard_file, shard_row,
+       list_transform(range(1, 33), lambda i: [{", ".join(f"({_top_k(f, 32)}[i]::DOUBLE / (s_{f} + 1e-8))::FLOAT" for f in _features)}]) AS x
+FROM ordered, scales"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from slotframe.plans import audits, publish, raw
+from slotframe.plans import audits, elements, publish, raw, scaling
 from tests.conftest import duck, tables_dir
 from tests.frames import assert_same_rows
 
@@ -33,6 +33,18 @@ CASES = [
     ("file_violation_report", raw.file_violation_report, raw.FILE_VIOLATION_REPORT_SQL, ["archive", "source_file"]),
     ("name_vector_check", raw.name_vector_check, raw.NAME_VECTOR_CHECK_SQL, ["source_file"]),
     ("float32_loss_audit", raw.float32_loss_audit, raw.FLOAT32_LOSS_AUDIT_SQL, ["archive", "source_file"]),
+    ("sort_elements", elements.sort_elements, elements.SORT_ELEMENTS_SQL, ["shard_file", "shard_row"]),
+    ("top_k_elements", elements.top_k_elements, elements.TOP_K_ELEMENTS_SQL, ["shard_file", "shard_row"]),
+    ("densify", elements.densify, elements.DENSIFY_SQL, ["shard_file", "shard_row"]),
+    ("one_hot", elements.one_hot, elements.ONE_HOT_SQL, ["shard_file", "shard_row"]),
+    ("explode_constituents", elements.explode_constituents, elements.EXPLODE_CONSTITUENTS_SQL, ["shard_file", "shard_row", "idx"]),
+    ("restore_blocks", elements.restore_blocks, elements.RESTORE_BLOCKS_SQL, ["source_file", "source_row"]),
+    ("fit_scales", scaling.fit_scales, scaling.FIT_SCALES_SQL, ["feature"]),
+    ("fit_scales_full_width", scaling.fit_scales_full_width, scaling.FIT_SCALES_FULL_WIDTH_SQL, ["feature"]),
+    ("apply_scales", scaling.apply_scales, scaling.APPLY_SCALES_SQL, ["shard_file", "shard_row"]),
+    ("scale_drift", scaling.scale_drift, scaling.SCALE_DRIFT_SQL, ["split", "feature"]),
+    ("saved_scales_audit", scaling.saved_scales_audit, scaling.SAVED_SCALES_AUDIT_SQL, ["fit_id"]),
+    ("apply_saved_scales", scaling.apply_saved_scales, scaling.APPLY_SAVED_SCALES_SQL, ["shard_file", "shard_row"]),
 ]
 
 
