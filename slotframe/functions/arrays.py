@@ -3,7 +3,9 @@
 A record stores its elements as parallel lists (one list per feature, element ``i`` of
 every list is element ``i`` of the record) or as a dense padded block
 ``array<array<double>>`` (slots x features). These helpers convert between the two,
-rank elements and truncate, all with built-in higher-order functions.
+rank elements and truncate, all with built-in higher-order functions. Each ``*_sql``
+function returns Spark SQL text over SQL operands; the plain functions wrap it in a
+Column.
 """
 
 from __future__ import annotations
@@ -13,90 +15,120 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from slotframe.functions.sql import double_literal, expr, q
+
 
 def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_real_slot(row: Column) -> Column:
+def is_real_slot_sql(row: str) -> str:
     """A dense slot holds data when any value is nonzero: -0.0 counts as zero, NaN as
     nonzero (``NaN != 0`` is true)."""
-    return F.exists(row, lambda v: v != F.lit(0.0))
+    return f"exists({row}, _x -> _x != 0D)"
 
 
-def real_slots(block) -> Column:
+def real_slots_sql(block: str) -> str:
     """The slots of a padded block that hold data, in slot order; interior all-zero
     slots are dropped as well as trailing ones."""
-    return F.filter(col(block), is_real_slot)
+    return f"filter({block}, _r -> {is_real_slot_sql('_r')})"
 
 
-def slot_feature(slots, position, dtype: str = "float") -> Column:
-    """One feature of every slot as a list. ``position`` is an int or a Column (per-row
-    feature position, as when each file names its own feature order)."""
-    pos = position if isinstance(position, Column) else F.lit(int(position))
-    return F.transform(col(slots), lambda r: F.get(r, pos).cast(dtype))
+def slot_feature_sql(slots: str, position: str, dtype: str = "float") -> str:
+    """One feature of every slot as a list; ``position`` is SQL (a literal or a per-row
+    position, as when each file names its own feature order)."""
+    return f"transform({slots}, _r -> CAST(get(_r, {position}) AS {dtype}))"
 
 
-def descending_order(key) -> Column:
+def descending_order_sql(key: str) -> str:
     """0-based indices of a list's elements ranked by descending value.
 
     Ties (including -0.0 against 0.0) keep stored order and NaN ranks after every
-    number: the sort runs ascending on ``(-value, index)``, and Spark orders NaN above
-    all numbers and compares -0.0 equal to 0.0. One sort serves every feature.
-    """
-    keyed = F.transform(
-        col(key), lambda v, i: F.struct((-v).alias("k"), i.alias("i"))
+    number: the sort runs ascending on ``(-value, index)``; Spark orders NaN above all
+    numbers and compares -0.0 equal to 0.0. One sort serves every feature."""
+    return (
+        f"transform(array_sort(transform({key}, (_v, _i) -> named_struct('k', -_v, 'i', _i))), _s -> _s.i)"
     )
-    return F.transform(F.array_sort(keyed), lambda s: s["i"])
 
 
-def gather(values, order) -> Column:
+def gather_sql(values: str, order: str) -> str:
     """``values`` permuted by the index list ``order`` (0-based)."""
-    return F.transform(col(order), lambda i: F.get(col(values), i))
+    return f"transform({order}, _i -> get({values}, _i))"
 
 
-def pad_to(values, length: int, fill=0.0, dtype: str = "float") -> Column:
-    """Append ``fill`` until the list has ``length`` elements (never truncates)."""
-    c = col(values)
-    return F.concat(
-        c, F.array_repeat(F.lit(fill).cast(dtype), F.greatest(F.lit(length) - F.size(c), F.lit(0)))
-    )
+def pad_to_sql(values: str, length: int, dtype: str = "float") -> str:
+    """Append zeros until the list has ``length`` elements (never truncates)."""
+    return f"concat({values}, array_repeat(CAST(0 AS {dtype}), greatest({int(length)} - size({values}), 0)))"
+
 
+def leading_sql(order: str, k: int) -> str:
+    return f"slice({order}, 1, {int(k)})"
 
-def leading(order, k: int) -> Column:
-    """The first ``k`` entries of an order list."""
-    return F.slice(col(order), 1, int(k))
 
+def stack_slots_sql(lists: Sequence[str], dtype: str = "float", scale=None) -> str:
+    """Equal-length parallel lists -> ``array<array<dtype>>`` (slot-major). With
+    ``scale`` (one divisor per list), each value is divided in double first."""
+    zipped = "arrays_zip(" + ", ".join(lists) + ")"
+    fields = []
+    for j, name in enumerate(lists):
+        v = f"_z.{q(name.strip('`'))}"
+        if scale is not None:
+            v = f"CAST(CAST({v} AS DOUBLE) / {double_literal(scale[j])} AS {dtype})"
+        else:
+            v = f"CAST({v} AS {dtype})"
+        fields.append(v)
+    return f"transform({zipped}, _z -> array({', '.join(fields)}))"
 
-def dense_block(lists: Sequence, width: int, dtype: str = "double") -> Column:
+
+def dense_block_sql(lists: Sequence[str], width: int, dtype: str = "double") -> str:
     """Parallel lists -> ``array<array<dtype>>`` of ``width`` slots: slot ``i`` holds
     element ``i`` of every list, then all-zero slots. Lists must share one length of at
-    most ``width`` (see :func:`slotframe.functions.checks.valid_lists`)."""
-    cols = [col(c) for c in lists]
-    zipped = F.arrays_zip(*[c.alias(f"f{j}") for j, c in enumerate(cols)])
-    slots = F.transform(
-        zipped, lambda s: F.array(*[s[f"f{j}"].cast(dtype) for j in range(len(cols))])
-    )
-    zero_slot = F.array_repeat(F.lit(0.0).cast(dtype), len(cols))
-    return F.concat(
-        slots, F.array_repeat(zero_slot, F.greatest(F.lit(width) - F.size(cols[0]), F.lit(0)))
+    most ``width``."""
+    zero_slot = f"array_repeat(CAST(0 AS {dtype}), {len(lists)})"
+    return (
+        f"concat({stack_slots_sql(lists, dtype)}, "
+        f"array_repeat({zero_slot}, greatest({int(width)} - size({lists[0]}), 0)))"
     )
 
 
-def stack_slots(lists: Sequence, dtype: str = "float") -> Column:
-    """Equal-length parallel lists -> ``array<array<dtype>>`` (slot-major)."""
-    cols = [col(c) for c in lists]
-    zipped = F.arrays_zip(*[c.alias(f"f{j}") for j, c in enumerate(cols)])
-    return F.transform(
-        zipped, lambda s: F.array(*[s[f"f{j}"].cast(dtype) for j in range(len(cols))])
-    )
+def sum_double_sql(values: str) -> str:
+    """Left-to-right sum of a list, widened to double (0 for an empty list)."""
+    return f"aggregate({values}, 0D, (_a, _x) -> _a + CAST(_x AS DOUBLE))"
 
 
-def sum_double(values) -> Column:
-    """Left-to-right sum of a list, widened to double (0 for an empty list)."""
-    return F.aggregate(col(values), F.lit(0.0).cast("double"), lambda a, v: a + v.cast("double"))
+# Column forms -----------------------------------------------------------------------
+
+def is_real_slot(row: str) -> Column:
+    return expr(is_real_slot_sql(row))
+
+
+def real_slots(block: str) -> Column:
+    return expr(real_slots_sql(q(block)))
+
+
+def descending_order(key: str) -> Column:
+    return expr(descending_order_sql(q(key)))
+
+
+def gather(values: str, order: str) -> Column:
+    return expr(gather_sql(q(values), q(order)))
+
+
+def pad_to(values: str, length: int, dtype: str = "float") -> Column:
+    return expr(pad_to_sql(q(values), length, dtype))
+
+
+def leading(order: str, k: int) -> Column:
+    return expr(leading_sql(q(order), k))
+
+
+def dense_block(lists: Sequence[str], width: int, dtype: str = "double") -> Column:
+    return expr(dense_block_sql([q(c) for c in lists], width, dtype))
+
+
+def stack_slots(lists: Sequence[str], dtype: str = "float") -> Column:
+    return expr(stack_slots_sql([q(c) for c in lists], dtype))
 
 
-def normalize_zero(v: Column) -> Column:
-    """Map -0.0 to 0.0 so that value comparisons treat the two zeros alike."""
-    return F.when(v == F.lit(0.0), F.lit(0.0).cast("float")).otherwise(v)
+def sum_double(values: str) -> Column:
+    return expr(sum_double_sql(q(values)))

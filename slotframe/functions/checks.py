@@ -1,14 +1,14 @@
 """Row-level predicates for the rules a record must satisfy before it is densified,
-truncated or scaled. Each returns a boolean Column that is never null."""
+truncated or scaled. Each ``*_sql`` returns Spark SQL text that is never null; the
+plain functions take column names and return a Column."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from slotframe.functions.arrays import col
+from slotframe.functions.sql import any_of, expr, q
 
 # Names of the record checks, in the order they are reported.
 NULL_LIST = "null_list"
@@ -19,116 +19,141 @@ TOO_LONG = "too_long"
 BAD_LABEL = "bad_label"
 
 
-def _all(conds: Sequence[Column]) -> Column:
-    out = F.lit(True)
-    for c in conds:
-        out = out & c
-    return out
+def _names(lists: Sequence[str]) -> list[str]:
+    return [q(c) for c in lists]
 
 
-def _any(conds: Sequence[Column]) -> Column:
-    out = F.lit(False)
-    for c in conds:
-        out = out | c
-    return out
+def any_null_list_sql(lists) -> str:
+    return any_of(f"{c} IS NULL" for c in _names(lists))
 
 
-def any_null_list(lists: Sequence) -> Column:
-    return _any([col(c).isNull() for c in lists])
+def any_null_element_sql(lists) -> str:
+    return any_of(f"coalesce(exists({c}, _x -> _x IS NULL), false)" for c in _names(lists))
 
 
-def any_null_element(lists: Sequence) -> Column:
-    return _any([F.coalesce(F.exists(col(c), lambda v: v.isNull()), F.lit(False)) for c in lists])
+def any_nan_element_sql(lists) -> str:
+    return any_of(f"coalesce(exists({c}, _x -> isnan(_x)), false)" for c in _names(lists))
 
 
-def any_nan_element(lists: Sequence) -> Column:
-    return _any([F.coalesce(F.exists(col(c), lambda v: F.isnan(v)), F.lit(False)) for c in lists])
+def _sizes(lists) -> str:
+    return ", ".join(f"CASE WHEN {c} IS NOT NULL THEN size({c}) END" for c in _names(lists))
 
 
-def unequal_lengths(lists: Sequence) -> Column:
-    """True when two non-null lists differ in length."""
-    sizes = [F.when(col(c).isNotNull(), F.size(col(c))) for c in lists]
-    return F.coalesce(F.greatest(*sizes) != F.least(*sizes), F.lit(False))
+def max_length_sql(lists) -> str:
+    """Longest non-null list (null when all are null)."""
+    return f"greatest({_sizes(lists)})"
 
 
-def max_length(lists: Sequence) -> Column:
-    """Longest non-null list (null when all are null)."""
-    return F.greatest(*[F.when(col(c).isNotNull(), F.size(col(c))) for c in lists])
+def min_length_sql(lists) -> str:
+    return f"least({_sizes(lists)})"
 
 
-def min_length(lists: Sequence) -> Column:
-    return F.least(*[F.when(col(c).isNotNull(), F.size(col(c))) for c in lists])
+def unequal_lengths_sql(lists) -> str:
+    """True when two non-null lists differ in length."""
+    return f"coalesce({max_length_sql(lists)} != {min_length_sql(lists)}, false)"
 
 
-def too_long(lists: Sequence, width: int) -> Column:
-    return F.coalesce(max_length(lists) > F.lit(width), F.lit(False))
+def too_long_sql(lists, width: int) -> str:
+    return f"coalesce({max_length_sql(lists)} > {int(width)}, false)"
 
 
-def bad_label(label, n_classes: int) -> Column:
-    lab = col(label)
-    return F.coalesce(~lab.between(0, n_classes - 1), F.lit(True))
+def bad_label_sql(label: str, n_classes: int) -> str:
+    return f"coalesce(NOT ({q(label)} BETWEEN 0 AND {int(n_classes) - 1}), true)"
 
 
-def valid_lists(lists: Sequence, width: int) -> Column:
-    """Lists can be densified: none null, no null or NaN element, equal lengths, no list
-    longer than ``width``."""
-    return ~(
-        any_null_list(lists)
-        | any_null_element(lists)
-        | any_nan_element(lists)
-        | unequal_lengths(lists)
-        | too_long(lists, width)
+def valid_lists_sql(lists, width: int) -> str:
+    return (
+        f"NOT ({any_null_list_sql(lists)} OR {any_null_element_sql(lists)} OR {any_nan_element_sql(lists)} "
+        f"OR {unequal_lengths_sql(lists)} OR {too_long_sql(lists, width)})"
     )
 
 
-def valid_record(lists: Sequence, width: int, label, n_classes: int) -> Column:
-    """The record is fit for densifying, truncation, fitting and scaling."""
-    return valid_lists(lists, width) & ~bad_label(label, n_classes)
+def valid_record_sql(lists, width: int, label: str, n_classes: int) -> str:
+    return f"({valid_lists_sql(lists, width)}) AND NOT {bad_label_sql(label, n_classes)}"
 
 
-def failed_check(lists: Sequence, width: int, label, n_classes: int) -> Column:
-    """Name of the first check a record fails, null when it passes all."""
+def failed_check_sql(lists, width: int, label: str, n_classes: int) -> str:
     return (
-        F.when(any_null_list(lists), F.lit(NULL_LIST))
-        .when(any_null_element(lists), F.lit(NULL_ELEMENT))
-        .when(any_nan_element(lists), F.lit(NAN_ELEMENT))
-        .when(unequal_lengths(lists), F.lit(UNEQUAL_LENGTHS))
-        .when(too_long(lists, width), F.lit(TOO_LONG))
-        .when(bad_label(label, n_classes), F.lit(BAD_LABEL))
+        f"CASE WHEN {any_null_list_sql(lists)} THEN '{NULL_LIST}' "
+        f"WHEN {any_null_element_sql(lists)} THEN '{NULL_ELEMENT}' "
+        f"WHEN {any_nan_element_sql(lists)} THEN '{NAN_ELEMENT}' "
+        f"WHEN {unequal_lengths_sql(lists)} THEN '{UNEQUAL_LENGTHS}' "
+        f"WHEN {too_long_sql(lists, width)} THEN '{TOO_LONG}' "
+        f"WHEN {bad_label_sql(label, n_classes)} THEN '{BAD_LABEL}' END"
     )
 
 
-def lists_aligned(lists: Sequence) -> Column:
-    """No list is null, none holds a null and all have one length: the lists can be
-    permuted or exploded together (NaN is allowed)."""
-    return ~(any_null_list(lists) | any_null_element(lists) | unequal_lengths(lists))
+def lists_aligned_sql(lists) -> str:
+    """No list is null, none holds a null and all have one length (NaN allowed)."""
+    return f"NOT ({any_null_list_sql(lists)} OR {any_null_element_sql(lists)} OR {unequal_lengths_sql(lists)})"
 
 
-def descending_violation(key) -> Column:
+def descending_violation_sql(key: str) -> str:
     """True when some element is greater than the element just before it; pairs with a
     null or NaN member are ignored, equal neighbours are in order."""
-    k = col(key)
-    return F.coalesce(
-        F.exists(
-            F.transform(
-                k,
-                lambda v, i: (i > 0)
-                & v.isNotNull()
-                & ~F.isnan(v)
-                & F.get(k, i - 1).isNotNull()
-                & ~F.isnan(F.get(k, i - 1))
-                & (v > F.get(k, i - 1)),
-            ),
-            lambda b: b,
-        ),
-        F.lit(False),
+    k = q(key)
+    return (
+        f"coalesce(exists(sequence(1, greatest(size({k}) - 1, 1)), _i -> _i < size({k}) "
+        f"AND get({k}, _i) IS NOT NULL AND NOT isnan(get({k}, _i)) "
+        f"AND get({k}, _i - 1) IS NOT NULL AND NOT isnan(get({k}, _i - 1)) "
+        f"AND get({k}, _i) > get({k}, _i - 1)), false)"
     )
 
 
-def has_tie(key) -> Column:
+def has_tie_sql(key: str) -> str:
     """True when the list holds two equal non-null, non-NaN values (-0.0 equals 0.0)."""
-    finite = F.transform(
-        F.filter(col(key), lambda v: v.isNotNull() & ~F.isnan(v)),
-        lambda v: F.when(v == F.lit(0.0), F.lit(0.0).cast("double")).otherwise(v.cast("double")),
+    finite = (
+        f"transform(filter({q(key)}, _x -> _x IS NOT NULL AND NOT isnan(_x)), "
+        f"_x -> CASE WHEN _x = 0 THEN 0D ELSE CAST(_x AS DOUBLE) END)"
     )
-    return F.coalesce(F.size(F.array_distinct(finite)) < F.size(finite), F.lit(False))
+    return f"coalesce(size(array_distinct({finite})) < size({finite}), false)"
+
+
+# Column forms -----------------------------------------------------------------------
+
+def any_null_list(lists) -> Column:
+    return expr(any_null_list_sql(lists))
+
+
+def any_null_element(lists) -> Column:
+    return expr(any_null_element_sql(lists))
+
+
+def unequal_lengths(lists) -> Column:
+    return expr(unequal_lengths_sql(lists))
+
+
+def max_length(lists) -> Column:
+    return expr(max_length_sql(lists))
+
+
+def min_length(lists) -> Column:
+    return expr(min_length_sql(lists))
+
+
+def bad_label(label: str, n_classes: int) -> Column:
+    return expr(bad_label_sql(label, n_classes))
+
+
+def valid_lists(lists, width: int) -> Column:
+    return expr(valid_lists_sql(lists, width))
+
+
+def valid_record(lists, width: int, label: str, n_classes: int) -> Column:
+    return expr(valid_record_sql(lists, width, label, n_classes))
+
+
+def failed_check(lists, width: int, label: str, n_classes: int) -> Column:
+    return expr(failed_check_sql(lists, width, label, n_classes))
+
+
+def lists_aligned(lists) -> Column:
+    return expr(lists_aligned_sql(lists))
+
+
+def descending_violation(key: str) -> Column:
+    return expr(descending_violation_sql(key))
+
+
+def has_tie(key: str) -> Column:
+    return expr(has_tie_sql(key))

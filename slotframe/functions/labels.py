@@ -5,50 +5,49 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from slotframe.functions.arrays import col
+from slotframe.functions.sql import expr, q
 
 
-def flags_at(scalars, positions: Sequence) -> Column:
-    """The class flags of a positional scalar vector, as ``array<double>``.
-    ``positions`` holds ints or Columns (per-row positions)."""
-    return F.array(
-        *[F.get(col(scalars), p if isinstance(p, Column) else F.lit(int(p))) for p in positions]
-    )
+def flags_at_sql(scalars: str, positions: Sequence[str]) -> str:
+    """The class flags of a positional scalar vector, as ``array<double>``;
+    ``positions`` are SQL (literals or per-row positions)."""
+    return "array(" + ", ".join(f"get({scalars}, {p})" for p in positions) + ")"
 
 
-def decode_flags(flags) -> Column:
+def decode_flags_sql(flags: str) -> str:
     """0-based index of the first largest flag, as tinyint. Fractional flags are allowed
-    (``(0.5, 0.5, 0, 0, 0)`` gives 0), all zeros give 0 and NaN counts as larger than any
-    number: the running best only moves on a strictly greater value."""
-    f = col(flags)
-    best = F.aggregate(
-        F.transform(f, lambda v, i: F.struct(v.alias("v"), i.alias("i"))),
-        F.struct(F.get(f, 0).alias("v"), F.lit(0).alias("i")),
-        lambda acc, s: F.when(_greater(s["v"], acc["v"]), s).otherwise(acc),
+    (``(0.5, 0.5, 0, 0, 0)`` gives 0), all zeros give 0 and NaN counts as larger than
+    any number (Spark orders NaN above every number): the running best only moves on
+    a strictly greater value."""
+    return (
+        f"CAST(aggregate(sequence(0, greatest(size({flags}) - 1, 0)), 0, "
+        f"(_b, _i) -> IF(coalesce(get({flags}, _i) > get({flags}, _b), false), _i, _b)) AS TINYINT)"
     )
-    return best["i"].cast("tinyint")
-
-
-def _greater(a: Column, b: Column) -> Column:
-    # Spark orders NaN above every number, so a plain '>' already ranks NaN first;
-    # NaN against NaN is equal, which keeps the earlier one.
-    return F.coalesce(a > b, F.lit(False))
 
 
-def flag_sum(flags) -> Column:
+def flag_sum_sql(flags: str) -> str:
     """Left-to-right sum of the flags in double."""
-    return F.aggregate(col(flags), F.lit(0.0).cast("double"), lambda a, v: a + v)
+    return f"aggregate({flags}, 0D, (_a, _x) -> _a + _x)"
 
 
-def one_hot(label, n_classes: int) -> Column:
-    """``array<float>`` of ``n_classes`` with 1 at ``label``. Labels outside
+def one_hot_sql(label: str, n_classes: int, dtype: str = "float") -> str:
+    """``array<dtype>`` of ``n_classes`` with 1 at ``label``. Labels outside
     ``[0, n_classes)`` must be rejected beforehand (they would give all zeros)."""
-    lab = col(label)
-    return F.array(*[(lab == F.lit(i)).cast("float") for i in range(n_classes)])
+    return "array(" + ", ".join(f"CAST({label} = {i} AS {dtype})" for i in range(n_classes)) + ")"
+
+
+def decode_flags(flags: str) -> Column:
+    return expr(decode_flags_sql(q(flags)))
+
+
+def flag_sum(flags: str) -> Column:
+    return expr(flag_sum_sql(q(flags)))
+
+
+def one_hot(label: str, n_classes: int) -> Column:
+    return expr(one_hot_sql(q(label), n_classes))
 
 
-def one_hot_double(label, n_classes: int) -> Column:
-    lab = col(label)
-    return F.array(*[(lab == F.lit(i)).cast("double") for i in range(n_classes)])
+def one_hot_double(label: str, n_classes: int) -> Column:
+    return expr(one_hot_sql(q(label), n_classes, "double"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from slotframe.functions import arrays as A
 from slotframe.functions import checks as C
 from slotframe.functions.record import split_of
+from slotframe.functions.sql import expr, q
 from slotframe.operators.record import RECORD_KEY
 from slotframe.spec import JETS, SlotSpec
 
@@ -88,11 +89,11 @@ def _ratio(num: Column, den: Column) -> Column:
 def truncation_coverage(df: DataFrame, spec: SlotSpec = JETS, ks=(8, 16, 32, 64, 128, 150)) -> DataFrame:
     """Per split and k: records truncated by keeping k elements, and the fractions of
     elements and of key sum that survive. Expects valid records."""
-    key = spec.sort_key
-    desc = F.sort_array(F.col(key), asc=False)
-    per_row = [F.size(key).alias("n"), A.sum_double(key).alias("total")]
+    key = q(spec.sort_key)
+    desc = f"sort_array({key}, false)"
+    per_row = [F.size(spec.sort_key).alias("n"), expr(A.sum_double_sql(key), "total")]
     for k in ks:
-        per_row.append(A.sum_double(F.slice(desc, 1, k)).alias(f"kept_{k}"))
+        per_row.append(expr(A.sum_double_sql(f"slice({desc}, 1, {k})"), f"kept_{k}"))
     rows = narrow_records(df, *per_row)
     aggs = [F.count(F.lit(1)).alias("jets"), F.sum("n").alias("n_sum"), F.sum("total").alias("total_sum")]
     for k in ks:
@@ -118,13 +119,11 @@ def truncation_coverage(df: DataFrame, spec: SlotSpec = JETS, ks=(8, 16, 32, 64,
 def non_finite_audit(df: DataFrame, spec: SlotSpec = JETS) -> DataFrame:
     per_row = []
     for f in spec.features:
-        c = F.coalesce(F.col(f), F.array())
+        c = f"coalesce({q(f)}, array())"
         per_row += [
-            F.size(F.filter(c, lambda v: v.isNotNull())).alias(f"{f}__n_values"),
-            F.size(F.filter(c, lambda v: F.isnan(v))).alias(f"{f}__n_nan"),
-            F.size(F.filter(c, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) == F.lit(float("inf"))))).alias(
-                f"{f}__n_inf"
-            ),
+            expr(f"size(filter({c}, _x -> _x IS NOT NULL))", f"{f}__n_values"),
+            expr(f"size(filter({c}, _x -> isnan(_x)))", f"{f}__n_nan"),
+            expr(f"size(filter({c}, _x -> NOT isnan(_x) AND abs(_x) = CAST('Infinity' AS FLOAT)))", f"{f}__n_inf"),
         ]
     rows = narrow_records(df, *per_row)
     fields = ("n_values", "n_nan", "n_inf")
@@ -143,7 +142,7 @@ def feature_ranges(df: DataFrame, spec: SlotSpec = JETS) -> DataFrame:
             F.size(f).alias(f"{f}__n"),
             F.array_min(f).cast("double").alias(f"{f}__min"),
             F.array_max(f).cast("double").alias(f"{f}__max"),
-            A.sum_double(f).alias(f"{f}__sum"),
+            expr(A.sum_double_sql(q(f)), f"{f}__sum"),
         ]
     rows = narrow_records(df, *per_row)
     aggs = []

@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotframe.functions import arrays as A
-from slotframe.functions.labels import decode_flags, flag_sum, flags_at
+from slotframe.functions.labels import decode_flags_sql, flag_sum_sql, flags_at_sql
+from slotframe.functions.sql import expr, q, string_array
 from slotframe.spec import JETS, SlotSpec
 
 BLOCK_KEY = ("archive", "source_file", "source_row")
 
-# Layout rows are ~40 ints; below this many files the layout table is broadcast.
+# Layout rows are a few dozen ints; up to this many files the layout table is broadcast.
 MAX_BROADCAST_LAYOUTS = 200_000
 
 
@@ -28,22 +29,24 @@ def distinct_jets(df: DataFrame, key=BLOCK_KEY) -> DataFrame:
     return df.dropDuplicates(list(key))
 
 
-def _position(names: Column, name: str) -> Column:
-    """0-based position of ``name`` in a name vector, null when absent."""
-    p = F.array_position(names, name)
-    return F.when(p > 0, (p - 1).cast("int"))
+def _positions_sql(names: str, wanted) -> str:
+    """0-based positions of ``wanted`` in a name vector (null when absent)."""
+    return (
+        f"transform({string_array(wanted)}, _n -> "
+        f"CASE WHEN array_position({names}, _n) > 0 THEN CAST(array_position({names}, _n) - 1 AS INT) END)"
+    )
 
 
 def file_layouts(block_names: DataFrame, spec: SlotSpec = JETS, observables=None) -> DataFrame:
-    """Per block file: the position of every feature in its particle name vector,
-    of every class flag and (optionally) of named observables in its jet name vector."""
+    """Per block file: the position of every feature in its particle name vector, of
+    every class flag and (optionally) of named observables in its jet name vector."""
     cols = [
         "source_file",
-        F.array(*[_position(F.col("particle_names"), f) for f in spec.features]).alias("feature_pos"),
-        F.array(*[_position(F.col("jet_names"), f) for f in spec.flags]).alias("flag_pos"),
+        expr(_positions_sql("particle_names", spec.features), "feature_pos"),
+        expr(_positions_sql("jet_names", spec.flags), "flag_pos"),
     ]
     if observables:
-        cols.append(F.array(*[_position(F.col("jet_names"), o) for o in observables]).alias("obs_pos"))
+        cols.append(expr(_positions_sql("jet_names", observables), "obs_pos"))
     return block_names.select(*cols)
 
 
@@ -56,32 +59,35 @@ def attach_layout(jets: DataFrame, layouts: DataFrame, max_broadcast: int = MAX_
     return jets.join(side, "source_file", "left")
 
 
-def _feature_pos(spec: SlotSpec, i: int) -> Column:
-    return F.coalesce(F.get(F.col("feature_pos"), i), F.lit(i))
+def feature_pos_sql(spec: SlotSpec, i: int) -> str:
+    """Position of feature ``i`` in the jet's file (the spec's order when unnamed)."""
+    return f"coalesce(get(feature_pos, {i}), {i})"
 
 
-def _flag_positions(spec: SlotSpec) -> list[Column]:
-    return [
-        F.coalesce(F.get(F.col("flag_pos"), j), F.lit(spec.n_observables + j))
-        for j in range(len(spec.flags))
-    ]
+def flag_positions_sql(spec: SlotSpec) -> list[str]:
+    return [f"coalesce(get(flag_pos, {j}), {spec.n_observables + j})" for j in range(len(spec.flags))]
+
+
+def flags_sql(spec: SlotSpec = JETS) -> str:
+    return flags_at_sql("scalars", flag_positions_sql(spec))
 
 
 def strip_padding(jets: DataFrame, spec: SlotSpec = JETS) -> DataFrame:
     """Padded block -> one float list per feature holding only the real slots, in slot
     order. A slot is padding when every value is zero (-0.0 is zero, NaN is not); such
     slots are dropped wherever they stand. Expects jets with their layout attached."""
-    real = jets.select(*BLOCK_KEY, "feature_pos", A.real_slots("block").alias("_real"))
+    real = jets.select(*BLOCK_KEY, "feature_pos", expr(A.real_slots_sql("block"), "_real"))
     return real.select(
         *BLOCK_KEY,
-        *[A.slot_feature("_real", _feature_pos(spec, i), "float").alias(f) for i, f in enumerate(spec.features)],
+        *[expr(A.slot_feature_sql("_real", feature_pos_sql(spec, i), "float"), f) for i, f in enumerate(spec.features)],
         F.size("_real").cast("int").alias("n_constituents"),
     )
 
 
 def decode_labels(jets: DataFrame, spec: SlotSpec = JETS) -> DataFrame:
     """Class index of each jet from its one-hot flags (first largest flag wins)."""
-    return jets.select(*BLOCK_KEY, decode_flags(flags_at("scalars", _flag_positions(spec))).alias("label"))
+    flags = jets.select(*BLOCK_KEY, expr(flags_sql(spec), "_flags"))
+    return flags.select(*BLOCK_KEY, expr(decode_flags_sql("_flags"), "label"))
 
 
 def named_observables(jets: DataFrame, observables, spec: SlotSpec = JETS) -> DataFrame:
@@ -89,112 +95,89 @@ def named_observables(jets: DataFrame, observables, spec: SlotSpec = JETS) -> Da
     file's jet name vector; the class flags and the undefined flag are dropped."""
     return jets.select(
         *BLOCK_KEY,
-        *[
-            F.get(F.col("scalars"), F.coalesce(F.get(F.col("obs_pos"), i), F.lit(i))).cast("float").alias(o)
-            for i, o in enumerate(observables)
-        ],
+        *[expr(f"CAST(get(scalars, coalesce(get(obs_pos, {i}), {i})) AS FLOAT)", o) for i, o in enumerate(observables)],
     )
 
 
+def not_positive_sql(v: str) -> str:
+    # Spark ranks NaN above every number, so 'NaN > 0' is true: test NaN explicitly.
+    return f"(isnan({v}) OR NOT coalesce({v} > 0, false))"
+
+
 def padding_violations(jets: DataFrame, spec: SlotSpec = JETS) -> DataFrame:
     """One row per real slot whose sort-key value is not above zero (zero, negative or
     NaN): such a slot breaks the rule that a slot holds data exactly when its key is
     positive."""
-    pt_pos = _feature_pos(spec, spec.sort_idx)
-    bad = jets.select(
-        *BLOCK_KEY,
-        F.filter(
-            F.transform(
-                "block",
-                lambda r, i: F.struct(
-                    i.alias("slot"),
-                    F.get(r, pt_pos).alias("pt"),
-                    A.is_real_slot(r).alias("real"),
-                ),
-            ),
-            lambda s: s["real"] & _not_positive(s["pt"]),
-        ).alias("_bad"),
-    ).where(F.size("_bad") > 0)
-    return bad.select(*BLOCK_KEY, F.inline("_bad")).select(
+    pt = feature_pos_sql(spec, spec.sort_idx)
+    bad = (
+        f"filter(transform(block, (_r, _i) -> named_struct('slot', _i, 'pt', get(_r, {pt}), "
+        f"'real', {A.is_real_slot_sql('_r')})), _s -> _s.real AND {not_positive_sql('_s.pt')})"
+    )
+    rows = jets.select(*BLOCK_KEY, expr(bad, "_bad")).where(F.size("_bad") > 0)
+    return rows.select(*BLOCK_KEY, F.inline("_bad")).select(
         *BLOCK_KEY, F.col("slot").cast("int"), F.col("pt").cast("double")
     )
 
 
-def _not_positive(v: Column) -> Column:
-    # Spark ranks NaN above every number, so 'NaN > 0' is true: test NaN explicitly.
-    return F.isnan(v) | ~F.coalesce(v > F.lit(0.0), F.lit(False))
-
-
 def bad_pt_flag(spec: SlotSpec = JETS) -> Column:
     """True when the jet has a real slot whose sort key is not above zero."""
-    pt_pos = _feature_pos(spec, spec.sort_idx)
-    return F.coalesce(
-        F.exists(
-            "block",
-            lambda r: A.is_real_slot(r) & _not_positive(F.get(r, pt_pos)),
-        ),
-        F.lit(False),
-    )
+    pt = f"get(_r, {feature_pos_sql(spec, spec.sort_idx)})"
+    return expr(f"coalesce(exists(block, _r -> {A.is_real_slot_sql('_r')} AND {not_positive_sql(pt)}), false)")
+
+
+def bad_flag_sum(spec: SlotSpec = JETS) -> Column:
+    """True when the jet's class flags do not sum to exactly one (in double)."""
+    return expr(f"coalesce({flag_sum_sql(flags_sql(spec))} != 1D, true)")
 
 
 def flag_sums(jets: DataFrame, spec: SlotSpec = JETS) -> DataFrame:
     """Per jet: the sum of its class flags (double, left to right) and how many are
     nonzero (NaN counts as nonzero)."""
-    flags = flags_at("scalars", _flag_positions(spec))
-    return jets.select(
+    flags = jets.select(*BLOCK_KEY, expr(flags_sql(spec), "_flags"))
+    return flags.select(
         *BLOCK_KEY,
-        flag_sum(flags).alias("flag_sum"),
-        F.size(F.filter(flags, lambda v: v != F.lit(0.0))).cast("int").alias("n_set"),
+        expr(flag_sum_sql("_flags"), "flag_sum"),
+        expr("CAST(size(filter(_flags, _x -> _x != 0D)) AS INT)", "n_set"),
     )
 
 
-def bad_flag_sum(spec: SlotSpec = JETS) -> Column:
-    """True when the jet's class flags do not sum to exactly one (in double)."""
-    return F.coalesce(flag_sum(flags_at("scalars", _flag_positions(spec))) != F.lit(1.0), F.lit(True))
+def _lossy_sql(arr: str) -> str:
+    return f"size(filter({arr}, _x -> NOT isnan(_x) AND CAST(CAST(_x AS FLOAT) AS DOUBLE) != _x))"
 
 
 def float32_lossy_count(spec: SlotSpec = JETS) -> Column:
     """How many of the block values and leading observables change when rounded to the
     nearest float32 and widened back (NaN excluded; -0.0 is unchanged)."""
-    def lossy(arr):
-        return F.size(
-            F.filter(arr, lambda v: ~F.isnan(v) & (v.cast("float").cast("double") != v))
-        )
-
-    return (
-        F.aggregate("block", F.lit(0).cast("long"), lambda a, r: a + lossy(r).cast("long"))
-        + lossy(F.slice("scalars", 1, spec.n_observables)).cast("long")
+    return expr(
+        f"aggregate(block, 0L, (_a, _r) -> _a + {_lossy_sql('_r')}) "
+        f"+ {_lossy_sql(f'slice(scalars, 1, {spec.n_observables})')}"
     )
 
 
 def value_count(spec: SlotSpec = JETS) -> Column:
     """Number of block values plus leading observables of a jet."""
-    return (
-        F.aggregate("block", F.lit(0).cast("long"), lambda a, r: a + F.size(r).cast("long"))
-        + F.least(F.size("scalars"), F.lit(spec.n_observables)).cast("long")
+    return expr(
+        f"aggregate(block, 0L, (_a, _r) -> _a + size(_r)) + least(size(scalars), {spec.n_observables})"
     )
 
 
 def name_vector_status(block_names: DataFrame, jet_files: DataFrame, spec: SlotSpec = JETS) -> DataFrame:
     """Per file seen in the jets or the name table: whether names exist, whether the
     particle names (less the empty name) are the spec's features in order, and whether
-    the jet names hold the observables (distinct) followed by the flags and the
-    undefined flag."""
+    the jet names hold distinct observables followed by the flags and undefined flag."""
     tail = list(spec.flags) + ([spec.undef] if spec.undef else [])
     n_jet = spec.n_observables + len(tail)
-    particles = (
-        F.array_remove("particle_names", spec.empty_name) if spec.empty_name else F.col("particle_names")
+    particles = f"array_remove(particle_names, '{spec.empty_name}')" if spec.empty_name else "particle_names"
+    jet_ok = (
+        f"coalesce(size(jet_names) = {n_jet} "
+        f"AND slice(jet_names, {spec.n_observables + 1}, {len(tail)}) = {string_array(tail)} "
+        f"AND size(array_distinct(slice(jet_names, 1, {spec.n_observables}))) = {spec.n_observables}, false)"
     )
     checked = block_names.select(
         "source_file",
         F.lit(True).alias("has_names"),
-        F.coalesce(particles == F.array(*[F.lit(f) for f in spec.features]), F.lit(False)).alias("particle_ok"),
-        F.coalesce(
-            (F.size("jet_names") == n_jet)
-            & (F.slice("jet_names", spec.n_observables + 1, len(tail)) == F.array(*[F.lit(t) for t in tail]))
-            & (F.size(F.array_distinct(F.slice("jet_names", 1, spec.n_observables))) == spec.n_observables),
-            F.lit(False),
-        ).alias("jet_ok"),
+        expr(f"coalesce({particles} = {string_array(spec.features)}, false)", "particle_ok"),
+        expr(jet_ok, "jet_ok"),
     )
     files = jet_files.select("source_file").unionByName(block_names.select("source_file")).distinct()
     return files.join(checked, "source_file", "left").select(

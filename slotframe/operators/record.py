@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from slotframe.functions import arrays as A
 from slotframe.functions import checks as C
-from slotframe.functions.labels import one_hot, one_hot_double
+from slotframe.functions.labels import one_hot, one_hot_sql
 from slotframe.functions.record import split_of
+from slotframe.functions.sql import expr, q
 from slotframe.spec import JETS, SlotSpec
 
 RECORD_KEY = ("shard_file", "shard_row")
@@ -68,14 +69,15 @@ def sort_elements(df: DataFrame, spec: SlotSpec = JETS, keep=("shard_file", "sha
     """Reorder every record's elements by descending sort key, moving all features
     together. Ties keep stored order; NaN ranks last. ``order`` lists the stored
     indices in the new order. Records whose lists are null, hold nulls or differ in
-    length are left out."""
+    length are left out. The order is computed once, in its own projection, and
+    shared by every feature."""
     ordered = df.where(C.lists_aligned(spec.features)).select(
-        *keep, *spec.features, A.descending_order(spec.sort_key).alias("order")
+        *keep, *spec.features, expr(A.descending_order_sql(q(spec.sort_key)), "order")
     )
     return ordered.select(
         *keep,
         F.col("order"),
-        *[A.gather(f, "order").alias(f) for f in spec.features],
+        *[expr(A.gather_sql(q(f), "`order`"), f) for f in spec.features],
     )
 
 
@@ -86,11 +88,11 @@ def top_k_elements(
     exactly ``k``; ``n_real`` counts the real ones. Expects valid records."""
     k = spec.effective_k(k)
     ordered = df.select(
-        *keep, *spec.features, A.leading(A.descending_order(spec.sort_key), k).alias("_order")
+        *keep, *spec.features, expr(A.leading_sql(A.descending_order_sql(q(spec.sort_key)), k), "_order")
     )
     return ordered.select(
         *keep,
-        *[A.pad_to(A.gather(f, "_order"), k).alias(f) for f in spec.features],
+        *[expr(A.pad_to_sql(A.gather_sql(q(f), "_order"), k), f) for f in spec.features],
         F.size("_order").alias("n_real"),
     )
 
@@ -134,15 +136,14 @@ def restore_blocks(df: DataFrame, spec: SlotSpec = JETS, observables=None) -> Da
     the scalar vector (observables, one-hot class flags, a zero for the undefined
     class). Test records came from the ``val`` archive, the rest from ``train``."""
     obs = observables if observables is not None else observable_columns(df, spec)
-    scalars = F.concat(
-        F.array(*[F.col(c).cast("double") for c in obs]),
-        one_hot_double("label", spec.n_classes),
-        F.array(F.lit(0.0).cast("double")),
+    scalars = (
+        "concat(array(" + ", ".join(f"CAST({q(c)} AS DOUBLE)" for c in obs) + "), "
+        + one_hot_sql("`label`", spec.n_classes, "double") + ", array(0D))"
     )
     return df.select(
-        F.when(F.col("split") == "test", F.lit("val")).otherwise(F.lit("train")).alias("archive"),
+        expr("CASE WHEN split = 'test' THEN 'val' ELSE 'train' END", "archive"),
         "source_file",
         "source_row",
         A.dense_block(spec.features, spec.width, "double").alias("block"),
-        scalars.alias("scalars"),
+        expr(scalars, "scalars"),
     )

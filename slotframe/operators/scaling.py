@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slotframe.functions import arrays as A
+from slotframe.functions.sql import double_literal, expr, q
 from slotframe.spec import JETS, KINDS, SlotSpec
 
 DEFAULT_EPS = 1e-8
@@ -35,30 +36,25 @@ SCALE_SCHEMA = T.StructType(
 
 def kept_ranges(df: DataFrame, spec: SlotSpec = JETS, k: int | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Per group: ``rows`` and, per feature, the min and max over the ``k`` leading
-    slots of every valid record, padding zeros included. Wide: one column pair per
-    feature (``<feature>__min``, ``<feature>__max``)."""
+    slots of every record, padding zeros included (a zero enters when a record has
+    fewer than ``k`` elements). Wide: one column pair per feature
+    (``<feature>__min``, ``<feature>__max``). Expects valid records."""
     k = spec.effective_k(k)
     ordered = df.select(
-        *by, *spec.features, A.leading(A.descending_order(spec.sort_key), k).alias("_order")
-    )
-    padded = F.size("_order") < F.lit(k)
-    per_row = ordered.select(
-        *by,
-        *[
-            c
-            for f in spec.features
-            for c in (
-                F.least(F.array_min(A.gather(f, "_order")).cast("double"), F.when(padded, F.lit(0.0)))
-                .alias(f"{f}__min"),
-                F.greatest(F.array_max(A.gather(f, "_order")).cast("double"), F.when(padded, F.lit(0.0)))
-                .alias(f"{f}__max"),
-            )
-        ],
+        *by, *spec.features, expr(A.leading_sql(A.descending_order_sql(q(spec.sort_key)), k), "_order")
     )
+    pad = f"CASE WHEN size(_order) < {k} THEN 0D END"
+    per_row = []
+    for f in spec.features:
+        g = A.gather_sql(q(f), "_order")
+        per_row += [
+            expr(f"least(CAST(array_min({g}) AS DOUBLE), {pad})", f"{f}__min"),
+            expr(f"greatest(CAST(array_max({g}) AS DOUBLE), {pad})", f"{f}__max"),
+        ]
     aggs = [F.count(F.lit(1)).alias("rows")]
     for f in spec.features:
         aggs += [F.min(f"{f}__min").alias(f"{f}__min"), F.max(f"{f}__max").alias(f"{f}__max")]
-    return per_row.groupBy(*by).agg(*aggs)
+    return ordered.select(*by, *per_row).groupBy(*by).agg(*aggs)
 
 
 def scale_expr(kind: str, vmin, vmax):
@@ -127,17 +123,19 @@ def check_scales(scales, spec: SlotSpec = JETS, eps: float = DEFAULT_EPS) -> dic
     return out
 
 
-def scaled(values, divisor: float):
-    """``values / divisor`` element-wise, computed in double and rounded to float."""
-    return F.transform(A.col(values), lambda v: (v.cast("double") / F.lit(float(divisor))).cast("float"))
-
-
 def apply_scales(
     df: DataFrame, scales, spec: SlotSpec = JETS, eps: float = DEFAULT_EPS, keep=("shard_file", "shard_row", "split")
 ) -> DataFrame:
-    """Divide each (truncated, padded) feature list by its scale plus ``eps``."""
+    """Divide each (truncated, padded) feature list by its scale plus ``eps``, in
+    double, rounding to float. The scales are literals: a narrow projection."""
     by_feature = check_scales(scales, spec, eps)
-    return df.select(*keep, *[scaled(f, by_feature[f] + eps).alias(f) for f in spec.features])
+    return df.select(
+        *keep,
+        *[
+            expr(f"transform({q(f)}, _x -> CAST(CAST(_x AS DOUBLE) / {double_literal(by_feature[f] + eps)} AS FLOAT))", f)
+            for f in spec.features
+        ],
+    )
 
 
 def scaled_block(
@@ -145,14 +143,5 @@ def scaled_block(
 ) -> DataFrame:
     """``x``: the scaled lists stacked slot-major as ``array<array<float>>``."""
     by_feature = check_scales(scales, spec, eps)
-    zipped = F.arrays_zip(*[F.col(f).alias(f"f{j}") for j, f in enumerate(spec.features)])
-    x = F.transform(
-        zipped,
-        lambda s: F.array(
-            *[
-                (s[f"f{j}"].cast("double") / F.lit(by_feature[f] + eps)).cast("float")
-                for j, f in enumerate(spec.features)
-            ]
-        ),
-    )
-    return df.select(*keep, x.alias("x"))
+    divisors = [by_feature[f] + eps for f in spec.features]
+    return df.select(*keep, expr(A.stack_slots_sql([q(f) for f in spec.features], "float", divisors), "x"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotframe.functions.labels import decode_flags, flags_at
+from slotframe.functions import arrays as A
+from slotframe.functions.labels import decode_flags_sql
+from slotframe.functions.sql import expr, q
 from slotframe.operators import blocks as bl
 from slotframe.operators.record import observable_columns
 from slotframe.plans.common import record_table
@@ -20,20 +22,19 @@ def raw_side(jets: DataFrame, spec: SlotSpec = JETS) -> DataFrame:
     stripped lists, rounded observables and decoded label. Copies of a raw jet are
     exact repeats, so counting distinct archives per identity counts distinct jets
     and the first row's values are that jet's."""
-    from slotframe.functions import arrays as A
-
-    real = jets.select(
-        *bl.BLOCK_KEY, "feature_pos", "flag_pos", "scalars", A.real_slots("block").alias("_real")
-    )
-    values = real.select(
+    lists = "array(" + ", ".join(
+        A.slot_feature_sql("_real", bl.feature_pos_sql(spec, i), "float") for i in range(spec.n_features)
+    ) + ")"
+    real = jets.select(*bl.BLOCK_KEY, "scalars", "flag_pos", expr(A.real_slots_sql("block"), "_real"), "feature_pos")
+    flagged = real.select(*bl.BLOCK_KEY, "scalars", "_real", "feature_pos", expr(bl.flags_sql(spec), "_flags"))
+    values = flagged.select(
         *bl.BLOCK_KEY,
-        F.struct(
-            F.array(
-                *[A.slot_feature("_real", bl._feature_pos(spec, i), "float") for i in range(spec.n_features)]
-            ).alias("lists"),
-            F.transform(F.slice("scalars", 1, spec.n_observables), lambda v: v.cast("float")).alias("_obs"),
-            decode_flags(flags_at("scalars", bl._flag_positions(spec))).alias("_label"),
-        ).alias("_v"),
+        expr(
+            f"named_struct('lists', {lists}, "
+            f"'_obs', transform(slice(scalars, 1, {spec.n_observables}), _x -> CAST(_x AS FLOAT)), "
+            f"'_label', {decode_flags_sql('_flags')})",
+            "_v",
+        ),
     )
     return values.groupBy(*IDENTITY).agg(
         F.count_distinct("archive").cast("int").alias("_raw_n"),
@@ -43,15 +44,14 @@ def raw_side(jets: DataFrame, spec: SlotSpec = JETS) -> DataFrame:
 
 def record_side(df: DataFrame, spec: SlotSpec = JETS) -> DataFrame:
     obs = observable_columns(df, spec)
+    value = (
+        f"named_struct('lists', array({', '.join(q(f) for f in spec.features)}), "
+        f"'_obs', array({', '.join(f'CAST({q(c)} AS FLOAT)' for c in obs)}), "
+        f"'_label', CAST(label AS TINYINT))"
+    )
     return df.groupBy(*IDENTITY).agg(
         F.count_distinct(F.struct("shard_file", "shard_row")).cast("int").alias("record_rows"),
-        F.first(
-            F.struct(
-                F.array(*spec.features).alias("lists"),
-                F.array(*[F.col(c).cast("float") for c in obs]).alias("_obs"),
-                F.col("label").cast("tinyint").alias("_label"),
-            )
-        ).alias("_rec"),
+        F.first(expr(value)).alias("_rec"),
     )
 
 
