@@ -38,11 +38,15 @@ def _positions_sql(names: str, wanted) -> str:
 
 
 def file_layouts(block_names: DataFrame, spec: SlotSpec = JETS, observables=None) -> DataFrame:
-    """Per block file: the position of every feature in its particle name vector, of
-    every class flag and (optionally) of named observables in its jet name vector."""
+    """Per block file: the slot position of every feature (element i of the particle
+    names, less the name that carries no data, names slot value i), the position of the
+    sort key in the full particle name vector, the position of every class flag and
+    (optionally) of named observables in the jet name vector."""
+    named = f"array_remove(particle_names, '{spec.empty_name}')" if spec.empty_name else "particle_names"
     cols = [
         "source_file",
-        expr(_positions_sql("particle_names", spec.features), "feature_pos"),
+        expr(_positions_sql(named, spec.features), "feature_pos"),
+        expr(f"array_position(particle_names, '{spec.sort_key}') - 1", "key_pos"),
         expr(_positions_sql("jet_names", spec.flags), "flag_pos"),
     ]
     if observables:
@@ -64,6 +68,11 @@ def feature_pos_sql(spec: SlotSpec, i: int) -> str:
     return f"coalesce(get(feature_pos, {i}), {i})"
 
 
+def key_pos_sql(spec: SlotSpec) -> str:
+    """Position of the sort key in the file's full particle name vector."""
+    return f"coalesce(CASE WHEN key_pos >= 0 THEN key_pos END, {spec.sort_idx})"
+
+
 def flag_positions_sql(spec: SlotSpec) -> list[str]:
     return [f"coalesce(get(flag_pos, {j}), {spec.n_observables + j})" for j in range(len(spec.flags))]
 
@@ -108,7 +117,7 @@ def padding_violations(jets: DataFrame, spec: SlotSpec = JETS) -> DataFrame:
     """One row per real slot whose sort-key value is not above zero (zero, negative or
     NaN): such a slot breaks the rule that a slot holds data exactly when its key is
     positive."""
-    pt = feature_pos_sql(spec, spec.sort_idx)
+    pt = key_pos_sql(spec)
     bad = (
         f"filter(transform(block, (_r, _i) -> named_struct('slot', _i, 'pt', get(_r, {pt}), "
         f"'real', {A.is_real_slot_sql('_r')})), _s -> _s.real AND {not_positive_sql('_s.pt')})"
@@ -121,7 +130,7 @@ def padding_violations(jets: DataFrame, spec: SlotSpec = JETS) -> DataFrame:
 
 def bad_pt_flag(spec: SlotSpec = JETS) -> Column:
     """True when the jet has a real slot whose sort key is not above zero."""
-    pt = f"get(_r, {feature_pos_sql(spec, spec.sort_idx)})"
+    pt = f"get(_r, {key_pos_sql(spec)})"
     return expr(f"coalesce(exists(block, _r -> {A.is_real_slot_sql('_r')} AND {not_positive_sql(pt)}), false)")
 
 

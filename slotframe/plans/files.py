@@ -37,3 +37,21 @@ def archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivery archive: already unpacked, unpack as is, or fetch again."""
     return fl.fetch_plan(_listing(spark, tables_dir), read_table(spark, tables_dir, "file_manifest"))
+
+
+# -- DuckDB statements of the results (tests) ----------------------------------------
+
+SOURCE_CATALOG_SQL = """WITH files AS (
+  SELECT split_part(path, '/', 2) AS archive, path, split_part(path, '/', 3) AS file_name, length
+  FROM archive_files
+  WHERE len(string_split(path, '/')) = 3 AND split_part(path, '/', 1) = 'raw'
+    AND split_part(path, '/', 2) IN ('train', 'val')
+    AND regexp_full_match(split_part(path, '/', 3), 'jetImage_.*_150p_.*\\.h5'))
+SELECT archive, path, file_name, length,
+       row_number() OVER (PARTITION BY archive ORDER BY file_name, path)::INT AS rank
+FROM files"""
+
+CHECKSUM_AUDIT_SQL = """SELECT m.path, lower(trim(m.md5)) AS expected_md5, md5(a.content) AS actual_md5,
+       CASE WHEN a.path IS NULL THEN 'missing' WHEN md5(a.content) = lower(trim(m.md5)) THEN 'ok' ELSE 'corrupt' END
+         AS status
+FROM file_manifest m LEFT JOIN archive_files a USING (path)"""

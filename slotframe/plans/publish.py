@@ -290,3 +290,25 @@ SELECT split, rows, bytes,
        greatest(1, floor(rows::HUGEINT * 524288000 / greatest(bytes, 1)))::BIGINT AS per_shard,
        ceil(rows / greatest(1, floor(rows::HUGEINT * 524288000 / greatest(bytes, 1))))::INT AS n_shards
 FROM agg"""
+
+COLUMN_ROLES_SQL = """SELECT column_name AS "column",
+       CASE WHEN data_type LIKE '%[]' THEN 'constituent' ELSE 'jet' END AS role,
+       (row_number() OVER (PARTITION BY data_type LIKE '%[]' ORDER BY ordinal_position) - 1)::INT AS ordinal
+FROM information_schema.columns
+WHERE table_name = 'record_jets'
+  AND column_name NOT IN ('shard_file', 'shard_row', 'label', 'source_file', 'source_row')"""
+
+SPLIT_SCAN_SQL = f"""WITH {_RECORDS}
+SELECT (row_number() OVER (ORDER BY CAST(split_part(shard_file, '-', 2) AS INT), shard_file, shard_row) - 1)::BIGINT
+         AS position,
+       shard_file, shard_row, {", ".join(_features)}, label
+FROM records WHERE split = 'validation'"""
+
+PLANNED_SHARDS = f"""plan AS ({SHARD_PLAN_SQL}),
+shards AS (SELECT split, per_shard, n_shards, rows AS split_rows, unnest(range(n_shards)) AS i FROM plan)"""
+
+SHARD_WRITE_SQL = f"""WITH {PLANNED_SHARDS}
+SELECT split, printf('%s-%05d-of-%05d.parquet', split, i, n_shards) AS shard_file,
+       least(per_shard, split_rows - i * per_shard)::BIGINT AS rows,
+       ceil(least(per_shard, split_rows - i * per_shard) / 10000)::INT AS row_groups
+FROM shards"""

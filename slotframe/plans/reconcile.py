@@ -12,6 +12,8 @@ from slotframe.operators import blocks as bl
 from slotframe.operators.record import observable_columns
 from slotframe.plans.common import record_table
 from slotframe.plans.raw import with_layout
+from slotframe.plans.sqltext import FEATURES as _features
+from slotframe.plans.sqltext import OBSERVABLES as _observables
 from slotframe.spec import JETS, SlotSpec
 
 IDENTITY = ("source_file", "source_row")
@@ -81,3 +83,34 @@ def reconcile(jets_with_layout: DataFrame, record: DataFrame, spec: SlotSpec = J
 def mirror_reconcile(spark: SparkSession, tables_dir: str, spec: SlotSpec = JETS) -> DataFrame:
     """Jets missing from the record or from the raw blocks, and jets whose values differ."""
     return reconcile(with_layout(spark, tables_dir, spec), record_table(spark, tables_dir), spec)
+
+
+# -- DuckDB statement of the result (tests) ------------------------------------------
+
+_RAW_FLAGS = ", ".join(f"scalars[list_position(jet_names, '{f}')]" for f in ("j_g", "j_q", "j_w", "j_z", "j_t"))
+
+MIRROR_RECONCILE_SQL = f"""WITH raw AS (
+  SELECT DISTINCT ON (archive, source_file, source_row) j.*, n.particle_names, n.jet_names
+  FROM jet_blocks j LEFT JOIN block_names n USING (source_file)),
+stripped AS (
+  SELECT *, list_filter(block, lambda r: len(list_filter(r, lambda v: v <> 0)) > 0) AS slots, [{_RAW_FLAGS}] AS flags
+  FROM raw),
+raw_side AS (
+  SELECT source_file, source_row, count(DISTINCT archive) AS raw_n,
+         any_value([{", ".join(f"list_transform(slots, lambda r: r[list_position(particle_names, '{f}')]::FLOAT)" for f in _features)}])
+           AS lists,
+         any_value(list_transform(scalars[1:53], lambda v: v::FLOAT)) AS obs,
+         any_value(list_position(flags, list_max(flags)) - 1) AS label
+  FROM stripped GROUP BY source_file, source_row),
+records AS (SELECT DISTINCT ON (shard_file, shard_row) * FROM record_jets),
+record_side AS (
+  SELECT source_file, source_row, count(*) AS record_rows,
+         any_value([{", ".join(_features)}]) AS lists, any_value([{", ".join(_observables)}]) AS obs,
+         any_value(label) AS label
+  FROM records GROUP BY source_file, source_row)
+SELECT coalesce(r.source_file, c.source_file) AS source_file, coalesce(r.source_row, c.source_row) AS source_row,
+       r.source_file IS NOT NULL AS in_raw, c.source_file IS NOT NULL AS in_record,
+       coalesce(c.record_rows, 0)::INT AS record_rows,
+       CASE WHEN r.raw_n = 1 AND c.record_rows = 1
+            THEN coalesce(r.lists = c.lists AND r.obs = c.obs AND r.label = c.label, false) END AS same_values
+FROM raw_side r FULL JOIN record_side c ON r.source_file = c.source_file AND r.source_row = c.source_row"""

@@ -199,14 +199,29 @@ def _fit_sql(k: int) -> str:
 FIT_SCALES_SQL = _fit_sql(32)
 FIT_SCALES_FULL_WIDTH_SQL = _fit_sql(150)
 
-APPLY_SCALES_SQL = f"""WITH {_RECORDS},
+# Valid records truncated to 32 and scaled with the train-fitted scales, with labels.
+_SCALED_LISTS_SQL = f"""WITH {_RECORDS},
 {_ranges_sql(32, "split = 'train'")},
 scales AS (SELECT {", ".join(f"({_scale_of(f)}) AS s_{f}" for f in _features)} FROM ranges),
 all_ordered AS (SELECT *, {_PT_ORDER} AS o FROM records WHERE {_VALID})
-SELECT shard_file, shard_row, split,
+SELECT shard_file, shard_row, split, label,
        {", ".join(f"list_transform({_top_k(f, 32)}, lambda v: (v::DOUBLE / (s_{f} + 1e-8))::FLOAT) AS {f}" for f in _features)}
 FROM all_ordered, scales"""
 
+APPLY_SCALES_SQL = f"""SELECT shard_file, shard_row, split, {", ".join(_features)} FROM ({_SCALED_LISTS_SQL})"""
+
+PREPARE_FEATURES_SQL = f"""SELECT split, shard_file, shard_row,
+       list_transform(range(1, 33), lambda i: [{", ".join(f"{f}[i]" for f in _features)}]) AS x,
+       list_transform(range(5), lambda c: (c = label)::FLOAT) AS y
+FROM ({_SCALED_LISTS_SQL})"""
+
+SCALED_RANGE_AUDIT_SQL = "WITH scaled AS (" + _SCALED_LISTS_SQL + ")\n" + "\nUNION ALL\n".join(
+    f"""SELECT split, '{f}' AS feature, count(*)::BIGINT AS n_values,
+       count(*) FILTER (abs(v) > 1)::BIGINT AS n_outside, max(abs(v))::DOUBLE AS max_abs
+FROM (SELECT split, unnest({f}) AS v FROM scaled) GROUP BY split"""
+    for f in _features
+)
+
 SCALE_DRIFT_SQL = f"""WITH {_RECORDS},
 {_ranges_sql(32, "true", "split")},
 long AS (

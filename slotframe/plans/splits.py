@@ -46,3 +46,17 @@ def take_by_index(spark: SparkSession, tables_dir: str, archive: str = "train",
     return placed.join(distinct, list(BLOCK_KEY)).select(
         "split", "position", "source_file", "source_row", "block", "scalars"
     )
+
+
+# -- DuckDB statements of the results (tests) ----------------------------------------
+
+GLOBAL_ORDINAL_SQL = """SELECT archive, source_file, source_row,
+       (row_number() OVER (PARTITION BY archive ORDER BY source_file, source_row) - 1)::BIGINT AS ordinal
+FROM (SELECT DISTINCT archive, source_file, source_row FROM jet_blocks)"""
+
+TAKE_BY_INDEX_SQL = """WITH jets AS (SELECT DISTINCT ON (archive, source_file, source_row) * FROM jet_blocks WHERE archive = 'train'),
+numbered AS (SELECT *, row_number() OVER (ORDER BY source_file, source_row) - 1 AS ordinal FROM jets)
+SELECT CASE WHEN ordinal % 5 = 0 THEN 'validation' ELSE 'train' END AS split,
+       (CASE WHEN ordinal % 5 = 0 THEN ordinal // 5 ELSE ordinal - ordinal // 5 - 1 END)::BIGINT AS position,
+       source_file, source_row, block, scalars
+FROM numbered"""

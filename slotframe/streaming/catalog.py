@@ -54,3 +54,16 @@ def stream_source_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = scratch_path(spark, "stream-source-catalog")
     run_append(catalog_stream(listing), f"{base}/out", f"{base}/checkpoint")
     return ranked_catalog(spark.read.parquet(f"{base}/out"))
+
+
+# -- DuckDB statement of the result (tests) ------------------------------------------
+
+STREAM_SOURCE_CATALOG_SQL = """WITH files AS (
+  SELECT DISTINCT ON (path) split_part(path, '/', 2) AS archive, path, length, modification_time,
+         split_part(path, '/', 3) AS name
+  FROM archive_files
+  WHERE len(string_split(path, '/')) = 3 AND split_part(path, '/', 1) = 'raw'
+    AND regexp_full_match(split_part(path, '/', 3), 'jetImage_.*_150p_.*\\.h5'))
+SELECT archive, path, length, modification_time,
+       row_number() OVER (PARTITION BY archive ORDER BY name, path)::INT AS rank
+FROM files"""

@@ -23,6 +23,8 @@ def _norm(v):
         return bool(v)
     if v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, pd.Timestamp):
+        return v.tz_convert("UTC").tz_localize(None) if v.tzinfo is not None else v
     return v
 
 

@@ -10,7 +10,7 @@ from tests.records import record, records_frame
 
 BLOCK_SCHEMA = (
     "archive string, source_file string, source_row int, block array<array<double>>, "
-    "scalars array<double>, feature_pos array<int>, flag_pos array<int>"
+    "scalars array<double>, feature_pos array<int>, key_pos int, flag_pos array<int>"
 )
 
 
@@ -22,7 +22,7 @@ def slot(pt):
 
 def jet(row, pts, flags=(1.0, 0.0, 0.0, 0.0, 0.0), file="jetImage_0_150p_0_9"):
     block = [slot(p) for p in pts] + [[0.0] * 16] * (150 - len(pts))
-    return ("train", file, row, block, [0.0] * 53 + list(flags) + [0.0], None, None)
+    return ("train", file, row, block, [0.0] * 53 + list(flags) + [0.0], None, None, None)
 
 
 def test_real_slots_need_positive_pt(spark):
@@ -38,7 +38,7 @@ def test_zero_pt_real_slot_is_a_violation(spark):
     s = [0.0] * 16
     s[0] = 1.0
     block = [s] + [[0.0] * 16] * 149
-    df = spark.createDataFrame([("train", "f", 0, block, [0.0] * 59, None, None)], BLOCK_SCHEMA)
+    df = spark.createDataFrame([("train", "f", 0, block, [0.0] * 59, None, None, None)], BLOCK_SCHEMA)
     assert [r["slot"] for r in bl.padding_violations(df, JETS).collect()] == [0]
     with pytest.raises(ValueError, match="train/f"):
         raw.require_padding_rule(df, JETS)

@@ -2,7 +2,8 @@
 
 import pytest
 
-from slotframe.plans import audits, elements, publish, raw, scaling
+from slotframe.plans import audits, elements, features, files, publish, raw, reconcile, scaling, splits
+from slotframe.streaming import catalog, record
 from tests.conftest import duck, tables_dir
 from tests.frames import assert_same_rows
 
@@ -45,6 +46,18 @@ CASES = [
     ("scale_drift", scaling.scale_drift, scaling.SCALE_DRIFT_SQL, ["split", "feature"]),
     ("saved_scales_audit", scaling.saved_scales_audit, scaling.SAVED_SCALES_AUDIT_SQL, ["fit_id"]),
     ("apply_saved_scales", scaling.apply_saved_scales, scaling.APPLY_SAVED_SCALES_SQL, ["shard_file", "shard_row"]),
+    ("prepare_features", features.prepare_features, scaling.PREPARE_FEATURES_SQL, ["shard_file", "shard_row"]),
+    ("scaled_range_audit", scaling.scaled_range_audit, scaling.SCALED_RANGE_AUDIT_SQL, ["split", "feature"]),
+    ("mirror_reconcile", reconcile.mirror_reconcile, reconcile.MIRROR_RECONCILE_SQL, ["source_file", "source_row"]),
+    ("global_ordinal", splits.global_ordinal, splits.GLOBAL_ORDINAL_SQL, ["archive", "source_file", "source_row"]),
+    ("take_by_index", splits.take_by_index, splits.TAKE_BY_INDEX_SQL, ["source_file", "source_row"]),
+    ("source_catalog", files.source_catalog, files.SOURCE_CATALOG_SQL, ["path"]),
+    ("checksum_audit", files.checksum_audit, files.CHECKSUM_AUDIT_SQL, ["path"]),
+    ("column_roles", publish.column_roles, publish.COLUMN_ROLES_SQL, ["column"]),
+    ("split_scan", publish.split_scan, publish.SPLIT_SCAN_SQL, ["shard_file", "shard_row"]),
+    ("shard_write", publish.shard_write, publish.SHARD_WRITE_SQL, ["shard_file"]),
+    ("stream_split_counts", record.stream_split_counts, publish.SPLIT_COUNTS_SQL, ["split", "label"]),
+    ("stream_apply_scales", record.stream_apply_scales, scaling.APPLY_SAVED_SCALES_SQL, ["shard_file", "shard_row"]),
 ]
 
 
