@@ -77,12 +77,41 @@ def source_catalog(listing: DataFrame, archive: str) -> DataFrame:
     return files.select("archive", "path", "file_name", "length", "rank")
 
 
-def checksum_audit(listing: DataFrame, manifest: DataFrame) -> DataFrame:
+def md5_by_path(listing: DataFrame, root: str, chunk: int = 1 << 20) -> DataFrame:
+    """``path, actual_md5`` hashing each file at ``root/path`` in the Python workers in
+    1 MiB chunks: for files larger than a single binary value may be. Files spread over
+    tasks; each file is read by one task."""
+
+    def digest(it):
+        import hashlib
+
+        from slotframe.sources.fs import open_input
+
+        for pdf in it:
+            out = []
+            for p in pdf["path"]:
+                h = hashlib.md5()
+                with open_input(f"{root.rstrip('/')}/{p}") as f:
+                    while True:
+                        b = f.read(chunk)
+                        if not b:
+                            break
+                        h.update(b)
+                out.append(h.hexdigest())
+            yield pd.DataFrame({"path": pdf["path"], "actual_md5": out})
+
+    return listing.select("path").repartition(F.col("path")).mapInPandas(digest, "path string, actual_md5 string")
+
+
+def checksum_audit(listing: DataFrame, manifest: DataFrame, root: str | None = None) -> DataFrame:
     """Every manifest path marked ``ok``, ``corrupt`` or ``missing``. The MD5 is
-    computed by Spark on the executors holding the bytes; non-ok rows are the files
-    still to fetch."""
+    computed by Spark on the executors holding the bytes (or, with ``root``, streamed
+    from the files by path); non-ok rows are the files still to fetch."""
     expected = manifest.select("path", F.lower(F.trim("md5")).alias("expected_md5"))
-    actual = listing.select("path", F.md5("content").alias("actual_md5"))
+    if root is not None:
+        actual = md5_by_path(listing, root)
+    else:
+        actual = listing.select("path", F.md5("content").alias("actual_md5"))
     joined = expected.join(actual, "path", "left")
     return joined.select(
         "path",
@@ -143,11 +172,21 @@ def member_refused(m: tarfile.TarInfo) -> bool:
     return False
 
 
-def _members(path: str, content: bytes | None, strict: bool):
+def _open_tar(path: str, content: bytes | None, root: str | None):
+    """A tar reader over the archive's bytes, or a streaming reader over the file at
+    ``root/path`` (for archives too large to hold as one value)."""
+    if content is None and root is not None:
+        from slotframe.sources.fs import open_input
+
+        return tarfile.open(fileobj=open_input(f"{root.rstrip('/')}/{path}"), mode="r|gz")
+    return tarfile.open(fileobj=io.BytesIO(content or b""), mode="r:gz")
+
+
+def _members(path: str, content: bytes | None, strict: bool, root: str | None = None):
     rows = []
     try:
-        with tarfile.open(fileobj=io.BytesIO(content or b""), mode="r:gz") as tar:
-            for i, m in enumerate(tar.getmembers()):
+        with _open_tar(path, content, root) as tar:
+            for i, m in enumerate(tar):
                 rows.append(
                     (
                         path,
@@ -167,20 +206,26 @@ def _members(path: str, content: bytes | None, strict: bool):
     return rows
 
 
-def archive_members(listing: DataFrame, strict: bool = True) -> DataFrame:
+def archive_members(listing: DataFrame, strict: bool = True, root: str | None = None) -> DataFrame:
     """One row per member of every ``.tar.gz`` row, in stored order, with its type,
     size, link target and whether safe extraction refuses it. Each archive is read by
     one task (gzip streams do not split); archives spread over tasks. With ``strict``
     an unreadable archive fails the job naming it; otherwise it yields one row with
-    ``readable`` false."""
-    archives = listing.where(F.col("path").endswith(".tar.gz")).select("path", "content")
+    ``readable`` false. Without a ``content`` column, archives are streamed from
+    ``root/path`` instead, so their size is not bounded by one value."""
+    tars = listing.where(F.col("path").endswith(".tar.gz"))
+    if "content" in tars.columns:
+        archives = tars.select("path", "content")
+    else:
+        archives = tars.select("path", F.lit(None).cast("binary").alias("content"))
+    archives = archives.repartition(F.col("path"))
 
     def expand(it):
         cols = ["archive_path", "member_index", "name", "type", "size", "link_target", "refused", "readable"]
         for pdf in it:
             out = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                out.extend(_members(path, content, strict))
+                out.extend(_members(path, content, strict, root))
             yield pd.DataFrame(out, columns=cols).astype({"member_index": "Int32", "size": "Int64"})
 
     return archives.mapInPandas(expand, MEMBER_SCHEMA)

@@ -50,5 +50,11 @@ def read_text(path: str) -> str | None:
     filesystem, p = _resolve(path)
     if filesystem.get_file_info(p).type == pafs.FileType.NotFound:
         return None
-    with filesystem.open_input_stream(p) as f:
+    with filesystem.open_input_stream(p, compression=None) as f:
         return f.read().decode()
+
+
+def open_input(path: str):
+    """A readable binary stream over ``path``."""
+    filesystem, p = _resolve(path)
+    return filesystem.open_input_stream(p, compression=None)

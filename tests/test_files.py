@@ -130,3 +130,15 @@ def test_fetch_plan(spark):
     assert plan["downloads/c.tar.gz"] == (True, True, "unpack")
     assert plan["downloads/d.tar.gz"] == (False, False, "fetch")
     assert plan["downloads/b.tar.gz"] == (True, True, "unpack")
+
+
+def test_large_files_are_hashed_and_expanded_by_path(spark, tmp_path):
+    root = tmp_path / "delivery"
+    (root / "downloads").mkdir(parents=True)
+    arch = unsafe_archive()
+    (root / "downloads" / "d_train.tar.gz").write_bytes(arch)
+    listing = spark.createDataFrame([("downloads/d_train.tar.gz",)], "path string")
+    manifest = spark.createDataFrame([("downloads/d_train.tar.gz", hashlib.md5(arch).hexdigest())], "path string, md5 string")
+    assert [r["status"] for r in fl.checksum_audit(listing, manifest, root=str(root)).collect()] == ["ok"]
+    members = fl.archive_members(listing, root=str(root)).orderBy("member_index").collect()
+    assert [r["refused"] for r in members] == [False, True, False, True, True, False, True, False]
