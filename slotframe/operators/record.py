@@ -37,7 +37,7 @@ def records(df: DataFrame) -> DataFrame:
 
 def observable_columns(df: DataFrame, spec: SlotSpec = JETS) -> list[str]:
     """Record-level scalar columns: everything that is not a list, a key or reserved."""
-    reserved = {"shard_file", "shard_row", "label", "source_file", "source_row", "split"}
+    reserved = {"shard_file", "shard_row", "label", "source_file", "source_row", "split", "position"}
     from pyspark.sql.types import ArrayType
 
     return [

@@ -157,9 +157,17 @@ def row_bytes(spec: SlotSpec = JETS, n_observables: int | None = None):
 
 
 def shard_plan(df: DataFrame, spec: SlotSpec = JETS, target_bytes: int = SHARD_TARGET_BYTES) -> DataFrame:
-    """Per split: rows, in-memory bytes, rows per shard (so a shard holds about
-    ``target_bytes``) and shard count."""
-    rows = narrow_records(df, row_bytes(spec).alias("b"))
+    """Per split of the record (copies counted once): rows, in-memory bytes, rows per
+    shard (so a shard holds about ``target_bytes``) and shard count."""
+    return split_sizes_to_plan(narrow_records(df, row_bytes(spec).alias("b")), target_bytes)
+
+
+def split_plan(df: DataFrame, spec: SlotSpec = JETS, target_bytes: int = SHARD_TARGET_BYTES) -> DataFrame:
+    """The same plan for distinct rows already tagged with ``split``."""
+    return split_sizes_to_plan(df.select("split", row_bytes(spec).alias("b")), target_bytes)
+
+
+def split_sizes_to_plan(rows: DataFrame, target_bytes: int) -> DataFrame:
     agg = rows.groupBy("split").agg(F.count(F.lit(1)).alias("rows"), F.sum("b").cast("long").alias("bytes"))
     per_shard = F.greatest(
         F.lit(1).cast("long"),
@@ -167,7 +175,12 @@ def shard_plan(df: DataFrame, spec: SlotSpec = JETS, target_bytes: int = SHARD_T
             F.col("rows").cast("decimal(38,0)") * F.lit(target_bytes) / F.greatest(F.col("bytes"), F.lit(1))
         ).cast("long"),
     )
-    return agg.select("split", "rows", "bytes", per_shard.alias("per_shard")).select(
+    return agg.select(
+        "split",
+        "rows",
+        "bytes",
+        per_shard.alias("per_shard"),
+    ).select(
         "split",
         "rows",
         "bytes",

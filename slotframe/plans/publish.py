@@ -145,11 +145,11 @@ def write_split(df: DataFrame, root: str, split: str, per_shard: int, n_shards:
 
 def write_shards(df: DataFrame, root: str, splits=None, spec: SlotSpec = JETS, target_bytes: int = st.SHARD_TARGET_BYTES) -> DataFrame:
     """Write each split of ``df`` (distinct records tagged with ``split``) as numbered
-    shards in record order. The shard plan is one narrow aggregate; every requested
+    shards in record order: by ``position`` when given, else by shard number and row. The shard plan is one narrow aggregate; every requested
     split is checked against it before any file is touched (an empty split is an
     error). Each split is then numbered and written by its own job. Returns the
     written files' rows."""
-    plan = {r["split"]: r for r in st.shard_plan(df, spec, target_bytes).collect()}
+    plan = {r["split"]: r for r in st.split_plan(df, spec, target_bytes).collect()}
     wanted = list(splits) if splits is not None else sorted(plan)
     empty = [s for s in wanted if s not in plan or plan[s]["rows"] == 0]
     if empty:
@@ -157,7 +157,9 @@ def write_shards(df: DataFrame, root: str, splits=None, spec: SlotSpec = JETS, t
     columns = published_columns(df, spec)
     for s in wanted:
         p = plan[s]
-        rows = with_position(df.where(F.col("split") == s))
+        rows = df.where(F.col("split") == s)
+        if "position" not in rows.columns:
+            rows = with_position(rows)
         write_split(rows, root, s, int(p["per_shard"]), int(p["n_shards"]), columns)
     return written_files(df.sparkSession, root, wanted)
 
