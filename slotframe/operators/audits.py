@@ -21,8 +21,10 @@ from slotframe.spec import JETS, SlotSpec
 
 
 def narrow_records(df: DataFrame, *cols: Column, key=RECORD_KEY) -> DataFrame:
-    """Distinct records reduced to ``key``, ``split`` and the given per-row columns."""
-    return df.select(*key, split_of("shard_file").alias("split"), *cols).dropDuplicates(list(key))
+    """Distinct records reduced to ``key``, ``split`` and the given per-row columns.
+    Copies of a record are exact repeats, so their narrow values agree and a plain
+    ``distinct`` (a hash aggregate on the narrow columns) keeps one row per key."""
+    return df.select(*key, split_of("shard_file").alias("split"), *cols).distinct()
 
 
 def _unpivot(df: DataFrame, by, names, fields) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slotframe.operators import splits as sp
 from slotframe.operators.blocks import BLOCK_KEY
-from slotframe.session import read_table
+from slotframe.session import read_table, scratch_path
 
 
 def _distinct_keys(spark, tables_dir) -> DataFrame:
@@ -35,14 +35,23 @@ def legacy_split(spark: SparkSession, tables_dir: str, archive: str = "train", s
     return sp.take_by_index(numbered, index).select("source_file", "source_row", "ordinal", "split", "position")
 
 
+def freeze_index(index: DataFrame, path: str) -> DataFrame:
+    """Store a split index ``ordinal, split, position`` and read it back: a frozen index
+    is a table, and reading it cuts the lineage it was computed from."""
+    index.write.mode("overwrite").parquet(path)
+    return index.sparkSession.read.parquet(path)
+
+
 def take_by_index(spark: SparkSession, tables_dir: str, archive: str = "train", every: int = 5) -> DataFrame:
     """Apply a frozen index (every fifth ordinal held out) to the train archive's jets,
     carrying blocks and scalars unchanged."""
     jets = read_table(spark, tables_dir, "jet_blocks").where(F.col("archive") == archive)
     distinct = jets.dropDuplicates(list(BLOCK_KEY))
-    numbered = sp.ordinal(distinct.select(*BLOCK_KEY))
-    index = sp.index_by_ordinal(numbered.select("ordinal"), every=every)
-    placed = sp.take_by_index(numbered, index)
+    numbered = sp.ordinal(jets.select(*BLOCK_KEY).distinct())
+    frozen = freeze_index(
+        sp.index_by_ordinal(numbered.select("ordinal"), every=every), scratch_path(spark, "split-index")
+    )
+    placed = sp.take_by_index(numbered, frozen)
     return placed.join(distinct, list(BLOCK_KEY)).select(
         "split", "position", "source_file", "source_row", "block", "scalars"
     )
