@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from slotframe.functions.labels import one_hot
 from slotframe.functions.record import shard_index
 from slotframe.operators import scaling as sc
-from slotframe.operators.record import invalid_records
+from slotframe.operators.record import invalid_records as invalid_records_of
 from slotframe.operators.splits import ordinal
 from slotframe.plans.common import record_table, tagged, top_k_valid, train_rows, valid_rows
 from slotframe.session import checkpoint_dir
@@ -80,7 +80,7 @@ def prepare(
         return {"rebuilt": False, "fingerprint": fp}
     scales = sc.fit_scales(train_rows(valid_rows(df, spec)), spec, k)
     sc.scales_frame(spark, scales).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/scales")
-    invalid_records(tagged(df).dropDuplicates(["shard_file", "shard_row"]), spec).write.mode("overwrite").parquet(
+    invalid_records_of(tagged(df).dropDuplicates(["shard_file", "shard_row"]), spec).write.mode("overwrite").parquet(
         f"{out_dir}/invalid"
     )
     build_features(df, scales, spec, k, eps).write.mode("overwrite").partitionBy("split").parquet(
@@ -159,3 +159,30 @@ def batches_as_npy(batches: DataFrame) -> DataFrame:
     return batches.select("split", "batch", "x", "y").mapInPandas(
         encode, "split string, batch int, x_npy binary, y_npy binary"
     )
+
+
+def invalid_records(spark: SparkSession, tables_dir: str, spec: SlotSpec = JETS) -> DataFrame:
+    """Records the prepared features leave out, with the first check each fails."""
+    return invalid_records_of(tagged(record_table(spark, tables_dir)).dropDuplicates(["shard_file", "shard_row"]), spec)
+
+
+# -- DuckDB statement of the result (tests) ------------------------------------------
+
+def _first_failed_sql() -> str:
+    feats = JETS.features
+    null_list = " OR ".join(f"{f} IS NULL" for f in feats)
+    null_el = " OR ".join(f"len(list_filter({f}, lambda v: v IS NULL)) > 0" for f in feats)
+    nan_el = " OR ".join(f"len(list_filter({f}, lambda v: isnan(v))) > 0" for f in feats)
+    lens = ", ".join(f"len({f})" for f in feats)
+    return (
+        f"CASE WHEN {null_list} THEN 'null_list' WHEN {null_el} THEN 'null_element' "
+        f"WHEN {nan_el} THEN 'nan_element' WHEN greatest({lens}) <> least({lens}) THEN 'unequal_lengths' "
+        f"WHEN greatest({lens}) > 150 THEN 'too_long' "
+        f"WHEN label IS NULL OR label NOT BETWEEN 0 AND 4 THEN 'bad_label' END"
+    )
+
+
+INVALID_RECORDS_SQL = f"""WITH records AS (
+  SELECT DISTINCT ON (shard_file, shard_row) *, split_part(shard_file, '-', 1) AS split FROM record_jets),
+checked AS (SELECT shard_file, shard_row, split, {_first_failed_sql()} AS failed_check FROM records)
+SELECT * FROM checked WHERE failed_check IS NOT NULL"""

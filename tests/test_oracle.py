@@ -56,6 +56,8 @@ CASES = [
     ("column_roles", publish.column_roles, publish.COLUMN_ROLES_SQL, ["column"]),
     ("split_scan", publish.split_scan, publish.SPLIT_SCAN_SQL, ["shard_file", "shard_row"]),
     ("shard_write", publish.shard_write, publish.SHARD_WRITE_SQL, ["shard_file"]),
+    ("invalid_records", features.invalid_records, features.INVALID_RECORDS_SQL, ["shard_file", "shard_row"]),
+    ("stream_source_catalog", catalog.stream_source_catalog, catalog.STREAM_SOURCE_CATALOG_SQL, ["path"]),
     ("stream_split_counts", record.stream_split_counts, publish.SPLIT_COUNTS_SQL, ["split", "label"]),
     ("stream_apply_scales", record.stream_apply_scales, scaling.APPLY_SAVED_SCALES_SQL, ["shard_file", "shard_row"]),
 ]
