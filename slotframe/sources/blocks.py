@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotframe.session import local_path
 
 # Dataset names inside a block file.
 BLOCK_DATASET = "jetConstituentList"
@@ -32,24 +31,33 @@ NAMES_SCHEMA = "source_file string, particle_names array<string>, jet_names arra
 
 
 class BlockFile:
-    """Read access to the datasets of one block file."""
+    """Read access to the datasets of one block file, local or on any file system
+    pyarrow can open (the file is read through a seekable file object)."""
 
     def __init__(self, path: str):
-        self.path = local_path(path)
-        if self.path.lower().endswith(".npz"):
+        from slotframe.sources.fs import open_random_access
+
+        self.path = path
+        self._f = open_random_access(path)
+        if path.lower().endswith(".npz"):
             self._kind = "npz"
+            self._zip = zipfile.ZipFile(self._f)
         else:
             self._kind = "h5"
             try:
                 import h5py
             except ImportError as e:
-                raise ImportError(f"reading {self.path} needs h5py on the workers") from e
-            self._h5 = h5py.File(self.path, "r")
+                self._f.close()
+                raise ImportError(f"reading {path} needs h5py on the workers") from e
+            self._h5 = h5py.File(self._f, "r")
+
+    def _npy(self, name: str):
+        return self._zip.open(name + ".npy")
 
     def shape(self, name: str) -> tuple:
         if self._kind == "h5":
             return tuple(self._h5[name].shape)
-        with zipfile.ZipFile(self.path) as z, z.open(name + ".npy") as f:
+        with self._npy(name) as f:
             major, _ = np.lib.format.read_magic(f)
             read_header = (
                 np.lib.format.read_array_header_1_0 if major == 1 else np.lib.format.read_array_header_2_0
@@ -58,22 +66,39 @@ class BlockFile:
             return tuple(shape)
 
     def rows(self, name: str, start: int, stop: int) -> np.ndarray:
+        """Rows [start, stop) of a dataset. For ``.npz`` members only those rows'
+        bytes are read: the member's header gives shape and dtype, then the reader
+        seeks to the first wanted row."""
         if self._kind == "h5":
             return np.asarray(self._h5[name][start:stop], dtype=np.float64)
-        with np.load(self.path, allow_pickle=False, mmap_mode=None) as z:
-            return np.asarray(z[name][start:stop], dtype=np.float64)
+        with self._npy(name) as f:
+            major, _ = np.lib.format.read_magic(f)
+            read_header = (
+                np.lib.format.read_array_header_1_0 if major == 1 else np.lib.format.read_array_header_2_0
+            )
+            shape, fortran, dtype = read_header(f)
+            if fortran or dtype.hasobject:
+                return np.asarray(np.lib.format.read_array(self._npy(name), allow_pickle=False)[start:stop], np.float64)
+            row = int(np.prod(shape[1:], dtype=np.int64)) * dtype.itemsize
+            f.seek(f.tell() + start * row)
+            data = f.read((stop - start) * row)
+            arr = np.frombuffer(data, dtype=dtype).reshape((stop - start, *shape[1:]))
+            return np.asarray(arr, dtype=np.float64)
 
     def names(self, name: str) -> list[str]:
         if self._kind == "h5":
             raw = self._h5[name][()]
         else:
-            with np.load(self.path, allow_pickle=False) as z:
-                raw = z[name]
+            with self._npy(name) as f:
+                raw = np.lib.format.read_array(f, allow_pickle=False)
         return [v.decode() if isinstance(v, bytes) else str(v) for v in raw]
 
     def close(self):
         if self._kind == "h5":
             self._h5.close()
+        else:
+            self._zip.close()
+        self._f.close()
 
 
 def _stem(path: str) -> str:
@@ -171,7 +196,9 @@ def scan_names(files: DataFrame) -> DataFrame:
 
 def write_npz_block(path: str, block: np.ndarray, scalars: np.ndarray, particle_names, jet_names) -> None:
     """Write one block file in the ``.npz`` form of the four datasets."""
-    with open(local_path(path), "wb") as out:
+    from slotframe.sources.fs import open_output
+
+    with open_output(path) as out:
         np.savez(
             out,
             **{

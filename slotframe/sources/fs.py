@@ -58,3 +58,14 @@ def open_input(path: str):
     """A readable binary stream over ``path``."""
     filesystem, p = _resolve(path)
     return filesystem.open_input_stream(p, compression=None)
+
+
+def open_random_access(path: str):
+    """A seekable binary file over ``path`` (for formats that read out of order)."""
+    filesystem, p = _resolve(path)
+    return filesystem.open_input_file(p)
+
+
+def open_output(path: str):
+    filesystem, p = _resolve(path)
+    return filesystem.open_output_stream(p, compression=None)

@@ -142,3 +142,24 @@ def test_large_files_are_hashed_and_expanded_by_path(spark, tmp_path):
     assert [r["status"] for r in fl.checksum_audit(listing, manifest, root=str(root)).collect()] == ["ok"]
     members = fl.archive_members(listing, root=str(root)).orderBy("member_index").collect()
     assert [r["refused"] for r in members] == [False, True, False, True, True, False, True, False]
+
+
+def test_block_files_are_read_in_row_ranges(spark, tmp_path):
+    import numpy as np
+
+    from slotframe.sources.blocks import scan_blocks, scan_names, write_npz_block
+
+    rng = np.random.default_rng(0)
+    block = rng.normal(size=(10, 150, 16))
+    scalars = rng.normal(size=(10, 59))
+    names = [f"f{i}" for i in range(17)]
+    jets = [f"j{i}" for i in range(59)]
+    path = str(tmp_path / "jetImage_0_150p_0_10.npz")
+    write_npz_block(path, block, scalars, names, jets)
+    files = spark.createDataFrame([(path, "train")], "path string, archive string")
+    out = sorted(scan_blocks(files, rows_per_task=3, rows_per_batch=2).collect(), key=lambda r: r["source_row"])
+    assert [r["source_row"] for r in out] == list(range(10))
+    assert np.array_equal(np.array([r["block"] for r in out]), block)
+    assert np.array_equal(np.array([r["scalars"] for r in out]), scalars)
+    (n,) = scan_names(files).collect()
+    assert n["source_file"] == "jetImage_0_150p_0_10" and n["particle_names"] == names and n["jet_names"] == jets
