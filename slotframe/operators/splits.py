@@ -97,7 +97,7 @@ def seeded_split(
 def legacy_permutation_index(spark, n: int, seed: int = 42, fraction: float = 0.2, holdout="validation", rest="train") -> DataFrame:
     """Index ``(ordinal, split, position)`` reproducing a seeded sequential shuffle:
     ``p = RandomState(seed).permutation(n)``; the first ``ceil(fraction * n)`` entries
-    of ``p`` (computed in binary floating point, as the original tool does) are held
+    of ``p`` (the count computed in binary floating point, as that shuffle did) are held
     out in that order and the rest form the remaining split in order.
 
     A sequential shuffle cannot be cut into independent pieces, so one task draws the

@@ -43,11 +43,11 @@ def apply_scales(spark: SparkSession, tables_dir: str, k: int = 32, eps: float =
     return sc.apply_scales(topk, scales, spec, eps)
 
 
-def scale_drift(spark: SparkSession, tables_dir: str, k: int = 32, spec: SlotSpec = JETS, reference: str = "train") -> DataFrame:
-    """Scales fitted on each split separately, against the reference split's."""
+def scale_drift(spark: SparkSession, tables_dir: str, k: int = 32, spec: SlotSpec = JETS, baseline: str = "train") -> DataFrame:
+    """Scales fitted on each split separately, against the baseline split's."""
     df = tagged(valid_rows(record_table(spark, tables_dir), spec))
     per_split = sc.ranges_to_scales(sc.kept_ranges(df, spec, k, by=["split"]), spec, by=["split"])
-    ref = per_split.where(F.col("split") == reference).select("feature", F.col("scale").alias("_ref"))
+    ref = per_split.where(F.col("split") == baseline).select("feature", F.col("scale").alias("_ref"))
     return per_split.join(ref, "feature", "left").select(
         "split",
         "feature",

@@ -26,7 +26,7 @@ def seeded_split(spark: SparkSession, tables_dir: str, archive: str = "train", s
 
 
 def legacy_split(spark: SparkSession, tables_dir: str, archive: str = "train", seed: int = 42, fraction: float = 0.2) -> DataFrame:
-    """The original tool's train/validation membership and row order: a seeded
+    """The legacy train/validation membership and row order of earlier record releases: a seeded
     sequential permutation of the archive's ordinals, applied by an equi-join."""
     keys = _distinct_keys(spark, tables_dir).where(F.col("archive") == archive)
     numbered = sp.ordinal(keys).select("source_file", "source_row", "ordinal")
