@@ -20,8 +20,8 @@ from slotframe.spec import JETS, SlotSpec
 
 BLOCK_KEY = ("archive", "source_file", "source_row")
 
-# Layout rows are a few dozen ints; up to this many files the layout table is broadcast.
-MAX_BROADCAST_LAYOUTS = 200_000
+# A layout row is about 80 ints (~400 bytes): up to this many files (~20 MB) it is broadcast.
+MAX_BROADCAST_LAYOUTS = 50_000
 
 
 def distinct_jets(df: DataFrame, key=BLOCK_KEY) -> DataFrame:
@@ -59,7 +59,7 @@ def attach_layout(jets: DataFrame, layouts: DataFrame, max_broadcast: int = MAX_
     has at most ``max_broadcast`` rows (checked with a count on that small table);
     beyond that it is a shuffle join, where adaptive skew handling splits hot files."""
     n = layouts.count()
-    side = F.broadcast(layouts) if n <= max_broadcast else layouts
+    side = F.broadcast(layouts) if n <= max_broadcast else layouts.hint("merge")
     return jets.join(side, "source_file", "left")
 
 

@@ -83,3 +83,29 @@ def test_labels_outside_the_classes_are_reported(spark):
     rows = [record("train-00000-of-00001.parquet", i, [1.0], label=lab) for i, lab in enumerate([-1, 0, 4, 5])]
     bad = sorted(r["label"] for r in au.label_violations(records_frame(spark, rows), JETS).collect())
     assert bad == [-1, 5]
+
+
+def test_layout_join_gives_the_same_rows_with_and_without_broadcast(spark):
+    import os
+
+    from tests.conftest import tables_dir
+
+    t = tables_dir("sf0.01")
+    jets = spark.read.parquet(os.path.join(t, "jet_blocks.parquet"))
+    names = spark.read.parquet(os.path.join(t, "block_names.parquet"))
+    layouts = bl.file_layouts(names, JETS)
+    small = bl.strip_padding(bl.attach_layout(jets, layouts), JETS).collect()
+    joined = bl.attach_layout(jets, layouts, max_broadcast=0)
+    assert "BroadcastExchange" not in joined._jdf.queryExecution().executedPlan().toString()
+    shuffled = bl.strip_padding(joined, JETS).collect()
+    assert sorted(map(repr, small)) == sorted(map(repr, shuffled))
+
+
+def test_bounded_join_falls_back_to_a_shuffle_join(spark):
+    from slotframe.operators.joins import join_bounded
+
+    big = spark.range(100).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    plan = join_bounded(big, small, "k", max_rows=0)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" not in plan
+    assert join_bounded(big, small, "k", max_rows=0).count() == 10

@@ -79,3 +79,14 @@ def test_split_scan_orders_rows_and_rejects_unknown_splits(spark):
     for bad in ("nosuchsplit", "val"):
         with pytest.raises(ValueError):
             publish.split_scan(spark, tables_dir("sf0.01"), bad)
+
+
+def test_written_shards_do_not_depend_on_input_partitioning(spark, tmp_path):
+    base = synthetic(spark, 2000)
+    outs = []
+    for parts in (1, 7):
+        root = str(tmp_path / f"p{parts}")
+        publish.write_shards(base.repartition(parts), root, target_bytes=2000 * 250 // 3)
+        files = sorted(glob.glob(os.path.join(root, "train", "*.parquet")))
+        outs.append([(os.path.basename(f), pq.read_table(f).to_pylist()) for f in files])
+    assert outs[0] == outs[1]

@@ -66,3 +66,12 @@ def test_take_by_index_selects_and_places_rows(spark):
     assert val == [(0, 0), (1, 5), (2, 10)]
     train = sorted((r["position"], r["ordinal"]) for r in out if r["split"] == "train")
     assert [o for _, o in train] == [1, 2, 3, 4, 6, 7, 8, 9, 11]
+
+
+def test_take_by_index_does_not_depend_on_partitioning(spark):
+    results = []
+    for parts in (1, 5):
+        df = sp.ordinal(keys(spark, [("b", 9), ("a", 14)], parts), rows_per_bucket=4)
+        index = sp.index_by_ordinal(df.select("ordinal"))
+        results.append(sorted(tuple(r) for r in sp.take_by_index(df, index).select("source_file", "source_row", "split", "position").collect()))
+    assert results[0] == results[1]
