@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from slotframe.functions import arrays as A
 from slotframe.functions.labels import decode_flags_sql, flag_sum_sql, flags_at_sql
-from slotframe.functions.sql import expr, q, string_array
+from slotframe.functions.sql import expr, string_array
 from slotframe.spec import JETS, SlotSpec
 
 BLOCK_KEY = ("archive", "source_file", "source_row")

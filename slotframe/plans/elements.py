@@ -4,7 +4,6 @@ labels, long form and the raw padded layout."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from slotframe.functions import checks as C
 from slotframe.operators import record as rec

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from slotframe.operators import scaling as sc
-from slotframe.operators.audits import _unpivot, narrow_records
+from slotframe.operators.audits import _unpivot
 from slotframe.plans.common import record_table, tagged, top_k_valid, train_rows, valid_rows
 from slotframe.plans.sqltext import FEATURES as _features
 from slotframe.plans.sqltext import PT_ORDER as _PT_ORDER

@@ -71,7 +71,6 @@ def test_top_k_and_scaling_match_the_dense_model(spark, recs, k):
 @given(recs=records)
 def test_stripping_inverts_padding(spark, recs):
     from slotframe.functions import arrays as A
-    from pyspark.sql import functions as F
 
     blocks = [([list(map(float, e)) for e in r if any(v != 0 for v in e)] + [[0.0, 0.0, 0.0]] * 3,) for r in recs]
     df = spark.createDataFrame(blocks, "block array<array<double>>")
