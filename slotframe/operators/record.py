@@ -53,15 +53,18 @@ def valid_records(df: DataFrame, spec: SlotSpec = JETS) -> DataFrame:
 
 
 def invalid_records(df: DataFrame, spec: SlotSpec = JETS) -> DataFrame:
-    """Records that fail a check, with the name of the first failed check."""
+    """Distinct records that fail a check, with the name of the first failed check.
+    Each row is reduced to its key and verdict before copies are dropped, so only
+    failing keys cross the network."""
     return (
         df.select(
             "shard_file",
             "shard_row",
-            "split",
+            split_of("shard_file").alias("split"),
             C.failed_check(spec.features, spec.width, "label", spec.n_classes).alias("failed_check"),
         )
         .where(F.col("failed_check").isNotNull())
+        .distinct()
     )
 
 

@@ -19,7 +19,7 @@ from slotframe.functions.record import shard_index
 from slotframe.operators import scaling as sc
 from slotframe.operators.record import invalid_records as invalid_records_of
 from slotframe.operators.splits import ordinal
-from slotframe.plans.common import record_table, tagged, top_k_valid, train_rows, valid_rows
+from slotframe.plans.common import record_table, top_k_valid, train_rows, valid_rows
 from slotframe.session import checkpoint_dir
 from slotframe.sources import fs
 from slotframe.spec import JETS, SlotSpec
@@ -80,7 +80,7 @@ def prepare(
         return {"rebuilt": False, "fingerprint": fp}
     scales = sc.fit_scales(train_rows(valid_rows(df, spec)), spec, k)
     sc.scales_frame(spark, scales).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/scales")
-    invalid_records_of(tagged(df).dropDuplicates(["shard_file", "shard_row"]), spec).write.mode("overwrite").parquet(
+    invalid_records_of(df, spec).write.mode("overwrite").parquet(
         f"{out_dir}/invalid"
     )
     build_features(df, scales, spec, k, eps).write.mode("overwrite").partitionBy("split").parquet(
@@ -163,7 +163,7 @@ def batches_as_npy(batches: DataFrame) -> DataFrame:
 
 def invalid_records(spark: SparkSession, tables_dir: str, spec: SlotSpec = JETS) -> DataFrame:
     """Records the prepared features leave out, with the first check each fails."""
-    return invalid_records_of(tagged(record_table(spark, tables_dir)).dropDuplicates(["shard_file", "shard_row"]), spec)
+    return invalid_records_of(record_table(spark, tables_dir), spec)
 
 
 # -- DuckDB statement of the result (tests) ------------------------------------------
