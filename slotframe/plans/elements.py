@@ -32,9 +32,11 @@ def top_k_elements(spark: SparkSession, tables_dir: str, k: int = 32, spec: Slot
 
 
 def densify(spark: SparkSession, tables_dir: str, spec: SlotSpec = JETS) -> DataFrame:
-    """The dense (width, features) double block of every valid record."""
-    df = tagged(valid_rows(record_table(spark, tables_dir), spec))
-    return rec.densify(df, spec).dropDuplicates(list(RECORD_KEY))
+    """The dense (width, features) double block of every valid record. Copies are
+    dropped before densifying, so the shuffle moves the lists, not the padded block."""
+    df = record_table(spark, tables_dir)
+    distinct = valid_rows(df, spec).select(*RECORD_KEY, *spec.features).dropDuplicates(list(RECORD_KEY))
+    return rec.densify(tagged(distinct), spec)
 
 
 def one_hot(spark: SparkSession, tables_dir: str, spec: SlotSpec = JETS) -> DataFrame:
