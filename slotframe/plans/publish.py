@@ -155,6 +155,9 @@ def write_shards(df: DataFrame, root: str, splits=None, spec: SlotSpec = JETS, t
     if empty:
         raise ValueError(f"refusing to write empty split(s): {', '.join(empty)}")
     columns = published_columns(df, spec)
+    if splits is None:
+        write_all_splits(df, root, plan, columns)
+        return written_files(df.sparkSession, root, wanted)
     for s in wanted:
         p = plan[s]
         rows = df.where(F.col("split") == s)
@@ -164,6 +167,29 @@ def write_shards(df: DataFrame, root: str, splits=None, spec: SlotSpec = JETS, t
     return written_files(df.sparkSession, root, wanted)
 
 
+def write_all_splits(df: DataFrame, root: str, plan: dict, columns) -> None:
+    """Write every split in one job: positions are numbered once for all splits, rows
+    go to ``(split, shard)`` partitions, and the write replaces the whole ``root``.
+    The part files are then renamed to their published names."""
+    rows = df if "position" in df.columns else with_position(df)
+    per_shard = F.lit(None).cast("long")
+    for s, p in plan.items():
+        per_shard = F.when(F.col("split") == s, F.lit(int(p["per_shard"]))).otherwise(per_shard)
+    sharded = rows.withColumn("_shard", F.floor(F.col("position") / per_shard).cast("int"))
+    ordered = sharded.repartition("split", "_shard").sortWithinPartitions("split", "_shard", "position")
+    base = root.rstrip("/")
+    _writer(ordered.select("split", "_shard", *columns)).partitionBy("split", "_shard").parquet(base)
+    for s, p in plan.items():
+        staged = f"{base}/split={s}"
+        n = int(p["n_shards"])
+        for path, _ in fs.list_files(staged, recursive=True):
+            parent = posixpath.basename(posixpath.dirname(path))
+            if not (parent.startswith("_shard=") and path.endswith(".parquet")):
+                continue
+            fs.move(path, f"{base}/{s}/{s}-{int(parent[len('_shard='):]):05d}-of-{n:05d}.parquet")
+        fs.remove_own_dir(staged)
+
+
 def written_files(spark: SparkSession, root: str, splits=None) -> DataFrame:
     """Rows and row groups of every shard file under ``root``."""
     files = [p for p, _ in fs.list_files(root) if p.endswith(".parquet") and "/_" not in p]

@@ -24,8 +24,12 @@ def list_files(path: str, recursive: bool = True) -> list[tuple[str, int]]:
 
 
 def move(src: str, dst: str) -> None:
+    """Rename ``src`` to ``dst``, creating the target folder when needed."""
     filesystem, s = _resolve(src)
     _, d = _resolve(dst)
+    parent = d.rsplit("/", 1)[0]
+    if parent and parent != d:
+        filesystem.create_dir(parent, recursive=True)
     filesystem.move(s, d)
 
 
