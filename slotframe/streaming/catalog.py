@@ -13,6 +13,9 @@ from slotframe.streaming.record import run_append
 # older than the newest file seen.
 NEVER_TOO_OLD = "36500d"
 
+# Columns of Spark's binary file source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def folder_listing_stream(spark: SparkSession, root: str) -> DataFrame:
     """Files arriving anywhere under ``root``, without their bytes. The file source is
@@ -21,6 +24,7 @@ def folder_listing_stream(spark: SparkSession, root: str) -> DataFrame:
     base = root.rstrip("/")
     df = (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("maxFileAge", NEVER_TOO_OLD)
         .load(base)

@@ -82,3 +82,21 @@ def _arrow(schema):
     from pyspark.sql.pandas.types import to_arrow_schema
 
     return to_arrow_schema(schema)
+
+
+def test_folder_stream_picks_up_late_files_with_old_modification_times(spark, tmp_path):
+    raw = tmp_path / "delivery" / "raw" / "train"
+    raw.mkdir(parents=True)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    (raw / "jetImage_1_150p_0_1.h5").write_bytes(b"new")
+    (raw / "notes.txt").write_bytes(b"n")
+    record.run_append(catalog.catalog_stream(catalog.folder_listing_stream(spark, str(tmp_path / "delivery"))), out, ckpt)
+    late = raw / "jetImage_0_150p_0_1.h5"
+    late.write_bytes(b"old")
+    old = dt.datetime(2020, 1, 1).timestamp()
+    os.utime(late, (old, old))
+    record.run_append(catalog.catalog_stream(catalog.folder_listing_stream(spark, str(tmp_path / "delivery"))), out, ckpt)
+    final = catalog.ranked_catalog(spark.read.parquet(out)).orderBy("rank").collect()
+    assert [(r["path"], r["rank"]) for r in final] == [
+        ("raw/train/jetImage_0_150p_0_1.h5", 1), ("raw/train/jetImage_1_150p_0_1.h5", 2)
+    ]
