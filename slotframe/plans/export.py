@@ -57,11 +57,13 @@ def build_record(
     seed: int = 42,
     fraction: float = 0.2,
     index: DataFrame | None = None,
+    split_method: str = "seeded",
 ) -> DataFrame:
     """Record rows with ``split`` and ``position``. Jets of the ``train`` archive are
     split by a seeded holdout (or by ``index``: ``ordinal, split, position`` over the
-    archive's concatenation order); jets of ``val`` become ``test`` in concatenation
-    order. ``on_violation`` is ``raise`` (fail naming the first bad file) or
+    archive's concatenation order, or ``split_method="legacy"`` for the seeded
+    sequential shuffle of earlier releases); jets of ``val`` become ``test`` in
+    concatenation order. ``on_violation`` is ``raise`` (fail naming the first bad file) or
     ``reject_files`` (leave out whole files that break a rule)."""
     observables = observable_names(block_names, spec)
     layouts = bl.file_layouts(block_names, spec, observables)
@@ -76,6 +78,10 @@ def build_record(
     rows = record_rows(with_layout, observables, spec)
     keys = rows.select(*BLOCK_KEY)
     train_keys = keys.where(F.col("archive") == "train")
+    if index is None and split_method == "legacy":
+        index = sp.legacy_permutation_index(rows.sparkSession, train_keys.count(), seed=seed, fraction=fraction)
+    elif split_method not in ("seeded", "legacy"):
+        raise ValueError(f"unknown split method {split_method!r}")
     if index is None:
         placed_train = sp.seeded_split(train_keys.select("source_file", "source_row"), seed=seed, fraction=fraction)
     else:

@@ -48,3 +48,17 @@ def test_export_splits_sizes_and_writes_the_published_layout(spark, inputs, tmp_
     names_written = pq.ParquetFile(files[0]).schema_arrow.names
     assert len(names_written) == 72 and names_written[:16] == list(JETS.features)
     assert names_written[-3:] == ["label", "source_file", "source_row"]
+
+
+def test_legacy_split_follows_the_seeded_permutation_of_ordinals(spark, inputs):
+    import numpy as np
+
+    jets, names = inputs
+    record = export.build_record(jets, names, on_violation=export.REJECT_FILES, split_method="legacy")
+    train = record.where(F.col("split").isin("train", "validation")).select("source_file", "source_row", "split", "position").collect()
+    keys = sorted((r["source_file"], r["source_row"]) for r in train)
+    n = len(keys)
+    p = np.random.RandomState(42).permutation(n)
+    n_val = math.ceil(0.2 * n)
+    expected = {keys[o]: ("validation", i) if i < n_val else ("train", i - n_val) for i, o in enumerate(p)}
+    assert {(r["source_file"], r["source_row"]): (r["split"], r["position"]) for r in train} == expected
