@@ -16,6 +16,13 @@ def split_of(shard_file="shard_file") -> Column:
     return F.substring_index(col(shard_file), "-", 1)
 
 
+def split_is(split: str, shard_file="shard_file") -> Column:
+    """``split_of(shard_file) == split``, written as a prefix test (or an exact match
+    for names without '-') so the Parquet scan can skip row groups of other splits."""
+    c = col(shard_file)
+    return c.startswith(split + "-") | (c == F.lit(split))
+
+
 def _shard_part(shard_file, group: int) -> Column:
     c = col(shard_file)
     return F.when(c.rlike(SHARD_PATTERN), F.regexp_extract(c, SHARD_PATTERN, group))

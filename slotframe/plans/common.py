@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from slotframe.functions import checks as C
-from slotframe.functions.record import split_of
+from slotframe.functions.record import split_is, split_of
 from slotframe.operators.record import RECORD_KEY, top_k_elements
 from slotframe.session import read_table
 from slotframe.spec import JETS, SlotSpec
@@ -40,4 +39,5 @@ def top_k_valid(df: DataFrame, spec: SlotSpec = JETS, k: int | None = None, dist
 
 
 def train_rows(df: DataFrame, train: str = "train") -> DataFrame:
-    return df.where(split_of("shard_file") == F.lit(train))
+    """Rows of one split, selected by a filter the Parquet scan can push down."""
+    return df.where(split_is(train))

@@ -91,7 +91,7 @@ def split_scan(spark: SparkSession, tables_dir: str, split: str = "validation",
     features = list(features or spec.features)
     df = record_table(spark, tables_dir)
     rows = tagged(
-        df.where(R.split_of() == split).select(*RECORD_KEY, *features, "label").dropDuplicates(list(RECORD_KEY))
+        df.where(R.split_is(split)).select(*RECORD_KEY, *features, "label").dropDuplicates(list(RECORD_KEY))
     )
     if rows.limit(1).count() == 0:
         raise ValueError(f"split {split!r} has no rows")
