@@ -61,15 +61,25 @@ def bad_label_sql(label: str, n_classes: int) -> str:
     return f"coalesce(NOT ({q(label)} BETWEEN 0 AND {int(n_classes) - 1}), true)"
 
 
-def valid_lists_sql(lists, width: int) -> str:
-    return (
-        f"NOT ({any_null_list_sql(lists)} OR {any_null_element_sql(lists)} OR {any_nan_element_sql(lists)} "
-        f"OR {unequal_lengths_sql(lists)} OR {too_long_sql(lists, width)})"
-    )
+def clean_list_sql(c: str, element_type: str = "FLOAT") -> str:
+    """True exactly when list ``c`` is non-null and holds no null and no NaN element.
+    ``array_contains`` compares NaN equal to NaN and returns NULL (not false) when the
+    list holds a null and no match, so one compiled call covers both element rules."""
+    return f"array_contains({c}, CAST('NaN' AS {element_type})) = false"
+
+
+def valid_lists_sql(lists, width: int, element_type: str = "FLOAT") -> str:
+    """Lists can be densified: none null, no null or NaN element, one common length of
+    at most ``width``. Kept compact (one compiled call and one size test per list) so
+    the generated code of a 16-list filter stays small enough to be JIT-compiled."""
+    names = _names(lists)
+    clean = " AND ".join(f"coalesce({clean_list_sql(c, element_type)}, false)" for c in names)
+    same = " AND ".join(f"size({c}) = size({names[0]})" for c in names[1:]) or "true"
+    return f"{clean} AND {same} AND size({names[0]}) <= {int(width)}"
 
 
 def valid_record_sql(lists, width: int, label: str, n_classes: int) -> str:
-    return f"({valid_lists_sql(lists, width)}) AND NOT {bad_label_sql(label, n_classes)}"
+    return f"{valid_lists_sql(lists, width)} AND coalesce({q(label)} BETWEEN 0 AND {int(n_classes) - 1}, false)"
 
 
 def failed_check_sql(lists, width: int, label: str, n_classes: int) -> str:

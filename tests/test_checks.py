@@ -109,3 +109,14 @@ def test_bounded_join_falls_back_to_a_shuffle_join(spark):
     plan = join_bounded(big, small, "k", max_rows=0)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastExchange" not in plan
     assert join_bounded(big, small, "k", max_rows=0).count() == 10
+
+
+def test_clean_list_test_catches_nulls_and_nans(spark):
+    from slotframe.functions import checks as C
+
+    df = spark.createDataFrame(
+        [([1.0, 2.0],), ([1.0, None],), ([float("nan")],), (None,), ([],), ([None, float("nan")],)],
+        "c array<float>",
+    )
+    got = [r[0] for r in df.selectExpr(f"coalesce({C.clean_list_sql('c')}, false)").collect()]
+    assert got == [True, False, False, False, True, False]
