@@ -185,6 +185,10 @@ SELECT f.source_file, n.source_file IS NOT NULL AS has_names,
                 AND len(list_distinct(n.jet_names[1:53])) = 53, false) AS jet_ok
 FROM files f LEFT JOIN block_names n USING (source_file)""".replace("'t_placeholder'", "'j_t', 'j_undef'")
 
+DUPLICATE_BLOCK_ROWS_SQL = """SELECT archive, source_file, source_row, count(*)::INT AS copies,
+       count(DISTINCT md5(CAST(j AS VARCHAR))) = 1 AS identical
+FROM jet_blocks j GROUP BY archive, source_file, source_row HAVING count(*) > 1"""
+
 _LOSSY = "len(list_filter(xs, lambda v: NOT isnan(v) AND v::FLOAT::DOUBLE <> v))"
 
 FLOAT32_LOSS_AUDIT_SQL = f"""WITH jets AS (SELECT DISTINCT ON (archive, source_file, source_row) * FROM jet_blocks)

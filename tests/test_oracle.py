@@ -34,6 +34,7 @@ CASES = [
     ("file_violation_report", raw.file_violation_report, raw.FILE_VIOLATION_REPORT_SQL, ["archive", "source_file"]),
     ("name_vector_check", raw.name_vector_check, raw.NAME_VECTOR_CHECK_SQL, ["source_file"]),
     ("float32_loss_audit", raw.float32_loss_audit, raw.FLOAT32_LOSS_AUDIT_SQL, ["archive", "source_file"]),
+    ("duplicate_block_rows", raw.duplicate_block_rows, raw.DUPLICATE_BLOCK_ROWS_SQL, ["archive", "source_file", "source_row"]),
     ("sort_elements", elements.sort_elements, elements.SORT_ELEMENTS_SQL, ["shard_file", "shard_row"]),
     ("top_k_elements", elements.top_k_elements, elements.TOP_K_ELEMENTS_SQL, ["shard_file", "shard_row"]),
     ("densify", elements.densify, elements.DENSIFY_SQL, ["shard_file", "shard_row"]),
