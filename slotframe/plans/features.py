@@ -14,18 +14,24 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotframe.functions import checks as C
 from slotframe.functions.labels import one_hot
 from slotframe.functions.record import shard_index
 from slotframe.operators import scaling as sc
+from slotframe.operators.record import RECORD_KEY, top_k_elements
 from slotframe.operators.record import invalid_records as invalid_records_of
 from slotframe.operators.splits import ordinal
-from slotframe.plans.common import record_table, top_k_valid, train_rows, valid_rows
+from slotframe.plans.common import record_table, tagged, top_k_valid, train_rows, valid_rows
 from slotframe.session import checkpoint_dir
 from slotframe.sources import fs
 from slotframe.spec import JETS, SlotSpec
 
 SPLITS = ("train", "validation", "test")
 
+# Version of the stored layout, part of the fingerprint so that a folder written in an
+# older layout is rebuilt rather than misread.
+LAYOUT = 2
+
 
 def input_fingerprint(spark: SparkSession, df: DataFrame, spec: SlotSpec, k: int, eps: float) -> str:
     """Hash of everything the prepared features depend on: features and their kinds,
@@ -45,6 +51,7 @@ def input_fingerprint(spark: SparkSession, df: DataFrame, spec: SlotSpec, k: int
         "width": spec.width,
         "n_classes": spec.n_classes,
         "eps": repr(eps),
+        "layout": LAYOUT,
         "files": sorted((r["path"], r["length"], str(r["modificationTime"])) for r in listing),
     }
     return hashlib.sha256(json.dumps(desc, sort_keys=True).encode()).hexdigest()
@@ -57,6 +64,39 @@ def build_features(df: DataFrame, scales, spec: SlotSpec = JETS, k: int | None =
     return x.select("split", "shard_file", "shard_row", "x", one_hot("label", spec.n_classes).alias("y"))
 
 
+def checked_features(
+    df: DataFrame, scales, spec: SlotSpec = JETS, k: int | None = 32, eps: float = sc.DEFAULT_EPS
+) -> DataFrame:
+    """``split, shard_file, shard_row, x, y, failed_check`` for every distinct record,
+    from one scan: a valid record carries its features and a null ``failed_check``; an
+    invalid one the first check it fails and null features.
+
+    The compact validity predicate runs on every row; the check-by-check verdict only on
+    the rows failing it. Invalid rows enter truncation and scaling with null lists, so
+    no expression sees their malformed values."""
+    lists = spec.features
+    valid = C.valid_record(lists, spec.width, "label", spec.n_classes)
+    verdict = F.when(valid, F.lit(None).cast("string")).otherwise(
+        C.failed_check(lists, spec.width, "label", spec.n_classes)
+    )
+    checked = tagged(df).select(*RECORD_KEY, "split", "label", *lists, verdict.alias("failed_check"))
+    ok = F.col("failed_check").isNull()
+    guarded = checked.select(
+        *RECORD_KEY, "split", "label", "failed_check", *[F.when(ok, F.col(f)).alias(f) for f in lists]
+    )
+    keep = (*RECORD_KEY, "split", "label", "failed_check")
+    topk = top_k_elements(guarded, spec, k, keep=keep).dropDuplicates(list(RECORD_KEY))
+    x = sc.scaled_block(topk, scales, spec, eps, keep=keep)
+    return x.select(
+        "split",
+        "shard_file",
+        "shard_row",
+        F.when(ok, F.col("x")).alias("x"),
+        F.when(ok, one_hot("label", spec.n_classes)).alias("y"),
+        "failed_check",
+    )
+
+
 def prepare(
     spark: SparkSession,
     df: DataFrame,
@@ -69,10 +109,13 @@ def prepare(
     """Build (or reuse) the prepared features under ``out_dir``:
 
     ``scales/``    the fitted scales (feature_idx, feature, kind, scale) in feature order
-    ``invalid/``   records left out, with the first check each failed
-    ``features/``  the features, partitioned by split
+    ``features/``  every distinct record, partitioned by split: the features of valid
+                   records and, for the records left out, the first check each failed
+                   (``read_features`` and ``read_invalid`` select either)
     ``_fingerprint``  written last; a rerun with the same fingerprint is skipped.
 
+    Besides the fit, which reads the train split, the whole record is scanned once.
+
     A missing or empty train split is an error."""
     out_dir = out_dir.rstrip("/")
     fp = input_fingerprint(spark, df, spec, k, eps)
@@ -80,23 +123,30 @@ def prepare(
         return {"rebuilt": False, "fingerprint": fp}
     scales = sc.fit_scales(train_rows(valid_rows(df, spec)), spec, k)
     sc.scales_frame(spark, scales).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/scales")
-    invalid_records_of(df, spec).write.mode("overwrite").parquet(
-        f"{out_dir}/invalid"
-    )
-    build_features(df, scales, spec, k, eps).write.mode("overwrite").partitionBy("split").parquet(
+    checked_features(df, scales, spec, k, eps).write.mode("overwrite").partitionBy("split").parquet(
         f"{out_dir}/features"
     )
     fs.write_text(f"{out_dir}/_fingerprint", fp)
     return {"rebuilt": True, "fingerprint": fp}
 
 
-def read_features(spark: SparkSession, out_dir: str, split: str | None = None) -> DataFrame:
+def _stored(spark: SparkSession, out_dir: str, split: str | None) -> DataFrame:
     df = spark.read.parquet(f"{out_dir.rstrip('/')}/features")
-    if split is not None:
-        df = df.where(F.col("split") == split)
+    return df if split is None else df.where(F.col("split") == split)
+
+
+def read_features(spark: SparkSession, out_dir: str, split: str | None = None) -> DataFrame:
+    """The stored features of valid records."""
+    df = _stored(spark, out_dir, split).where(F.col("failed_check").isNull())
     return df.select("split", "shard_file", "shard_row", "x", "y")
 
 
+def read_invalid(spark: SparkSession, out_dir: str, split: str | None = None) -> DataFrame:
+    """The stored records left out, with the first check each failed."""
+    df = _stored(spark, out_dir, split).where(F.col("failed_check").isNotNull())
+    return df.select("shard_file", "shard_row", "split", "failed_check")
+
+
 def features_dir(spark: SparkSession, tables_dir: str) -> str:
     tag = hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
     return f"{checkpoint_dir(spark)}/prepared-features-{tag}"

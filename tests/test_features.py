@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from slotframe.operators.record import invalid_records as invalid_records_of
 from slotframe.plans import features, scaling
 from tests.conftest import tables_dir
+from tests.frames import assert_same_rows
 
 
 @pytest.fixture()
@@ -33,7 +35,22 @@ def test_prepare_stores_scales_invalid_rows_and_features_then_reuses(spark, reco
     assert set(r["split"] for r in stored.select("split").distinct().collect()) == {"train", "validation", "test"}
     row = stored.first()
     assert len(row["x"]) == 32 and len(row["x"][0]) == 16 and sum(row["y"]) == 1.0
-    assert spark.read.parquet(f"{out}/invalid").count() >= 0
+    assert features.read_invalid(spark, out).count() == 0
+
+
+def test_one_stored_pass_equals_the_separate_operators(spark, tmp_path):
+    """On tables holding nulls, NaN, unequal lengths and copies, the single stored pass
+    gives exactly the invalid-record listing and the features built from valid rows."""
+    out = str(tmp_path / "prepared")
+    df = spark.read.parquet(os.path.join(tables_dir("odd"), "record_jets.parquet"))
+    features.prepare(spark, df, out)
+    scales = [tuple(r) for r in spark.read.parquet(f"{out}/scales").orderBy("feature_idx").collect()]
+    invalid = features.read_invalid(spark, out).toPandas()
+    assert len(invalid) > 0
+    assert_same_rows(invalid, invalid_records_of(df).toPandas(), ["shard_file", "shard_row"])
+    stored = features.read_features(spark, out).toPandas()
+    built = features.build_features(df, scales).toPandas()
+    assert_same_rows(stored, built, ["shard_file", "shard_row"])
 
 
 def test_changed_input_files_trigger_a_rebuild(spark, record_copy, tmp_path):
