@@ -54,10 +54,13 @@ def valid_records(df: DataFrame, spec: SlotSpec = JETS) -> DataFrame:
 
 def invalid_records(df: DataFrame, spec: SlotSpec = JETS) -> DataFrame:
     """Distinct records that fail a check, with the name of the first failed check.
-    Each row is reduced to its key and verdict before copies are dropped, so only
-    failing keys cross the network."""
+    The compact validity predicate drops passing rows first, so the check-by-check
+    verdict runs only on failing ones; each is reduced to its key and verdict before
+    copies are dropped, so only failing keys cross the network."""
+    valid = C.valid_record(spec.features, spec.width, "label", spec.n_classes)
     return (
-        df.select(
+        df.where(~F.coalesce(valid, F.lit(False)))
+        .select(
             "shard_file",
             "shard_row",
             split_of("shard_file").alias("split"),
