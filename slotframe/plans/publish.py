@@ -125,11 +125,9 @@ def _name_parts(split_dir: str, part_col: str, name_of) -> list[tuple[str, str]]
         if not parent.startswith(part_col + "=") or not path.endswith(".parquet"):
             continue
         value = parent[len(part_col) + 1:]
-        target = posixpath.join(posixpath.dirname(posixpath.dirname(path)), name_of(value))
-        fs.move(path, target)
-        moved.append((path, target))
-    for old, _ in moved:
-        fs.remove_own_dir(posixpath.dirname(old))
+        moved.append((path, posixpath.join(posixpath.dirname(posixpath.dirname(path)), name_of(value))))
+    fs.move_all(moved)
+    fs.remove_own_dirs(posixpath.dirname(old) for old, _ in moved)
     return moved
 
 
@@ -182,11 +180,13 @@ def write_all_splits(df: DataFrame, root: str, plan: dict, columns) -> None:
     for s, p in plan.items():
         staged = f"{base}/split={s}"
         n = int(p["n_shards"])
+        moves = []
         for path, _ in fs.list_files(staged, recursive=True):
             parent = posixpath.basename(posixpath.dirname(path))
             if not (parent.startswith("_shard=") and path.endswith(".parquet")):
                 continue
-            fs.move(path, f"{base}/{s}/{s}-{int(parent[len('_shard='):]):05d}-of-{n:05d}.parquet")
+            moves.append((path, f"{base}/{s}/{s}-{int(parent[len('_shard='):]):05d}-of-{n:05d}.parquet"))
+        fs.move_all(moves)
         fs.remove_own_dir(staged)
 
 

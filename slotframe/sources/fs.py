@@ -4,8 +4,15 @@ any URI pyarrow understands (hdfs://, s3://, gs://)."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlsplit
+
 from pyarrow import fs as pafs
 
+# Renames and deletes on a remote store are latency-bound metadata calls; this many run
+# at once when a write leaves many files to name.
+METADATA_THREADS = 32
+
 
 def _resolve(path: str):
     if "://" in path and not path.startswith("file://"):
@@ -16,11 +23,26 @@ def _resolve(path: str):
     return pafs.LocalFileSystem(), local
 
 
+def uri_prefix(path: str, resolved: str) -> str:
+    """The scheme and authority that resolving ``path`` stripped (``hdfs://nn:8020``,
+    ``s3://``), so that listed paths can be handed back in the caller's form; empty for
+    local paths."""
+    if "://" not in path or path.startswith("file://"):
+        return ""
+    whole, tail = path.rstrip("/"), resolved.rstrip("/")
+    if tail and whole.endswith(tail):
+        return whole[: len(whole) - len(tail)]
+    parts = urlsplit(path)
+    return f"{parts.scheme}://{parts.netloc}" if resolved.startswith("/") else f"{parts.scheme}://"
+
+
 def list_files(path: str, recursive: bool = True) -> list[tuple[str, int]]:
-    """``(path, size)`` of the regular files under ``path``."""
+    """``(path, size)`` of the regular files under ``path``, each path in the same form
+    (URI or local) as ``path``."""
     filesystem, p = _resolve(path)
+    prefix = uri_prefix(path, p)
     infos = filesystem.get_file_info(pafs.FileSelector(p, recursive=recursive, allow_not_found=True))
-    return [(i.path, i.size) for i in infos if i.type == pafs.FileType.File]
+    return [(prefix + i.path, i.size) for i in infos if i.type == pafs.FileType.File]
 
 
 def move(src: str, dst: str) -> None:
@@ -33,6 +55,27 @@ def move(src: str, dst: str) -> None:
     filesystem.move(s, d)
 
 
+def move_all(pairs) -> None:
+    """Rename many ``(src, dst)`` files of one file system: each target folder is
+    created once, then the renames run on a thread pool."""
+    pairs = list(pairs)
+    if not pairs:
+        return
+    filesystem, _ = _resolve(pairs[0][0])
+    resolved = [(_resolve(s)[1], _resolve(d)[1]) for s, d in pairs]
+    for parent in sorted({d.rsplit("/", 1)[0] for _, d in resolved if "/" in d}):
+        filesystem.create_dir(parent, recursive=True)
+    with ThreadPoolExecutor(METADATA_THREADS) as pool:
+        list(pool.map(lambda sd: filesystem.move(*sd), resolved))
+
+
+def remove_own_dirs(paths) -> None:
+    """Remove many folders this run created, on a thread pool."""
+    paths = sorted(set(paths))
+    with ThreadPoolExecutor(METADATA_THREADS) as pool:
+        list(pool.map(remove_own_dir, paths))
+
+
 def remove_own_dir(path: str) -> None:
     """Remove a folder this run created (a staging or partition folder of its own)."""
     filesystem, p = _resolve(path)
