@@ -12,11 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotframe.llm.text import pieces
+from slotframe.llm.text import pieces, words_of
 from slotframe.session import read_table
 
-# Case and ASCII punctuation don't count when words are compared.
-SPACED = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 # Items (and bytes of their texts) compared in one pass over the documents.
 BLOCK_ITEMS, BLOCK_BYTES = 20_000, 32 << 20
 # Share of places in which the embeddings of an item of 60 words and of a copy with a fifth
@@ -27,10 +25,6 @@ WINDOWS = 4096
 PRIME = np.uint64(0x100000001B3)
 
 
-def words_of(text: str) -> list[bytes]:
-    return text.lower().encode().translate(SPACED).split()
-
-
 def walk(words: np.ndarray, steps: int, seed: int) -> np.ndarray:
     """The random-walk embedding of word sequences (one a row, padded with 0) into
     sequences of fixed length: step by step the current word is copied, and a random bit

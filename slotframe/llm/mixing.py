@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slotframe.session import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
-BUCKET_ROWS = 4096
+BUCKET_ROWS = 1024
 
 
 def word_count(text: Column) -> Column:
@@ -47,7 +47,7 @@ def mix_sources(rows: DataFrame, source_col: str, size_col: str, weights: tuple[
     Every source is put in a random order (by a hash of the seed and the whole row, so
     reruns agree) and read from the start until its target is met, again from the start if
     the target exceeds the source. The budget is met exactly: the row at the cut counts
-    with the part that fits. The order is cut into buckets of a few thousand rows; the
+    with the part that fits. The order is cut into buckets of about a thousand rows; the
     running total is the sum of the earlier buckets plus that inside the bucket, so a
     source with a third of all rows spreads over many tasks.
 
