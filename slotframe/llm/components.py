@@ -31,25 +31,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for the nodes of ``links`` (two columns of integers), where
     the component is the smallest node reachable.
 
-    Each step gives a node the smallest label among its own, its neighbours' and its
-    label's, so distances to the smallest node halve and the number of steps grows with
-    the logarithm of a component's width. Labels only fall, so an unchanged sum means
-    that they are final. Links with a null end are left out.
+    Every node is merged into its smallest neighbour, unless it is smaller itself, and the
+    links are redrawn between what is left, until none are. Only nodes smaller than all
+    their neighbours stay, so the links shrink quickly, however long the chains are.
+    Links with a null end are left out.
     """
     a, b = (F.col(c).cast("long") for c in links.columns[:2])
     links = links.select(a.alias("a"), b.alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
-    edges = stored(
-        links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "edges"
-    )
-    labels = stored(edges.groupBy(F.col("a").alias("node")).agg(F.least(F.min("a"), F.min("b")).alias("component")), "labels")
-    total = None
+    found = None
     while True:
-        known = labels.select(F.col("node").alias("b"), "component")
-        near = edges.join(known, "b").select(F.col("a").alias("node"), "component")
-        jumped = labels.select("node", F.col("component").alias("b")).join(known, "b").select("node", "component")
-        last, total = total, labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
-        if last == total:
-            return labels
-        labels = stored(
-            near.unionByName(jumped).groupBy("node").agg(F.min("component").alias("component")), "labels"
-        )
+        links = stored(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
+        merged = stored(links.groupBy(F.col("a").alias("node")).agg(F.least(F.min("a"), F.min("b")).alias("into")), "merged")
+        if found is None:
+            found = merged.withColumnRenamed("into", "component")
+        else:
+            later = merged.select(F.col("node").alias("component"), "into")
+            found = found.join(later, "component", "left").select("node", F.coalesce("into", "component").alias("component"))
+        left = merged.select(F.col("node").alias("a"), F.col("into").alias("left"))
+        right = merged.select(F.col("node").alias("b"), F.col("into").alias("right"))
+        links = links.join(left, "a").join(right, "b").where("left < right").select(F.col("left").alias("a"), F.col("right").alias("b"))
+        if links.isEmpty():
+            return found
