@@ -37,10 +37,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links with a null end are left out.
     """
     a, b = (F.col(c).cast("long") for c in links.columns[:2])
-    links = links.select(a.alias("a"), b.alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    links = _both_ways(links.select(a.alias("a"), b.alias("b")).where("a IS NOT NULL AND b IS NOT NULL"))
     found = None
     while True:
-        links = stored(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
         merged = stored(links.groupBy(F.col("a").alias("node")).agg(F.least(F.min("a"), F.min("b")).alias("into")), "merged")
         if found is None:
             found = merged.withColumnRenamed("into", "component")
@@ -49,6 +48,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             found = found.join(later, "component", "left").select("node", F.coalesce("into", "component").alias("component"))
         left = merged.select(F.col("node").alias("a"), F.col("into").alias("left"))
         right = merged.select(F.col("node").alias("b"), F.col("into").alias("right"))
-        links = links.join(left, "a").join(right, "b").where("left < right").select(F.col("left").alias("a"), F.col("right").alias("b"))
+        apart = links.join(left, "a").join(right, "b").where("left < right")
+        links = _both_ways(apart.select(F.col("left").alias("a"), F.col("right").alias("b")))
         if links.isEmpty():
             return found
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    return stored(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
