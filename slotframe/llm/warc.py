@@ -102,9 +102,10 @@ def write_archives(pages: DataFrame, path: str) -> None:
     records.select(F.col("record").cast("string")).write.option("lineSep", END.decode()).text(path)
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, segmented: bool | None = None) -> DataFrame:
     """One row for each record of the archives under ``path``, of any size, plain or
-    gzipped. A block shorter than its stated length fails the job, naming the record."""
+    gzipped; with ``segmented``, only the segments or only the records in one piece. A
+    block shorter than its stated length fails the job, naming the record."""
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("record_id", pa.string()), ("type", pa.string()), ("origin_id", pa.string()), ("segment", pa.int32()),
@@ -113,6 +114,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist([_parse(r.as_py()) for r in batch["record"]], schema)
 
     lines = spark.read.option("lineSep", MARK.decode()).text(path).where("value != ''")
+    if segmented is not None:
+        head = F.lower(F.substring_index("value", "\r\n\r\n", 1))
+        lines = lines.where(F.contains(head, F.lit("\nwarc-segment-number:")) == segmented)
     return lines.select(F.col("value").cast("binary").alias("record")).mapInArrow(parsed, RECORD)
 
 
@@ -133,24 +137,19 @@ def _parse(record: bytes) -> dict:
     }
 
 
-def join_segments(records: DataFrame) -> DataFrame:
-    """Whole records, with their ``blocks`` in order: segments are grouped by the record
-    they continue, sorted by number, and checked against the stated total length;
-    ``complete`` is false where some are missing. A group is never more than one record,
-    and records in one piece aren't shuffled."""
-    kept = ["type", "refers_to", "digest"]
-    one = records.where("segment IS NULL").select(
-        "record_id", *kept, F.array("block").alias("blocks"), F.lit(True).alias("complete")
-    )
-    parts = records.where("segment IS NOT NULL").groupBy("origin_id").agg(
-        F.max(F.when(F.col("segment") == 1, F.struct(*kept))).alias("first"),
+def join_segments(segments: DataFrame) -> DataFrame:
+    """Whole records with their ``blocks`` in order: segments are grouped by the record they
+    continue, sorted by number, and checked against the stated total length; ``complete``
+    is false where some are missing. A group is never more than one record."""
+    parts = segments.groupBy("origin_id").agg(
+        F.max(F.when(F.col("segment") == 1, F.struct("type", "refers_to", "digest"))).alias("first"),
         F.sort_array(F.collect_list(F.struct("segment", "block"))).alias("parts"),
         ((F.max("total_length") == F.sum("length")) & (F.max("segment") == F.count("*"))).alias("complete"),
     )
-    return one.unionByName(parts.select(
+    return parts.select(
         F.col("origin_id").alias("record_id"), "first.*", F.col("parts.block").alias("blocks"),
         F.coalesce("complete", F.lit(False)).alias("complete"),
-    ))
+    )
 
 
 def payload_of(block: bytes) -> tuple[int, bytes]:
@@ -181,7 +180,11 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
                           "payload_digest": stated.as_py() if revisit else payload_digest(body)})
         return pa.array(found, pa.struct([("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())]))
 
-    records = join_segments(read_records(spark, path))
+    # Only segments are shuffled; most records are in one piece.
+    single = read_records(spark, path, segmented=False).select(
+        "record_id", "type", "refers_to", "digest", F.array("block").alias("blocks"), F.lit(True).alias("complete")
+    )
+    records = single.unionByName(join_segments(read_records(spark, path, segmented=True)))
     return records.select(
         "record_id", "type", "refers_to", "complete", decoded("type", "digest", "blocks", "complete").alias("page")
     ).select("record_id", "type", "refers_to", "page.*", "complete")
