@@ -11,6 +11,16 @@ from slotframe.functions.arrays import col
 SHARD_PATTERN = r"^([^-/]+)-([0-9]{5})-of-([0-9]{5})\.parquet$"
 
 
+# Shard numbers of splits with 100,000 shards or more have more digits.
+LONG_SHARD_PATTERN = r"^[^-/]+-([0-9]{5,})-of-[0-9]{5,}\.parquet$"
+
+
+def shard_order(shard_file="shard_file") -> Column:
+    """The shard's number for ordering, with five digits or more; null for other names."""
+    c = col(shard_file)
+    return F.when(c.rlike(LONG_SHARD_PATTERN), F.regexp_extract(c, LONG_SHARD_PATTERN, 1).cast("int"))
+
+
 def split_of(shard_file="shard_file") -> Column:
     """The split a shard belongs to: the file name's text before the first '-'."""
     return F.substring_index(col(shard_file), "-", 1)

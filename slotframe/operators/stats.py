@@ -171,9 +171,7 @@ def split_sizes_to_plan(rows: DataFrame, target_bytes: int) -> DataFrame:
     agg = rows.groupBy("split").agg(F.count(F.lit(1)).alias("rows"), F.sum("b").cast("long").alias("bytes"))
     per_shard = F.greatest(
         F.lit(1).cast("long"),
-        F.floor(
-            F.col("rows").cast("decimal(38,0)") * F.lit(target_bytes) / F.greatest(F.col("bytes"), F.lit(1))
-        ).cast("long"),
+        F.expr(f"CAST(rows AS DECIMAL(20,0)) * {int(target_bytes)} div greatest(bytes, 1)").cast("long"),
     )
     return agg.select(
         "split",

@@ -8,6 +8,8 @@ from __future__ import annotations
 import hashlib
 import io
 import json
+import uuid
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from slotframe.functions import checks as C
 from slotframe.functions.labels import one_hot
-from slotframe.functions.record import shard_index
+from slotframe.functions.record import shard_order
 from slotframe.operators import scaling as sc
 from slotframe.operators.record import RECORD_KEY, top_k_elements
 from slotframe.operators.record import invalid_records as invalid_records_of
@@ -106,32 +108,42 @@ def prepare(
     eps: float = sc.DEFAULT_EPS,
     force: bool = False,
 ) -> dict:
-    """Build (or reuse) the prepared features under ``out_dir``:
+    """Build (or reuse) the prepared features under ``out_dir``. Every build has a folder of
+    its own, so a failed one leaves the last complete build as it was:
 
     ``scales/``    the fitted scales (feature_idx, feature, kind, scale) in feature order
     ``features/``  every distinct record, partitioned by split: the features of valid
                    records and, for the records left out, the first check each failed
                    (``read_features`` and ``read_invalid`` select either)
-    ``_fingerprint``  written last; a rerun with the same fingerprint is skipped.
+    ``_current``   beside the builds, written last: the fingerprint of the inputs and the
+                   folder to read; a rerun with the same fingerprint is skipped.
 
     Besides the fit, which reads the train split, the whole record is scanned once.
 
     A missing or empty train split is an error."""
     out_dir = out_dir.rstrip("/")
     fp = input_fingerprint(spark, df, spec, k, eps)
-    if not force and fs.read_text(f"{out_dir}/_fingerprint") == fp:
+    if not force and (fs.read_text(f"{out_dir}/_current") or "").startswith(f"{fp} "):
         return {"rebuilt": False, "fingerprint": fp}
+    build = f"build-{uuid.uuid4().hex}"
     scales = sc.fit_scales(train_rows(valid_rows(df, spec)), spec, k)
-    sc.scales_frame(spark, scales).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/scales")
-    checked_features(df, scales, spec, k, eps).write.mode("overwrite").partitionBy("split").parquet(
-        f"{out_dir}/features"
-    )
-    fs.write_text(f"{out_dir}/_fingerprint", fp)
+    sc.scales_frame(spark, scales).coalesce(1).write.parquet(f"{out_dir}/{build}/scales")
+    checked_features(df, scales, spec, k, eps).write.partitionBy("split").parquet(f"{out_dir}/{build}/features")
+    fs.write_text(f"{out_dir}/_current", f"{fp} {build}")
     return {"rebuilt": True, "fingerprint": fp}
 
 
+def current_build(out_dir: str) -> str:
+    """The folder of the last complete build under ``out_dir``."""
+    out_dir = out_dir.rstrip("/")
+    current = fs.read_text(f"{out_dir}/_current")
+    if current is None:
+        raise FileNotFoundError(f"no features have been prepared under {out_dir}")
+    return f"{out_dir}/{current.split()[1]}"
+
+
 def _stored(spark: SparkSession, out_dir: str, split: str | None) -> DataFrame:
-    df = spark.read.parquet(f"{out_dir.rstrip('/')}/features")
+    df = spark.read.parquet(f"{current_build(out_dir)}/features")
     return df if split is None else df.where(F.col("split") == split)
 
 
@@ -147,24 +159,42 @@ def read_invalid(spark: SparkSession, out_dir: str, split: str | None = None) ->
     return df.select("shard_file", "shard_row", "split", "failed_check")
 
 
-def features_dir(spark: SparkSession, tables_dir: str) -> str:
+def store_name(k: int | None) -> str:
+    """The name of the store that keeps ``k`` elements a record; 0 or None keeps all."""
+    return f"nconst_{k}" if k else "full"
+
+
+def features_dir(spark: SparkSession, tables_dir: str, k: int | None = 32) -> str:
+    """A store of its own for each table folder and number of elements."""
     tag = hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
-    return f"{checkpoint_dir(spark)}/prepared-features-{tag}"
+    return f"{checkpoint_dir(spark)}/prepared-features-{tag}/{store_name(k)}"
 
 
 def prepare_features(spark: SparkSession, tables_dir: str, k: int = 32, spec: SlotSpec = JETS) -> DataFrame:
     """Prepared model inputs for every split, built once and reused until the inputs
     or the spec change."""
-    out = features_dir(spark, tables_dir)
-    prepare(spark, record_table(spark, tables_dir), out, spec, k)
+    out = features_dir(spark, tables_dir, k)
+    prepare(spark, record_table(spark, tables_dir), out, spec, k or None)
     return read_features(spark, out)
 
 
+def feature_stores(spark: SparkSession, tables_dir: str, sizes=(32, 8, 0)) -> DataFrame:
+    """Prepared model inputs for several numbers of elements, one store each, so that
+    studies of different size share one record."""
+    for k in sizes:
+        prepare_features(spark, tables_dir, k)
+    stores = [
+        read_features(spark, features_dir(spark, tables_dir, k)).select(F.lit(store_name(k)).alias("store"), "*")
+        for k in sizes
+    ]
+    return reduce(DataFrame.unionByName, stores)
+
+
 def tensor_batches_frame(features: DataFrame, batch_size: int = 10_000) -> DataFrame:
     """Ordered batches of one split's features: ``position`` is the record order
     (shard number, then row), batch b holds positions [b*size, (b+1)*size). A batch is
     bounded by ``batch_size`` rows, so each group is small whatever the split's size."""
-    keyed = features.withColumn("_shard_index", F.coalesce(shard_index(), F.lit(-1)))
+    keyed = features.withColumn("_shard_index", F.coalesce(shard_order(), F.lit(-1)))
     positioned = ordinal(keyed, group=("split",), file_order=("_shard_index", "shard_file"), row="shard_row", out="position")
     grouped = positioned.groupBy("split", F.floor(F.col("position") / batch_size).cast("int").alias("batch")).agg(
         F.array_sort(F.collect_list(F.struct("position", "x", "y"))).alias("_rows"),

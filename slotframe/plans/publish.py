@@ -77,7 +77,7 @@ def shard_plan(spark: SparkSession, tables_dir: str, spec: SlotSpec = JETS) -> D
 def with_position(df: DataFrame) -> DataFrame:
     """``position``: gapless record order within each split, by shard number then row
     in the shard. Expects distinct records tagged with ``split``."""
-    keyed = df.withColumn("_shard_index", F.coalesce(R.shard_index(), F.lit(-1)))
+    keyed = df.withColumn("_shard_index", F.coalesce(R.shard_order(), F.lit(-1)))
     return ordinal(
         keyed, group=("split",), file_order=("_shard_index", "shard_file"), row="shard_row", out="position"
     ).drop("_shard_index")
@@ -89,12 +89,10 @@ def split_scan(spark: SparkSession, tables_dir: str, split: str = "validation",
     if split not in SPLITS:
         raise ValueError(f"unknown split {split!r}; expected one of {', '.join(SPLITS)}")
     features = list(features or spec.features)
-    df = record_table(spark, tables_dir)
-    rows = tagged(
-        df.where(R.split_is(split)).select(*RECORD_KEY, *features, "label").dropDuplicates(list(RECORD_KEY))
-    )
-    if rows.limit(1).count() == 0:
+    stored = record_table(spark, tables_dir).where(R.split_is(split))
+    if stored.isEmpty():
         raise ValueError(f"split {split!r} has no rows")
+    rows = tagged(stored.select(*RECORD_KEY, *features, "label").dropDuplicates(list(RECORD_KEY)))
     return with_position(rows).select(
         "position", "shard_file", "shard_row", *features, F.col("label").cast("tinyint").alias("label")
     )
@@ -109,6 +107,8 @@ def published_columns(df: DataFrame, spec: SlotSpec = JETS) -> list[str]:
 def _writer(df: DataFrame):
     return (
         df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")  # old shards of the split vanish
+        .option("maxRecordsPerFile", 0)  # one file a shard, whatever the session says
         .option("compression", "snappy")
         .option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
         .option("parquet.enable.dictionary", "false")
@@ -116,6 +116,15 @@ def _writer(df: DataFrame):
     )
 
 
+def move_apart(moves: list[tuple[str, str]]) -> None:
+    """Rename written files; two files for one name would lose rows, so that is an error."""
+    names = [new for _, new in moves]
+    twice = {n for n in names if names.count(n) > 1} if len(set(names)) < len(names) else set()
+    if twice:
+        raise RuntimeError(f"more than one file was written for {', '.join(sorted(twice))}")
+    fs.move_all(moves)
+
+
 def _name_parts(split_dir: str, part_col: str, name_of) -> list[tuple[str, str]]:
     """Rename the part file in each ``<part_col>=<v>`` folder of a finished write to
     ``name_of(v)``; returns (old, new) pairs."""
@@ -126,7 +135,7 @@ def _name_parts(split_dir: str, part_col: str, name_of) -> list[tuple[str, str]]
             continue
         value = parent[len(part_col) + 1:]
         moved.append((path, posixpath.join(posixpath.dirname(posixpath.dirname(path)), name_of(value))))
-    fs.move_all(moved)
+    move_apart(moved)
     fs.remove_own_dirs(posixpath.dirname(old) for old, _ in moved)
     return moved
 
@@ -186,13 +195,14 @@ def write_all_splits(df: DataFrame, root: str, plan: dict, columns) -> None:
             if not (parent.startswith("_shard=") and path.endswith(".parquet")):
                 continue
             moves.append((path, f"{base}/{s}/{s}-{int(parent[len('_shard='):]):05d}-of-{n:05d}.parquet"))
-        fs.move_all(moves)
+        move_apart(moves)
         fs.remove_own_dir(staged)
 
 
 def written_files(spark: SparkSession, root: str, splits=None) -> DataFrame:
     """Rows and row groups of every shard file under ``root``."""
-    files = [p for p, _ in fs.list_files(root) if p.endswith(".parquet") and "/_" not in p]
+    below = len(root.rstrip("/")) + 1
+    files = [p for p, _ in fs.list_files(root.rstrip("/")) if p.endswith(".parquet") and "/_" not in f"/{p[below:]}"]
     if splits is not None:
         files = [p for p in files if posixpath.basename(posixpath.dirname(p)) in set(splits)]
     if not files:

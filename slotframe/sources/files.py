@@ -11,6 +11,7 @@ from __future__ import annotations
 import io
 import posixpath
 import tarfile
+import zlib
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -103,11 +104,16 @@ def md5_by_path(listing: DataFrame, root: str, chunk: int = 1 << 20) -> DataFram
     return listing.select("path").repartition(F.col("path")).mapInPandas(digest, "path string, actual_md5 string")
 
 
+def stated_md5(md5="md5"):
+    """A manifest's checksum in lower case, without white space around it."""
+    return F.lower(F.regexp_replace(md5, r"^\s+|\s+$", ""))
+
+
 def checksum_audit(listing: DataFrame, manifest: DataFrame, root: str | None = None) -> DataFrame:
     """Every manifest path marked ``ok``, ``corrupt`` or ``missing``. The MD5 is
     computed by Spark on the executors holding the bytes (or, with ``root``, streamed
     from the files by path); non-ok rows are the files still to fetch."""
-    expected = manifest.select("path", F.lower(F.trim("md5")).alias("expected_md5"))
+    expected = manifest.select("path", stated_md5().alias("expected_md5"))
     if root is not None:
         actual = md5_by_path(listing, root)
     else:
@@ -199,11 +205,12 @@ def _members(path: str, content: bytes | None, strict: bool, root: str | None =
                         True,
                     )
                 )
-    except (tarfile.TarError, OSError, EOFError) as e:
+    except (tarfile.TarError, OSError, EOFError, zlib.error) as e:
         if strict:
             raise RuntimeError(f"cannot read archive {path}: {e}") from e
         return [(path, None, None, None, None, None, None, False)]
-    return rows
+    # An archive without members is readable all the same.
+    return rows or ([] if strict else [(path, None, None, None, None, None, None, True)])
 
 
 def archive_members(listing: DataFrame, strict: bool = True, root: str | None = None) -> DataFrame:
@@ -211,7 +218,7 @@ def archive_members(listing: DataFrame, strict: bool = True, root: str | None =
     size, link target and whether safe extraction refuses it. Each archive is read by
     one task (gzip streams do not split); archives spread over tasks. With ``strict``
     an unreadable archive fails the job naming it; otherwise it yields one row with
-    ``readable`` false. Without a ``content`` column, archives are streamed from
+    ``readable`` false, and an archive without members one row without a name. Without a ``content`` column, archives are streamed from
     ``root/path`` instead, so their size is not bounded by one value."""
     tars = listing.where(F.col("path").endswith(".tar.gz"))
     if "content" in tars.columns:
@@ -265,7 +272,7 @@ def fetch_plan(listing: DataFrame, manifest: DataFrame) -> DataFrame:
     tar_manifest = manifest.where(F.col("path").endswith(".tar.gz"))
     paths = tar_listed.select("path").unionByName(tar_manifest.select("path")).distinct()
     md5 = tar_listed.select("path", F.md5("content").alias("_actual"))
-    expected = tar_manifest.select("path", F.lower(F.trim("md5")).alias("_expected")).dropDuplicates(["path"])
+    expected = tar_manifest.select("path", stated_md5().alias("_expected")).dropDuplicates(["path"])
     members = archive_members(tar_listed, strict=False)
     safe_h5 = members.where(
         F.col("readable")

@@ -16,8 +16,11 @@ from slotframe.spec import JETS, SlotSpec
 
 
 def record_stream(spark: SparkSession, source: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Record shards under ``source`` (a folder or a glob) as they arrive."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    """Record shards under ``source`` (a folder or a glob) as they arrive. Shards with old
+    modification times count too: by default Spark skips files a week older than the
+    newest it has seen."""
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "100000d"}
+    return spark.readStream.schema(schema).options(**options).parquet(source)
 
 
 def split_counts_stream(stream: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def test_prepare_stores_scales_invalid_rows_and_features_then_reuses(spark, reco
     assert not features.prepare(spark, df, out)["rebuilt"]
     assert features.prepare(spark, df, out, k=16)["rebuilt"]
     assert features.prepare(spark, df, out, k=32)["rebuilt"]
-    scales = spark.read.parquet(f"{out}/scales").orderBy("feature_idx").collect()
+    scales = spark.read.parquet(f"{features.current_build(out)}/scales").orderBy("feature_idx").collect()
     assert [tuple(r) for r in scales] == [tuple(r) for r in scaling.fit_scales(spark, record_copy).collect()]
     stored = features.read_features(spark, out)
     assert set(r["split"] for r in stored.select("split").distinct().collect()) == {"train", "validation", "test"}
@@ -44,7 +44,7 @@ def test_one_stored_pass_equals_the_separate_operators(spark, tmp_path):
     out = str(tmp_path / "prepared")
     df = spark.read.parquet(os.path.join(tables_dir("odd"), "record_jets.parquet"))
     features.prepare(spark, df, out)
-    scales = [tuple(r) for r in spark.read.parquet(f"{out}/scales").orderBy("feature_idx").collect()]
+    scales = [tuple(r) for r in spark.read.parquet(f"{features.current_build(out)}/scales").orderBy("feature_idx").collect()]
     invalid = features.read_invalid(spark, out).toPandas()
     assert len(invalid) > 0
     assert_same_rows(invalid, invalid_records_of(df).toPandas(), ["shard_file", "shard_row"])
