@@ -159,12 +159,12 @@ def read_invalid(spark: SparkSession, out_dir: str, split: str | None = None) ->
     return df.select("shard_file", "shard_row", "split", "failed_check")
 
 
-def store_name(k: int | None) -> str:
-    """The name of the store that keeps ``k`` elements a record; 0 or None keeps all."""
+def store_name(k: int) -> str:
+    """The name of the store that keeps ``k`` elements a record; 0 keeps all."""
     return f"nconst_{k}" if k else "full"
 
 
-def features_dir(spark: SparkSession, tables_dir: str, k: int | None = 32) -> str:
+def features_dir(spark: SparkSession, tables_dir: str, k: int = 32) -> str:
     """A store of its own for each table folder and number of elements."""
     tag = hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
     return f"{checkpoint_dir(spark)}/prepared-features-{tag}/{store_name(k)}"
@@ -174,7 +174,7 @@ def prepare_features(spark: SparkSession, tables_dir: str, k: int = 32, spec: Sl
     """Prepared model inputs for every split, built once and reused until the inputs
     or the spec change."""
     out = features_dir(spark, tables_dir, k)
-    prepare(spark, record_table(spark, tables_dir), out, spec, k or None)
+    prepare(spark, record_table(spark, tables_dir), out, spec, k)
     return read_features(spark, out)
 
 
