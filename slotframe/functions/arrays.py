@@ -98,9 +98,6 @@ def sum_double_sql(values: str) -> str:
 
 # Column forms -----------------------------------------------------------------------
 
-def is_real_slot(row: str) -> Column:
-    return expr(is_real_slot_sql(row))
-
 
 def real_slots(block: str) -> Column:
     return expr(real_slots_sql(q(block)))
@@ -110,12 +107,6 @@ def descending_order(key: str) -> Column:
     return expr(descending_order_sql(q(key)))
 
 
-def gather(values: str, order: str) -> Column:
-    return expr(gather_sql(q(values), q(order)))
-
-
-def pad_to(values: str, length: int, dtype: str = "float") -> Column:
-    return expr(pad_to_sql(q(values), length, dtype))
 
 
 def leading(order: str, k: int) -> Column:
@@ -124,11 +115,3 @@ def leading(order: str, k: int) -> Column:
 
 def dense_block(lists: Sequence[str], width: int, dtype: str = "double") -> Column:
     return expr(dense_block_sql([q(c) for c in lists], width, dtype))
-
-
-def stack_slots(lists: Sequence[str], dtype: str = "float") -> Column:
-    return expr(stack_slots_sql([q(c) for c in lists], dtype))
-
-
-def sum_double(values: str) -> Column:
-    return expr(sum_double_sql(q(values)))

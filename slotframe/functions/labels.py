@@ -47,7 +47,3 @@ def flag_sum(flags: str) -> Column:
 
 def one_hot(label: str, n_classes: int) -> Column:
     return expr(one_hot_sql(q(label), n_classes))
-
-
-def one_hot_double(label: str, n_classes: int) -> Column:
-    return expr(one_hot_sql(q(label), n_classes, "double"))

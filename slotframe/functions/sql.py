@@ -18,10 +18,6 @@ def expr(text: str, alias: str | None = None) -> Column:
     return c.alias(alias) if alias else c
 
 
-def all_of(parts) -> str:
-    parts = list(parts)
-    return "(" + " AND ".join(f"({p})" for p in parts) + ")" if parts else "true"
-
 
 def any_of(parts) -> str:
     parts = list(parts)

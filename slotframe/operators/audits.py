@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from slotframe.functions import arrays as A
 from slotframe.functions import checks as C
+from slotframe.functions.digest import value_digest
 from slotframe.functions.record import split_of
 from slotframe.functions.sql import expr, q
 from slotframe.operators.record import RECORD_KEY
@@ -192,17 +193,13 @@ def duplicate_rows(df: DataFrame, key) -> DataFrame:
     """Keys held by more than one row: ``copies`` and whether every copy is equal in
     every column (NaN equal to NaN, null equal to null).
 
-    Counting runs on the key columns alone; only rows of repeated keys are then joined
-    back and compared, so the full rows of unique keys never cross the network."""
+    Rows are reduced to a digest of their values before they are grouped, so one
+    aggregate over narrow rows finds and compares all copies."""
     key = list(key)
-    repeated = df.groupBy(*key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-    others = [c for c in df.columns if c not in key]
-    whole = F.struct(*[F.col(c) for c in others])
-    dups = df.join(repeated.select(*key), key, "left_semi")
-    return dups.groupBy(*key).agg(
-        F.count(F.lit(1)).cast("int").alias("copies"),
-        (F.min(whole) == F.max(whole)).alias("identical"),
-    )
+    narrow = df.select(*key, *value_digest(df, [c for c in df.columns if c not in key]))
+    same = [F.min(c) == F.max(c) for c in ("digest_a", "digest_b")]
+    copies = narrow.groupBy(*key).agg(F.count(F.lit(1)).cast("int").alias("copies"), (same[0] & same[1]).alias("identical"))
+    return copies.where(F.col("copies") > 1)
 
 
 def provenance_duplicates(df: DataFrame) -> DataFrame:

@@ -55,26 +55,35 @@ def file_layouts(block_names: DataFrame, spec: SlotSpec = JETS, observables=None
 
 
 def attach_layout(jets: DataFrame, layouts: DataFrame, max_broadcast: int = MAX_BROADCAST_LAYOUTS) -> DataFrame:
-    """Left-join each jet to its file's layout. The layout table is broadcast when it
-    has at most ``max_broadcast`` rows (checked with a count on that small table);
-    beyond that it is a shuffle join, where adaptive skew handling splits hot files."""
-    n = layouts.count()
-    side = F.broadcast(layouts) if n <= max_broadcast else layouts.hint("merge")
-    return jets.join(side, "source_file", "left")
+    """Join each jet to its file's layout. A position is never guessed: a file that lacks
+    a wanted name is an error, and so is a jet whose file has no names.
+
+    The layout table is broadcast when it has at most ``max_broadcast`` rows (checked with
+    a count on that small table); beyond that it is a shuffle join, where adaptive skew
+    handling splits hot files."""
+    vectors = [c for c in ("feature_pos", "flag_pos", "obs_pos") if c in layouts.columns]
+    lacking = " OR ".join(["coalesce(key_pos, -1) < 0", *(f"coalesce(exists({c}, _p -> _p IS NULL), true)" for c in vectors)])
+    found = layouts.agg(F.count(F.lit(1)).alias("n"), F.min(F.when(expr(lacking), F.col("source_file"))).alias("file")).first()
+    if found["file"] is not None:
+        raise ValueError(f"the name vectors of block file {found['file']} lack an expected name")
+    side = F.broadcast(layouts) if found["n"] <= max_broadcast else layouts.hint("merge")
+    joined = jets.join(side, "source_file", "left")
+    unnamed = "raise_error(concat('no name vectors for block file ', coalesce(source_file, 'null')))"
+    return joined.withColumns({c: expr(f"coalesce({c}, {unnamed})") for c in ("key_pos", *vectors)})
 
 
 def feature_pos_sql(spec: SlotSpec, i: int) -> str:
-    """Position of feature ``i`` in the jet's file (the spec's order when unnamed)."""
-    return f"coalesce(get(feature_pos, {i}), {i})"
+    """Position of feature ``i`` in the jet's file."""
+    return f"get(feature_pos, {i})"
 
 
 def key_pos_sql(spec: SlotSpec) -> str:
     """Position of the sort key in the file's full particle name vector."""
-    return f"coalesce(CASE WHEN key_pos >= 0 THEN key_pos END, {spec.sort_idx})"
+    return "key_pos"
 
 
 def flag_positions_sql(spec: SlotSpec) -> list[str]:
-    return [f"coalesce(get(flag_pos, {j}), {spec.n_observables + j})" for j in range(len(spec.flags))]
+    return [f"get(flag_pos, {j})" for j in range(len(spec.flags))]
 
 
 def flags_sql(spec: SlotSpec = JETS) -> str:
@@ -104,7 +113,7 @@ def named_observables(jets: DataFrame, observables, spec: SlotSpec = JETS) -> Da
     file's jet name vector; the class flags and the undefined flag are dropped."""
     return jets.select(
         *BLOCK_KEY,
-        *[expr(f"CAST(get(scalars, coalesce(get(obs_pos, {i}), {i})) AS FLOAT)", o) for i, o in enumerate(observables)],
+        *[expr(f"CAST(get(scalars, get(obs_pos, {i})) AS FLOAT)", o) for i, o in enumerate(observables)],
     )
 
 

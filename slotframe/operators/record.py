@@ -47,10 +47,6 @@ def observable_columns(df: DataFrame, spec: SlotSpec = JETS) -> list[str]:
     ]
 
 
-def valid_records(df: DataFrame, spec: SlotSpec = JETS) -> DataFrame:
-    """Records fit for densifying, truncation and scaling (see ``valid_record``)."""
-    return df.where(C.valid_record(spec.features, spec.width, "label", spec.n_classes))
-
 
 def invalid_records(df: DataFrame, spec: SlotSpec = JETS) -> DataFrame:
     """Distinct records that fail a check, with the name of the first failed check.

@@ -12,7 +12,7 @@ import uuid
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -218,9 +218,15 @@ def tensor_batches(spark: SparkSession, tables_dir: str, split: str = "train", b
     return tensor_batches_frame(prepare_features(spark, tables_dir, k).where(F.col("split") == split), batch_size)
 
 
-def _npy(a) -> bytes:
+def _npy(lists: pa.ListArray) -> bytes:
+    """Nested lists of equal lengths as one ``.npy`` array, reshaped from their buffer."""
+    sizes = [len(lists)]
+    while pa.types.is_list(lists.type):
+        lists = lists.flatten()
+        sizes.append(len(lists))
+    shape = [sizes[0], *(n // max(1, outer) for outer, n in zip(sizes, sizes[1:]))]
     buf = io.BytesIO()
-    np.save(buf, a, allow_pickle=False)
+    np.save(buf, lists.to_numpy(zero_copy_only=False).astype(np.float32).reshape(shape), allow_pickle=False)
     return buf.getvalue()
 
 
@@ -228,15 +234,15 @@ def batches_as_npy(batches: DataFrame) -> DataFrame:
     """Each batch's x (n, k, F) and y (n, C) as ``.npy`` float32 bytes, encoded in the
     Python workers one bounded batch at a time."""
 
-    def encode(it):
-        for pdf in it:
-            xs, ys = [], []
-            for x, y in zip(pdf["x"], pdf["y"]):
-                xs.append(_npy(np.array([np.stack(slot) for slot in x], dtype=np.float32) if len(x) else np.zeros((0, 0, 0), np.float32)))
-                ys.append(_npy(np.stack(y).astype(np.float32) if len(y) else np.zeros((0, 0), np.float32)))
-            yield pd.DataFrame({"split": pdf["split"], "batch": pdf["batch"], "x_npy": xs, "y_npy": ys})
+    def encode(parts):
+        for part in parts:
+            x, y = ([_npy(row.values) for row in part[c]] for c in ("x", "y"))
+            yield pa.RecordBatch.from_arrays(
+                [part["split"], part["batch"], pa.array(x, pa.binary()), pa.array(y, pa.binary())],
+                names=["split", "batch", "x_npy", "y_npy"],
+            )
 
-    return batches.select("split", "batch", "x", "y").mapInPandas(
+    return batches.select("split", "batch", "x", "y").mapInArrow(
         encode, "split string, batch int, x_npy binary, y_npy binary"
     )
 

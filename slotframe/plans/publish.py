@@ -223,8 +223,8 @@ def written_files(spark: SparkSession, root: str, splits=None) -> DataFrame:
 
 def write_as_published(df: DataFrame, root: str) -> None:
     """Mirror a record table to files named by its ``shard_file`` column, rows in
-    ``shard_row`` order, under ``<root>/<split>/``."""
-    rows = tagged(df.dropDuplicates(list(RECORD_KEY)))
+    ``shard_row`` order, under ``<root>/<split>/``. Rows stored twice are written twice."""
+    rows = tagged(df)
     columns = [c for c in df.columns if c not in ("shard_file", "shard_row")]
     for (split,) in rows.select("split").distinct().collect():
         split_dir = f"{root.rstrip('/')}/{split}"

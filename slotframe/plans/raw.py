@@ -23,17 +23,18 @@ def _names(spark, tables_dir):
 
 
 def observable_names(block_names: DataFrame, spec: SlotSpec = JETS) -> list[str]:
-    """Names of the leading observables, taken from the first file's jet name vector
-    (one small row reaches the driver)."""
-    row = (
-        block_names.select("source_file", F.slice("jet_names", 1, spec.n_observables).alias("n"))
-        .orderBy("source_file")
-        .limit(1)
-        .collect()
-    )
-    if not row:
+    """Names of the leading observables, in the order of the first file. All files must
+    hold the same names, in any order; only two small rows reach the driver."""
+    names = F.slice("jet_names", 1, spec.n_observables)
+    files = block_names.select("source_file", names.alias("names"), F.array_sort(names).alias("sorted"))
+    first, last = files.agg(
+        F.min(F.struct("source_file", "names")), F.count_distinct("sorted") + F.count_if(F.col("sorted").isNull())
+    ).first()
+    if first is None:
         raise ValueError("no block file names found; cannot name the observables")
-    return list(row[0]["n"])
+    if last > 1:
+        raise ValueError("block files name different observables")
+    return list(first["names"])
 
 
 def with_layout(spark, tables_dir, spec: SlotSpec = JETS, observables=None) -> DataFrame:

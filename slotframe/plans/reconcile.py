@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotframe.functions import arrays as A
+from slotframe.functions.digest import value_digest
 from slotframe.functions.labels import decode_flags_sql
 from slotframe.functions.sql import expr, q
 from slotframe.operators import blocks as bl
@@ -21,40 +22,40 @@ IDENTITY = ("source_file", "source_row")
 
 def raw_side(jets: DataFrame, spec: SlotSpec = JETS) -> DataFrame:
     """Per identity: how many distinct raw jets carry it and (when one does) its
-    stripped lists, rounded observables and decoded label. Copies of a raw jet are
-    exact repeats, so counting distinct archives per identity counts distinct jets
-    and the first row's values are that jet's."""
-    lists = "array(" + ", ".join(
-        A.slot_feature_sql("_real", bl.feature_pos_sql(spec, i), "float") for i in range(spec.n_features)
-    ) + ")"
+    digest of its stripped lists and rounded observables, and the decoded label. Copies
+    of a raw jet are exact repeats, so counting distinct archives per identity counts
+    distinct jets and any row's values are that jet's."""
+    lists = [A.slot_feature_sql("_real", bl.feature_pos_sql(spec, i), "float") for i in range(spec.n_features)]
     real = jets.select(*bl.BLOCK_KEY, "scalars", "flag_pos", expr(A.real_slots_sql("block"), "_real"), "feature_pos")
     flagged = real.select(*bl.BLOCK_KEY, "scalars", "_real", "feature_pos", expr(bl.flags_sql(spec), "_flags"))
     values = flagged.select(
         *bl.BLOCK_KEY,
-        expr(
-            f"named_struct('lists', {lists}, "
-            f"'_obs', transform(slice(scalars, 1, {spec.n_observables}), _x -> CAST(_x AS FLOAT)), "
-            f"'_label', {decode_flags_sql('_flags')})",
-            "_v",
-        ),
-    )
-    return values.groupBy(*IDENTITY).agg(
-        F.count_distinct("archive").cast("int").alias("_raw_n"),
-        F.first("_v").alias("_raw"),
+        expr(f"array({', '.join(lists)})", "lists"),
+        expr(f"transform(slice(scalars, 1, {spec.n_observables}), _x -> CAST(_x AS FLOAT))", "observables"),
+        expr(decode_flags_sql("_flags"), "label"),
     )
+    return _one_per_identity(values, F.count_distinct("archive").cast("int").alias("_raw_n"), "_raw")
+
+
+def _one_per_identity(values: DataFrame, count, name: str) -> DataFrame:
+    """``count`` and the narrow values of each identity; lists stay where they are read."""
+    counted = [c for c in (*bl.BLOCK_KEY, "shard_file", "shard_row") if c in values.columns]
+    narrow = values.select(*counted, "label", *value_digest(values, ["lists", "observables"]))
+    return narrow.groupBy(*IDENTITY).agg(count, F.first(F.struct("digest_a", "digest_b", "label")).alias(name))
 
 
 def record_side(df: DataFrame, spec: SlotSpec = JETS) -> DataFrame:
     obs = observable_columns(df, spec)
-    value = (
-        f"named_struct('lists', array({', '.join(q(f) for f in spec.features)}), "
-        f"'_obs', array({', '.join(f'CAST({q(c)} AS FLOAT)' for c in obs)}), "
-        f"'_label', CAST(label AS TINYINT))"
-    )
-    return df.groupBy(*IDENTITY).agg(
-        F.count_distinct(F.struct("shard_file", "shard_row")).cast("int").alias("record_rows"),
-        F.first(expr(value)).alias("_rec"),
+    values = df.select(
+        *IDENTITY,
+        "shard_file",
+        "shard_row",
+        F.array(*map(q, spec.features)).alias("lists"),
+        F.array(*[F.col(q(c)).cast("float") for c in obs]).alias("observables"),
+        F.col("label").cast("tinyint").alias("label"),
     )
+    rows = F.count_distinct(F.struct("shard_file", "shard_row")).cast("int").alias("record_rows")
+    return _one_per_identity(values, rows, "_rec")
 
 
 def reconcile(jets_with_layout: DataFrame, record: DataFrame, spec: SlotSpec = JETS) -> DataFrame:
@@ -66,9 +67,9 @@ def reconcile(jets_with_layout: DataFrame, record: DataFrame, spec: SlotSpec = J
     j = raw.join(rec, list(IDENTITY), "full")
     once = (F.col("_raw_n") == 1) & (F.col("record_rows") == 1)
     same = F.coalesce(
-        (F.col("_raw.lists") == F.col("_rec.lists"))
-        & (F.col("_raw._obs") == F.col("_rec._obs"))
-        & (F.col("_raw._label") == F.col("_rec._label")),
+        (F.col("_raw.digest_a") == F.col("_rec.digest_a"))
+        & (F.col("_raw.digest_b") == F.col("_rec.digest_b"))
+        & (F.col("_raw.label") == F.col("_rec.label")),
         F.lit(False),
     )
     return j.select(

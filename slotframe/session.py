@@ -50,6 +50,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{base}/{purpose}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the cluster's shared folder and read back. This cuts the lineage,
+    computes the rows once for several uses, and gives later joins plain scans."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Plain local path for a ``file:`` URI (used by Python-side file access)."""
     if path.startswith("file:"):

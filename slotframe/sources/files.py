@@ -21,32 +21,6 @@ from pyspark.sql import functions as F
 BLOCK_NAME_PATTERN = r"^jetImage_.*_150p_.*\.h5$"
 
 
-def listing_from_folder(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
-    """List a delivery folder recursively as ``path`` (relative to ``root``),
-    ``archive`` (first folder under ``raw/``), ``length``, ``modification_time`` and
-    ``content`` (read lazily, only when selected)."""
-    base = root.rstrip("/")
-    df = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .load(base)
-    )
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + _escape(posixpath.basename(base)) + "/", "")
-    return df.select(
-        rel.alias("path"),
-        F.regexp_extract(rel, r"^raw/([^/]+)/", 1).alias("archive"),
-        "length",
-        F.col("modificationTime").alias("modification_time"),
-        "content",
-    )
-
-
-def _escape(s: str) -> str:
-    import re
-
-    return re.escape(s)
-
 
 def block_files(listing: DataFrame, archive: str | None = None) -> DataFrame:
     """Block files of the listing: ``raw/<archive>/<name>`` with no deeper folder and a

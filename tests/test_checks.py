@@ -12,6 +12,8 @@ BLOCK_SCHEMA = (
     "archive string, source_file string, source_row int, block array<array<double>>, "
     "scalars array<double>, feature_pos array<int>, key_pos int, flag_pos array<int>"
 )
+# Where the features, the sort key and the class flags stand in a file.
+LAYOUT = (list(range(16)), 5, list(range(53, 58)))
 
 
 def slot(pt):
@@ -22,7 +24,7 @@ def slot(pt):
 
 def jet(row, pts, flags=(1.0, 0.0, 0.0, 0.0, 0.0), file="jetImage_0_150p_0_9"):
     block = [slot(p) for p in pts] + [[0.0] * 16] * (150 - len(pts))
-    return ("train", file, row, block, [0.0] * 53 + list(flags) + [0.0], None, None, None)
+    return ("train", file, row, block, [0.0] * 53 + list(flags) + [0.0], *LAYOUT)
 
 
 def test_real_slots_need_positive_pt(spark):
@@ -38,7 +40,7 @@ def test_zero_pt_real_slot_is_a_violation(spark):
     s = [0.0] * 16
     s[0] = 1.0
     block = [s] + [[0.0] * 16] * 149
-    df = spark.createDataFrame([("train", "f", 0, block, [0.0] * 59, None, None, None)], BLOCK_SCHEMA)
+    df = spark.createDataFrame([("train", "f", 0, block, [0.0] * 59, *LAYOUT)], BLOCK_SCHEMA)
     assert [r["slot"] for r in bl.padding_violations(df, JETS).collect()] == [0]
     with pytest.raises(ValueError, match="train/f"):
         raw.require_padding_rule(df, JETS)
@@ -120,3 +122,17 @@ def test_clean_list_test_catches_nulls_and_nans(spark):
     )
     got = [r[0] for r in df.selectExpr(f"coalesce({C.clean_list_sql('c')}, false)").collect()]
     assert got == [True, False, False, False, True, False]
+
+
+def test_copies_are_compared_by_digest(spark):
+    nan = float("nan")
+    pairs = {  # two rows of one key -> whether they are equal
+        "nan": ([[1.0, nan]], [[1.0, nan]], True), "null list": (None, None, True), "zeros": ([[-0.0]], [[0.0]], True),
+        "null moved": ([[None, 1.0]], [[1.0, None]], False), "border moved": ([[1.0], [2.0, 3.0]], [[1.0, 2.0], [3.0]], False),
+        "null or empty": (None, [], False), "inner null or empty": ([None], [[]], False), "value": ([[1.0]], [[2.0]], False),
+    }
+    rows = [(key, value, 7) for key, (a, b, _) in pairs.items() for value in (a, b)] + [("single", [[1.0]], 7)]
+    found = au.duplicate_rows(spark.createDataFrame(rows, "key string, v array<array<double>>, n int"), ["key"])
+    assert {r["key"]: (r["copies"], r["identical"]) for r in found.collect()} == {k: (2, same) for k, (_, _, same) in pairs.items()}
+    exchanged = found._jdf.queryExecution().executedPlan().toString().split("Exchange")[0]
+    assert " v#" not in exchanged and "SortMergeJoin" not in exchanged

@@ -96,7 +96,7 @@ def test_strip_padding_drops_interior_zero_slots_and_keeps_partial_zeros(spark):
     # a slot of negative zeros, then padding.
     block = [slot(3.0), [0.0] * 16, slot(2.0, px=0.0), [-0.0] * 16] + [[0.0] * 16] * 146
     df = spark.createDataFrame(
-        [("train", "f", 0, block, [0.0] * 59, None)],
+        [("train", "f", 0, block, [0.0] * 59, list(range(16)))],
         "archive string, source_file string, source_row int, block array<array<double>>, scalars array<double>, feature_pos array<int>",
     )
     out = bl.strip_padding(df, JETS).collect()[0]

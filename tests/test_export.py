@@ -4,13 +4,15 @@ import glob
 import math
 import os
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from slotframe.operators import blocks as bl
-from slotframe.plans import export
+from slotframe.plans import export, features
 from slotframe.plans.publish import write_shards
+from slotframe.sources.record import read_shards
 from slotframe.spec import JETS
 from tests.conftest import tables_dir
 
@@ -30,8 +32,7 @@ def test_dirty_blocks_fail_the_export_naming_a_file(spark, inputs):
 def test_export_splits_sizes_and_writes_the_published_layout(spark, inputs, tmp_path):
     jets, names = inputs
     record = export.build_record(jets, names, on_violation=export.REJECT_FILES).cache()
-    layouts = bl.file_layouts(names, JETS)
-    rejected = export.rejected_files(bl.attach_layout(jets, layouts), JETS)
+    rejected = export.rejected_files(export.checked_jets(jets, names))
     kept = jets.join(rejected, ["archive", "source_file"], "left_anti").select(*bl.BLOCK_KEY).distinct()
     n_train = kept.where(F.col("archive") == "train").count()
     n_test = kept.where(F.col("archive") == "val").count()
@@ -50,15 +51,71 @@ def test_export_splits_sizes_and_writes_the_published_layout(spark, inputs, tmp_
     assert names_written[-3:] == ["label", "source_file", "source_row"]
 
 
-def test_legacy_split_follows_the_seeded_permutation_of_ordinals(spark, inputs):
-    import numpy as np
+def test_rejected_files_are_reported_with_their_jets(spark, inputs):
+    jets, _ = inputs
+    report = export.build_dataset(spark, tables_dir("sf0.01"))
+    rows = {r["outcome"]: r["n"] for r in report.groupBy("outcome").agg(F.sum("rows").alias("n")).collect()}
+    assert rows["rejected"] > 0
+    assert rows["written"] + rows["rejected"] == jets.select(*bl.BLOCK_KEY).distinct().count()
 
+
+def test_blocks_are_read_once(spark, inputs):
+    checked = export.checked_jets(*inputs)
+    record = export.split_record(checked, export.REJECT_FILES)
+    assert "jet_blocks" not in " ".join(record.inputFiles())
+
+
+def test_names_are_never_guessed_by_position(spark, inputs):
+    jets, names = inputs
+    some = names.orderBy("source_file").first()["source_file"]
+    here = F.col("source_file") == some
+    reordered = names.withColumn("jet_names", F.when(here, F.reverse("jet_names")).otherwise(F.col("jet_names")))
+    lacking = names.withColumn("jet_names", F.when(here, F.array_remove("jet_names", "j_obs07")).otherwise(F.col("jet_names")))
+    with pytest.raises(ValueError, match="different observables"):
+        export.checked_jets(jets, lacking)
+    with pytest.raises(ValueError, match="different observables"):
+        export.checked_jets(jets, reordered)  # the flags now stand where observables belong
+    flagless = names.withColumn("jet_names", F.when(here, F.array_remove("jet_names", "j_w")).otherwise(F.col("jet_names")))
+    with pytest.raises(ValueError, match=some):
+        bl.attach_layout(jets, bl.file_layouts(flagless, JETS))
+    unnamed = bl.attach_layout(jets, bl.file_layouts(names.where(~here), JETS))
+    with pytest.raises(Exception, match="no name vectors for block file"):
+        bl.strip_padding(unnamed, JETS).collect()
+
+
+def test_observables_follow_their_names_not_their_places(spark, inputs):
     jets, names = inputs
-    record = export.build_record(jets, names, on_violation=export.REJECT_FILES, split_method="legacy")
-    train = record.where(F.col("split").isin("train", "validation")).select("source_file", "source_row", "split", "position").collect()
-    keys = sorted((r["source_file"], r["source_row"]) for r in train)
-    n = len(keys)
-    p = np.random.RandomState(42).permutation(n)
-    n_val = math.ceil(0.2 * n)
-    expected = {keys[o]: ("validation", i) if i < n_val else ("train", i - n_val) for i, o in enumerate(p)}
-    assert {(r["source_file"], r["source_row"]): (r["split"], r["position"]) for r in train} == expected
+    swap = lambda c, i, j: F.concat(F.slice(c, j, 1), F.slice(c, 2, j - 2), F.slice(c, i, 1), F.slice(c, j + 1, 99))
+    here = F.col("source_file") == names.agg(F.max("source_file")).first()[0]
+    swapped_names = names.withColumn("jet_names", F.when(here, swap("jet_names", 1, 5)).otherwise(F.col("jet_names")))
+    swapped_jets = jets.withColumn("scalars", F.when(here, swap("scalars", 1, 5)).otherwise(F.col("scalars")))
+    columns = [*bl.BLOCK_KEY, "j_obs00", "j_obs04", "label"]
+    want, got = (export.checked_jets(*x).select(*columns) for x in ((jets, names), (swapped_jets, swapped_names)))
+    assert want.exceptAll(got).isEmpty() and got.exceptAll(want).isEmpty()
+
+
+def test_exported_record_reads_back_as_model_inputs(spark, inputs, tmp_path):
+    """Blocks -> shards -> reader -> model inputs, against a small numpy model."""
+    jets, names = inputs
+    record = export.build_record(jets, names, on_violation=export.REJECT_FILES)
+    write_shards(record, str(tmp_path / "shards"))
+    read_shards(spark, str(tmp_path / "shards")).write.parquet(str(tmp_path / "tables" / "record_jets.parquet"))
+    prepared = features.prepare_features(spark, str(tmp_path / "tables"), 8).toPandas()
+
+    raw = {(r["source_file"], r["source_row"]): np.array(r["block"], np.float32) for r in jets.where("size(block) = 150").collect()}
+    back = spark.read.parquet(str(tmp_path / "tables" / "record_jets.parquet")).select("shard_file", "shard_row", "source_file", "source_row")
+    origin = {(r[0], r[1]): (r[2], r[3]) for r in back.collect()}
+    order = {n: i for i, n in enumerate(JETS.features)}
+
+    def leading(block):
+        real = block[(block != 0).any(axis=1)]
+        top = real[np.argsort(-real[:, order[JETS.sort_key]], kind="stable")][:8]
+        return np.concatenate([top, np.zeros((8 - len(top), 16), np.float32)]).astype(np.float64)
+
+    tops = {key: leading(raw[origin[key]]) for key in zip(prepared["shard_file"], prepared["shard_row"])}
+    train = np.array([t for (file, _), t in tops.items() if file.startswith("train")])
+    high, low = train.max(axis=(0, 1)), train.min(axis=(0, 1))
+    scale = np.where([JETS.kind_of(f) == "positive" for f in JETS.features], high, (high - low) / 2)
+    assert len(tops) == len(prepared) == len(origin)
+    for file, row, x in zip(prepared["shard_file"], prepared["shard_row"], prepared["x"]):
+        assert np.allclose(np.array([list(s) for s in x]), tops[file, row] / scale, rtol=1e-6)

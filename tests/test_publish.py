@@ -90,3 +90,15 @@ def test_written_shards_do_not_depend_on_input_partitioning(spark, tmp_path):
         files = sorted(glob.glob(os.path.join(root, "train", "*.parquet")))
         outs.append([(os.path.basename(f), pq.read_table(f).to_pylist()) for f in files])
     assert outs[0] == outs[1]
+
+
+def test_rows_stored_twice_are_written_and_read_twice(spark, tmp_path):
+    from slotframe.sources.record import read_shards
+
+    root = str(tmp_path / "out")
+    record = spark.read.parquet(os.path.join(tables_dir("sf0.01"), "record_jets.parquet"))
+    assert record.count() > record.select("shard_file", "shard_row").distinct().count()
+    publish.write_as_published(record, root)
+    values = [c for c in record.columns if c != "shard_row"]
+    back = read_shards(spark, root)
+    assert back.select(values).exceptAll(record.select(values)).isEmpty() and back.count() == record.count()
