@@ -10,8 +10,7 @@ from slotframe.llm.language import drop_unknown_languages
 from slotframe.llm.mixing import mixed_documents
 from slotframe.llm.sharding import shuffle_into_shards
 from slotframe.llm.simhash import drop_near_duplicates
-from slotframe.llm.text import stored
-from slotframe.session import read_table
+from slotframe.session import read_table, stored
 
 SHARDS = 8
 
