@@ -1,15 +1,10 @@
-"""Helpers shared by the text operators: reading long texts piece by piece, and writing
-an intermediate table that survives lost executors."""
+"""Helpers shared by the text operators: words, and reading long texts piece by piece."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
-
-from slotframe.session import scratch_path
-
 PIECE_BYTES = 1 << 20
 _SPACE = {bytes: re.compile(rb"[\x20\x09-\x0D]"), str: re.compile(r"\s")}
 
@@ -31,12 +26,3 @@ def pieces(text, size: int = PIECE_BYTES, cut_before: re.Pattern | None = None)
         end = cut.start() if cut else len(text)
         yield text[start:end]
         start = end
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written to the cluster's shared folder and read back. This cuts the lineage,
-    computes the rows once for several uses, and gives later joins plain scans on both
-    sides, whose hot keys adaptive execution can split."""
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

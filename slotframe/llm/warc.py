@@ -8,10 +8,10 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from slotframe.session import stored
 
-from slotframe.llm.text import stored
 
 # Every record begins with this line, and ends with an empty one after its block.
 MARK, END = b"WARC/1.1\r\n", b"\r\n\r\n"
