@@ -68,14 +68,19 @@ def clean_list_sql(c: str, element_type: str = "FLOAT") -> str:
     return f"array_contains({c}, CAST('NaN' AS {element_type})) = false"
 
 
-def valid_lists_sql(lists, width: int, element_type: str = "FLOAT") -> str:
-    """Lists can be densified: none null, no null or NaN element, one common length of
-    at most ``width``. Kept compact (one compiled call and one size test per list) so
-    the generated code of a 16-list filter stays small enough to be JIT-compiled."""
+def clean_lists_sql(lists, element_type: str = "FLOAT") -> str:
+    """No list is null or holds a null or NaN, and all have one length. Kept compact (one
+    compiled call and one size test per list) so the generated code of a 16-list filter
+    stays small enough to be JIT-compiled."""
     names = _names(lists)
     clean = " AND ".join(f"coalesce({clean_list_sql(c, element_type)}, false)" for c in names)
     same = " AND ".join(f"size({c}) = size({names[0]})" for c in names[1:]) or "true"
-    return f"{clean} AND {same} AND size({names[0]}) <= {int(width)}"
+    return f"{clean} AND {same}"
+
+
+def valid_lists_sql(lists, width: int, element_type: str = "FLOAT") -> str:
+    """Lists can be densified: clean, and no longer than ``width``."""
+    return f"{clean_lists_sql(lists, element_type)} AND size({q(lists[0])}) <= {int(width)}"
 
 
 def valid_record_sql(lists, width: int, label: str, n_classes: int) -> str:
@@ -145,6 +150,10 @@ def bad_label(label: str, n_classes: int) -> Column:
     return expr(bad_label_sql(label, n_classes))
 
 
+def clean_lists(lists) -> Column:
+    return expr(clean_lists_sql(lists))
+
+
 def valid_lists(lists, width: int) -> Column:
     return expr(valid_lists_sql(lists, width))
 

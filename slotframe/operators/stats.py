@@ -80,22 +80,26 @@ def describe_record(df: DataFrame, spec: SlotSpec = JETS) -> DataFrame:
     )
 
 
-def split_table_markdown(rows, n_classes: int = 5, class_names=None) -> str:
-    """The card's split table (markdown) from collected ``describe_record`` rows."""
-    names = class_names or [f"label_{i}" for i in range(n_classes)]
-    head = "| split | rows | " + " | ".join(names) + " |"
-    sep = "|---|---:|" + "---:|" * len(names)
-    lines = [head, sep]
-    total = [0] * (n_classes + 1)
-    order = {"train": 0, "validation": 1, "test": 2}
-    for r in sorted(rows, key=lambda r: (order.get(r["split"], 9), r["split"])):
-        counts = [r[f"label_{i}"] for i in range(n_classes)]
-        lines.append(f"| {r['split']} | {r['rows']:,} | " + " | ".join(f"{c:,}" for c in counts) + " |")
-        total[0] += r["rows"]
-        for i, c in enumerate(counts):
-            total[i + 1] += c
-    lines.append(f"| total | {total[0]:,} | " + " | ".join(f"{c:,}" for c in total[1:]) + " |")
-    return "\n".join(lines) + "\n"
+def card_table(df: DataFrame, spec: SlotSpec = JETS, splits=("train", "validation", "test")) -> DataFrame:
+    """The dataset card's Markdown table of splits and classes, one row per line: a heading,
+    then each split present with its rows and its rows of each class."""
+    def row(cells) -> str:
+        return "| " + " | ".join(cells) + " |"
+
+    rows = narrow_records(df, F.col("label").cast("tinyint").alias("label"))
+    counts = rows.where(F.col("split").isin(*splits)).groupBy("split").agg(
+        F.count(F.lit(1)).alias("rows"), *_class_columns(spec.n_classes)
+    )
+    numbers = [F.format_number(c, 0) for c in ("rows", *[f"label_{i}" for i in range(spec.n_classes)])]
+    body = counts.select(
+        F.array_position(F.array(*map(F.lit, splits)), F.col("split")).alias("place"),
+        F.concat(F.lit("| `"), "split", F.lit("` | "), F.concat_ws(" | ", *numbers), F.lit(" |")).alias("text"),
+    )
+    heading = [row(["split", "jets", *spec.class_names]), "|" + "---|" * (spec.n_classes + 2)]
+    table = body.agg(F.array_sort(F.collect_list(F.struct("place", "text"))).alias("body"))  # a line a split
+    lines = F.concat(F.array(*map(F.lit, heading)), F.col("body.text"))
+    return table.select(F.posexplode(lines).alias("line", "text"))
+
 
 
 def provenance(df: DataFrame) -> DataFrame:

@@ -47,9 +47,9 @@ def describe_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.describe_record(record_table(spark, tables_dir))
 
 
-def card_split_table(spark: SparkSession, tables_dir: str) -> str:
-    """The card's split table as markdown."""
-    return st.split_table_markdown(describe_record(spark, tables_dir).collect())
+def card_split_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of the card's Markdown table of splits and classes."""
+    return st.card_table(record_table(spark, tables_dir).select("shard_file", "shard_row", "label"))
 
 
 def column_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -290,6 +290,18 @@ SELECT split, count(DISTINCT shard_file)::INT AS n_shards, count(*)::BIGINT AS r
        any_value(constituent_columns) AS constituent_columns, any_value(jet_columns) AS jet_columns
 FROM records, roles GROUP BY split"""
 
+CARD_SPLIT_TABLE_SQL = f"""WITH {_RECORDS},
+counts AS (
+  SELECT list_position(['train', 'validation', 'test'], split) AS place, split, format('{{:,}}', count(*)) AS jets,
+         [format('{{:,}}', count(*) FILTER (label = 0)), format('{{:,}}', count(*) FILTER (label = 1)),
+          format('{{:,}}', count(*) FILTER (label = 2)), format('{{:,}}', count(*) FILTER (label = 3)),
+          format('{{:,}}', count(*) FILTER (label = 4))] AS classes
+  FROM records WHERE split IN ('train', 'validation', 'test') GROUP BY split)
+SELECT 0::INT AS line, '| split | jets | gluon | light quark | W boson | Z boson | top quark |' AS text
+UNION ALL SELECT 1, '|---|---|---|---|---|---|---|'
+UNION ALL SELECT (row_number() OVER (ORDER BY place) + 1)::INT,
+                 '| `' || split || '` | ' || jets || ' | ' || array_to_string(classes, ' | ') || ' |' FROM counts"""
+
 PROVENANCE_SQL = f"""WITH {_RECORDS},
 parsed AS (SELECT *, regexp_matches(shard_file, '^[^-/]+-[0-9]{{5}}-of-[0-9]{{5}}\\.parquet$') AS ok FROM records)
 SELECT shard_file, shard_row, regexp_replace(shard_file, '\\.parquet$', '') AS shard,

@@ -2,7 +2,7 @@
 
 import pytest
 
-from slotframe.plans import audits, elements, features, files, publish, raw, reconcile, scaling, splits
+from slotframe.plans import audits, elements, features, files, publish, raw, reconcile, scaling, shapes, splits
 from slotframe.streaming import catalog, record
 from tests.conftest import duck, tables_dir
 from tests.frames import assert_same_rows
@@ -11,6 +11,9 @@ CASES = [
     ("split_counts", publish.split_counts, publish.SPLIT_COUNTS_SQL, ["split", "label"]),
     ("class_balance", publish.class_balance, publish.CLASS_BALANCE_SQL, ["split"]),
     ("describe_record", publish.describe_record, publish.DESCRIBE_RECORD_SQL, ["split"]),
+    ("card_split_table", publish.card_split_table, publish.CARD_SPLIT_TABLE_SQL, ["line"]),
+    ("jet_substructure", shapes.jet_substructure, shapes.JET_SUBSTRUCTURE_SQL, ["shard_file", "shard_row"]),
+    ("jet_images", shapes.jet_images, shapes.JET_IMAGES_SQL, ["shard_file", "shard_row"]),
     ("provenance", publish.provenance, publish.PROVENANCE_SQL, ["shard_file", "shard_row"]),
     ("shard_catalog", publish.shard_catalog, publish.SHARD_CATALOG_SQL, ["shard_file"]),
     ("shard_plan", publish.shard_plan, publish.SHARD_PLAN_SQL, ["split"]),

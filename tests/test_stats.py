@@ -4,7 +4,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from slotframe.plans import audits, publish
+from slotframe.operators import stats
+from slotframe.plans import audits
 from tests.conftest import tables_dir
 
 
@@ -25,10 +26,9 @@ def test_quantiles_fall_within_one_percent_of_their_rank(spark):
             assert min(abs(rk - target) for rk in ranks) <= max(1.0, 0.01 * len(ns)) + 1
 
 
-def test_card_split_table_has_a_row_per_split_and_a_total(spark):
-    text = publish.card_split_table(spark, tables_dir("sf0.01"))
-    lines = text.strip().splitlines()
-    assert lines[0].startswith("| split | rows |")
-    assert [ln.split("|")[1].strip() for ln in lines[2:]] == ["train", "validation", "test", "total"]
-    total = sum(int(ln.split("|")[2].strip().replace(",", "")) for ln in lines[2:-1])
-    assert int(lines[-1].split("|")[2].strip().replace(",", "")) == total
+def test_card_table_keeps_its_heading_and_groups_digits(spark):
+    labels = [("test-00000-of-00001.parquet", i, i % 2) for i in range(1234)] + [("train-00000-of-00001.parquet", 0, 5)]
+    df = spark.createDataFrame(labels, "shard_file string, shard_row int, label tinyint")
+    lines = [r["text"] for r in stats.card_table(df).orderBy("line").collect()]
+    assert lines[2:] == ["| `train` | 1 | 0 | 0 | 0 | 0 | 0 |", "| `test` | 1,234 | 617 | 617 | 0 | 0 | 0 |"]
+    assert [r["text"] for r in stats.card_table(df.limit(0)).orderBy("line").collect()] == lines[:2]
