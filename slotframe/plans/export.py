@@ -17,9 +17,12 @@ from slotframe.functions.sql import expr
 from slotframe.operators import blocks as bl
 from slotframe.operators import splits as sp
 from slotframe.operators.blocks import BLOCK_KEY
+from slotframe.plans.features import prepare, read_features
 from slotframe.plans.publish import write_shards
 from slotframe.plans.raw import observable_names
+from slotframe.plans.splits import freeze_index
 from slotframe.session import read_table, scratch_path, stored
+from slotframe.sources.record import read_shards
 from slotframe.spec import JETS, SlotSpec
 
 RAISE = "raise"
@@ -114,3 +117,17 @@ def build_dataset(spark: SparkSession, tables_dir: str, spec: SlotSpec = JETS) -
         F.lit("rejected").alias("outcome"), F.col("archive").alias("split"), F.col("source_file").alias("file"), F.col("jets").alias("rows")
     )
     return written.select(F.lit("written").alias("outcome"), "split", F.col("shard_file").alias("file"), "rows").unionByName(rejected)
+
+
+def raw_to_features(spark: SparkSession, tables_dir: str, k: int = 32, every: int = 5, spec: SlotSpec = JETS) -> DataFrame:
+    """The whole way from raw blocks to model inputs: export the jets as shards, read the
+    shards back and prepare their features, each with the raw jet it stems from. A frozen index
+    holds out every fifth jet of the train archive, in concatenation order."""
+    checked = checked_jets(read_table(spark, tables_dir, "jet_blocks"), read_table(spark, tables_dir, "block_names"), spec)
+    left = checked.where(F.col("archive") == "train").join(rejected_files(checked), ["archive", "source_file"], "left_anti")
+    index = freeze_index(sp.index_by_ordinal(spark.range(left.count()).toDF("ordinal"), every), scratch_path(spark, "split-index"))
+    out = scratch_path(spark, "raw-to-features")
+    write_shards(stored(split_record(checked, REJECT_FILES, index=index), "split-record"), f"{out}/shards", spec=spec)
+    origin = ("source_file", "source_row")
+    prepare(spark, read_shards(spark, f"{out}/shards"), f"{out}/features", spec, k, carry=origin)
+    return read_features(spark, f"{out}/features", carry=origin).select("split", *origin, "x", "y")

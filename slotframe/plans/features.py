@@ -35,9 +35,9 @@ SPLITS = ("train", "validation", "test")
 LAYOUT = 2
 
 
-def input_fingerprint(spark: SparkSession, df: DataFrame, spec: SlotSpec, k: int, eps: float) -> str:
+def input_fingerprint(spark: SparkSession, df: DataFrame, spec: SlotSpec, k: int, eps: float, carry=()) -> str:
     """Hash of everything the prepared features depend on: features and their kinds,
-    k, width, class count, eps, and every input file's path, size and modification
+    columns carried along, k, width, class count, eps, and every input file's path, size and modification
     time (listed by Spark without reading the files' content)."""
     files = sorted(df.inputFiles())
     listing = (
@@ -54,6 +54,7 @@ def input_fingerprint(spark: SparkSession, df: DataFrame, spec: SlotSpec, k: int
         "n_classes": spec.n_classes,
         "eps": repr(eps),
         "layout": LAYOUT,
+        "carry": list(carry),
         "files": sorted((r["path"], r["length"], str(r["modificationTime"])) for r in listing),
     }
     return hashlib.sha256(json.dumps(desc, sort_keys=True).encode()).hexdigest()
@@ -67,11 +68,12 @@ def build_features(df: DataFrame, scales, spec: SlotSpec = JETS, k: int | None =
 
 
 def checked_features(
-    df: DataFrame, scales, spec: SlotSpec = JETS, k: int | None = 32, eps: float = sc.DEFAULT_EPS
+    df: DataFrame, scales, spec: SlotSpec = JETS, k: int | None = 32, eps: float = sc.DEFAULT_EPS, carry=()
 ) -> DataFrame:
     """``split, shard_file, shard_row, x, y, failed_check`` for every distinct record,
     from one scan: a valid record carries its features and a null ``failed_check``; an
-    invalid one the first check it fails and null features.
+    invalid one the first check it fails and null features. Columns named in ``carry``
+    come along unchanged.
 
     The compact validity predicate runs on every row; the check-by-check verdict only on
     the rows failing it. Invalid rows enter truncation and scaling with null lists, so
@@ -81,18 +83,19 @@ def checked_features(
     verdict = F.when(valid, F.lit(None).cast("string")).otherwise(
         C.failed_check(lists, spec.width, "label", spec.n_classes)
     )
-    checked = tagged(df).select(*RECORD_KEY, "split", "label", *lists, verdict.alias("failed_check"))
+    checked = tagged(df).select(*RECORD_KEY, *carry, "split", "label", *lists, verdict.alias("failed_check"))
     ok = F.col("failed_check").isNull()
     guarded = checked.select(
-        *RECORD_KEY, "split", "label", "failed_check", *[F.when(ok, F.col(f)).alias(f) for f in lists]
+        *RECORD_KEY, *carry, "split", "label", "failed_check", *[F.when(ok, F.col(f)).alias(f) for f in lists]
     )
-    keep = (*RECORD_KEY, "split", "label", "failed_check")
+    keep = (*RECORD_KEY, *carry, "split", "label", "failed_check")
     topk = top_k_elements(guarded, spec, k, keep=keep).dropDuplicates(list(RECORD_KEY))
     x = sc.scaled_block(topk, scales, spec, eps, keep=keep)
     return x.select(
         "split",
         "shard_file",
         "shard_row",
+        *carry,
         F.when(ok, F.col("x")).alias("x"),
         F.when(ok, one_hot("label", spec.n_classes)).alias("y"),
         "failed_check",
@@ -107,6 +110,7 @@ def prepare(
     k: int | None = 32,
     eps: float = sc.DEFAULT_EPS,
     force: bool = False,
+    carry=(),
 ) -> dict:
     """Build (or reuse) the prepared features under ``out_dir``. Every build has a folder of
     its own, so a failed one leaves the last complete build as it was:
@@ -122,13 +126,13 @@ def prepare(
 
     A missing or empty train split is an error."""
     out_dir = out_dir.rstrip("/")
-    fp = input_fingerprint(spark, df, spec, k, eps)
+    fp = input_fingerprint(spark, df, spec, k, eps, carry)
     if not force and (fs.read_text(f"{out_dir}/_current") or "").startswith(f"{fp} "):
         return {"rebuilt": False, "fingerprint": fp}
     build = f"build-{uuid.uuid4().hex}"
     scales = sc.fit_scales(train_rows(valid_rows(df, spec)), spec, k)
     sc.scales_frame(spark, scales).coalesce(1).write.parquet(f"{out_dir}/{build}/scales")
-    checked_features(df, scales, spec, k, eps).write.partitionBy("split").parquet(f"{out_dir}/{build}/features")
+    checked_features(df, scales, spec, k, eps, carry).write.partitionBy("split").parquet(f"{out_dir}/{build}/features")
     fs.write_text(f"{out_dir}/_current", f"{fp} {build}")
     return {"rebuilt": True, "fingerprint": fp}
 
@@ -147,10 +151,10 @@ def _stored(spark: SparkSession, out_dir: str, split: str | None) -> DataFrame:
     return df if split is None else df.where(F.col("split") == split)
 
 
-def read_features(spark: SparkSession, out_dir: str, split: str | None = None) -> DataFrame:
-    """The stored features of valid records."""
+def read_features(spark: SparkSession, out_dir: str, split: str | None = None, carry=()) -> DataFrame:
+    """The stored features of valid records, with the columns they were told to carry."""
     df = _stored(spark, out_dir, split).where(F.col("failed_check").isNull())
-    return df.select("split", "shard_file", "shard_row", "x", "y")
+    return df.select("split", "shard_file", "shard_row", *carry, "x", "y")
 
 
 def read_invalid(spark: SparkSession, out_dir: str, split: str | None = None) -> DataFrame:

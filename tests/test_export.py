@@ -10,9 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotframe.operators import blocks as bl
-from slotframe.plans import export, features
+from slotframe.plans import export
 from slotframe.plans.publish import write_shards
-from slotframe.sources.record import read_shards
 from slotframe.spec import JETS
 from tests.conftest import tables_dir
 
@@ -94,28 +93,38 @@ def test_observables_follow_their_names_not_their_places(spark, inputs):
     assert want.exceptAll(got).isEmpty() and got.exceptAll(want).isEmpty()
 
 
-def test_exported_record_reads_back_as_model_inputs(spark, inputs, tmp_path):
+def test_raw_jets_become_model_inputs(spark, inputs):
     """Blocks -> shards -> reader -> model inputs, against a small numpy model."""
     jets, names = inputs
-    record = export.build_record(jets, names, on_violation=export.REJECT_FILES)
-    write_shards(record, str(tmp_path / "shards"))
-    read_shards(spark, str(tmp_path / "shards")).write.parquet(str(tmp_path / "tables" / "record_jets.parquet"))
-    prepared = features.prepare_features(spark, str(tmp_path / "tables"), 8).toPandas()
-
-    raw = {(r["source_file"], r["source_row"]): np.array(r["block"], np.float32) for r in jets.where("size(block) = 150").collect()}
-    back = spark.read.parquet(str(tmp_path / "tables" / "record_jets.parquet")).select("shard_file", "shard_row", "source_file", "source_row")
-    origin = {(r[0], r[1]): (r[2], r[3]) for r in back.collect()}
+    found = export.raw_to_features(spark, tables_dir("sf0.01"), 8).toPandas()
+
     order = {n: i for i, n in enumerate(JETS.features)}
+    rejected = {(r["archive"], r["source_file"]) for r in export.rejected_files(export.checked_jets(jets, names)).collect()}
+    raw = {(r["archive"], r["source_file"], r["source_row"]): r for r in jets.collect()}
+    kept = sorted(key for key in raw if key[:2] not in rejected)
 
     def leading(block):
         real = block[(block != 0).any(axis=1)]
         top = real[np.argsort(-real[:, order[JETS.sort_key]], kind="stable")][:8]
         return np.concatenate([top, np.zeros((8 - len(top), 16), np.float32)]).astype(np.float64)
 
-    tops = {key: leading(raw[origin[key]]) for key in zip(prepared["shard_file"], prepared["shard_row"])}
-    train = np.array([t for (file, _), t in tops.items() if file.startswith("train")])
+    expected = {}
+    train_keys = [key for key in kept if key[0] == "train"]
+    for split, keys in (
+        ("validation", train_keys[::5]),
+        ("train", [key for i, key in enumerate(train_keys) if i % 5]),
+        ("test", [key for key in kept if key[0] == "val"]),
+    ):
+        for key in keys:
+            block = np.array(raw[key]["block"], np.float32)
+            if not np.isnan(block).any():
+                expected[split, *key[1:]] = leading(block), int(np.argmax(raw[key]["scalars"][53:58]))
+    train = np.array([top for (split, *_), (top, _) in expected.items() if split == "train"])
     high, low = train.max(axis=(0, 1)), train.min(axis=(0, 1))
     scale = np.where([JETS.kind_of(f) == "positive" for f in JETS.features], high, (high - low) / 2)
-    assert len(tops) == len(prepared) == len(origin)
-    for file, row, x in zip(prepared["shard_file"], prepared["shard_row"], prepared["x"]):
-        assert np.allclose(np.array([list(s) for s in x]), tops[file, row] / scale, rtol=1e-6)
+    keys = list(zip(found["split"], found["source_file"], found["source_row"]))
+    assert len(keys) == len(expected) and set(keys) == set(expected)
+    for key, x, y in zip(keys, found["x"], found["y"]):
+        top, label = expected[key]
+        assert np.allclose(np.array([list(s) for s in x]), top / scale, rtol=1e-6)
+        assert list(y) == [float(i == label) for i in range(5)]
