@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotframe.sources import fs
+
 # Block files of one archive: jetImage_<anything>_150p_<anything>.h5, case-sensitive.
 BLOCK_NAME_PATTERN = r"^jetImage_.*_150p_.*\.h5$"
 
@@ -213,26 +215,30 @@ def archive_members(listing: DataFrame, strict: bool = True, root: str | None =
 
 
 def extract_members(listing: DataFrame, dest_root: str) -> DataFrame:
-    """Extract the non-refused members of every archive under
-    ``<dest_root>/<archive stem>/`` (executors write to the shared folder). Returns
-    one row per extracted member with its written path."""
+    """Extract the files of every archive under ``<dest_root>/<archive stem>/``, on any file
+    system, without members that must be refused. A link is written as a copy of the file it
+    names. Returns one row per written member with its path."""
     archives = listing.where(F.col("path").endswith(".tar.gz")).select("path", "content")
     root = dest_root.rstrip("/")
 
     def extract(it):
-        import os
-
         for pdf in it:
             out = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                stem = posixpath.basename(path)[: -len(".tar.gz")]
-                dest = os.path.join(root, stem)
-                os.makedirs(dest, exist_ok=True)
+                dest = f"{root}/{posixpath.basename(path)[: -len('.tar.gz')]}"
                 with tarfile.open(fileobj=io.BytesIO(content), mode="r:gz") as tar:
-                    safe = [m for m in tar.getmembers() if not member_refused(m)]
-                    tar.extractall(dest, members=safe, filter="data")
-                    for m in safe:
-                        out.append((path, m.name, os.path.join(dest, m.name.lstrip("/"))))
+                    for member in tar.getmembers():
+                        if member_refused(member) or member.isdir():
+                            continue
+                        written = f"{dest}/{posixpath.normpath(member.name.lstrip('/'))}"
+                        try:
+                            data = tar.extractfile(member)
+                        except KeyError:
+                            data = None
+                        if data is None:  # a link to a folder, or to a file that the archive lacks
+                            continue
+                        fs.write_stream(written, data)
+                        out.append((path, member.name, written))
             yield pd.DataFrame(out, columns=["archive_path", "name", "written_path"])
 
     return archives.mapInPandas(extract, "archive_path string, name string, written_path string")

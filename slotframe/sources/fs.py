@@ -4,6 +4,8 @@ any URI pyarrow understands (hdfs://, s3://, gs://)."""
 
 from __future__ import annotations
 
+import posixpath
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlsplit
 
@@ -116,3 +118,11 @@ def open_random_access(path: str):
 def open_output(path: str):
     filesystem, p = _resolve(path)
     return filesystem.open_output_stream(p, compression=None)
+
+
+def write_stream(path: str, data) -> None:
+    """Copy a readable binary stream to ``path``, creating its folder when needed."""
+    filesystem, p = _resolve(path)
+    filesystem.create_dir(posixpath.dirname(p), recursive=True)
+    with filesystem.open_output_stream(p, compression=None) as out:
+        shutil.copyfileobj(data, out)

@@ -104,8 +104,9 @@ def test_unreadable_archive_fails_naming_it(spark):
 
 def test_extraction_writes_only_safe_members(spark, tmp_path):
     listing = spark.createDataFrame([entry("downloads/d_train.tar.gz", unsafe_archive())], LISTING)
-    written = {r["name"] for r in fl.extract_members(listing, str(tmp_path)).collect()}
-    assert "../escape.h5" not in written and "pipe" not in written
+    written = {r["name"] for r in fl.extract_members(listing, f"file://{tmp_path}").collect()}
+    assert written == {"jetImage_0_150p_0_1.h5", "/abs/jetImage_1_150p_0_1.h5", "link_ok"}
+    assert (tmp_path / "d_train" / "link_ok").read_bytes() == b"block"
     assert os.path.exists(tmp_path / "d_train" / "jetImage_0_150p_0_1.h5")
     assert not os.path.exists(tmp_path / "escape.h5")
 
