@@ -17,14 +17,12 @@ def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
         apart = labels[left] != labels[right]
         left, right = left[apart], right[apart]
         if not len(left):
-            break
-        low = np.minimum(labels[left], labels[right])
-        np.minimum.at(labels, labels[left], low)
-        np.minimum.at(labels, labels[right], low)
-        labels = labels[labels]
-    while not np.array_equal(labels, labels[labels]):
-        labels = labels[labels]
-    return labels
+            return labels
+        a, b = labels[left], labels[right]
+        np.minimum.at(labels, np.maximum(a, b), np.minimum(a, b))
+        # Only roots may get a new pointer, or a link already left out would be undone.
+        while not np.array_equal(labels, labels[labels]):
+            labels = labels[labels]
 
 
 def connected_components(links: DataFrame) -> DataFrame:

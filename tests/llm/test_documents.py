@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from slotframe.llm.components import connected_components
+from slotframe.llm.components import connected_components, merge_labels
 from slotframe.llm.decontamination import drop_contaminated, find_benchmark_passages, words_of
 from slotframe.llm.language import drop_unknown_languages, identify_languages
 from slotframe.llm.licenses import find_licenses, known_texts
@@ -74,6 +74,22 @@ def test_near_pairs_are_all_found(radius):
     assert found == {(int(a), int(b)) for a, b in zip(*np.nonzero(apart <= radius)) if a < b}
 
 
+def test_links_given_in_several_calls_are_all_kept():
+    known = np.array([0, 1, 2, 3, 4, 3, 4])
+    assert not merge_labels(known, np.array([3, 2, 5, 4]), np.array([2, 1, 6, 0])).any()
+    draw = np.random.default_rng(4)
+    for _ in range(300):
+        n = int(draw.integers(20, 200))
+        labels, roots = np.arange(n), np.arange(n)
+        for _ in range(3):
+            left, right = draw.integers(0, n, (2, n // 4))
+            labels = merge_labels(labels, left, right)
+            for a, b in zip(left.tolist(), right.tolist()):
+                low, high = sorted((roots[a], roots[b]))
+                roots[roots == high] = low
+        assert labels.tolist() == roots.tolist()
+
+
 def test_components_of_chains_and_stars(spark):
     chain = list(range(100, 160))
     random.Random(3).shuffle(chain)
