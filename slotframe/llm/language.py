@@ -84,15 +84,17 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
                     sample_rows: int = 20_000, least_share: float = 2e-5) -> LanguageFilters:
     """Filters learned from labelled rows.
 
-    At most about ``sample_rows`` rows are read closely (chosen by a hash of the key). A
+    At most about ``sample_rows`` rows of each language are read closely (chosen by a hash
+    of the key), so a rare language keeps all of its rows, however large the others are. A
     gram belongs to a language when it makes up ``least_share`` of the language's grams,
     so each language has at most ``1 / least_share`` of them, whatever the input's size.
     """
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.col(key_col).alias("key"))
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-    share = sample_rows / max(1, labelled.count())
-    if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("key", "text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    large = labelled.groupBy("lang").count().where(F.col("count") > sample_rows).collect()
+    if large:
+        limits = F.create_map(*(F.lit(x) for row in large for x in (row["lang"], int(sample_rows / row["count"] * (1 << 30)))))
+        labelled = labelled.where(F.pmod(F.xxhash64("key", "text"), F.lit(1 << 30)) < F.coalesce(limits[F.col("lang")], F.lit(1 << 30)))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -9,9 +9,10 @@ import pytest
 import xxhash
 
 from slotframe.llm.components import connected_components, merge_labels
-from slotframe.llm.decontamination import drop_contaminated, find_benchmark_passages, words_of
-from slotframe.llm.language import drop_unknown_languages, identify_languages
+from slotframe.llm.decontamination import Benchmark, drop_contaminated, find_benchmark_passages, words_of
+from slotframe.llm.language import drop_unknown_languages, identify_languages, learn_languages
 from slotframe.llm.licenses import find_licenses, known_texts
+from slotframe.llm.merkle import likeness, paragraph_digests
 from slotframe.llm.mixing import mix_sources, mixed_documents
 from slotframe.llm.passages import repeated_passages
 from slotframe.llm.sharding import hypergeometric, matrix_row, shuffle_into_shards
@@ -116,6 +117,11 @@ def test_languages_are_learned_and_odd_texts_are_undetermined(spark):
     assert identify_languages(docs.limit(0)).count() == 0
 
 
+def test_a_rare_language_is_learned_beside_a_large_one(spark):
+    rows = [(i, "abcd dcba", "aa", None, 0, "x") for i in range(3000)] + [(9000 + i, "wxyz zyxw", "bb", None, 0, "x") for i in range(2)]
+    assert learn_languages(spark.createDataFrame(rows, DOCS), sample_rows=100).languages == ("aa", "bb")
+
+
 def test_token_counts_equal_the_library(spark):
     from sentencepiece import SentencePieceProcessor
 
