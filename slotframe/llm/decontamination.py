@@ -20,6 +20,9 @@ BLOCK_ITEMS, BLOCK_BYTES = 20_000, 32 << 20
 # Share of places in which the embeddings of an item of 60 words and of a copy with a fifth
 # of its words edited agree; shorter items agree more (tests measure the recall).
 AGREEING = 0.4
+# Longer items agree less, so they are looked up in parts of at most PART words. Of an item
+# within its bound, at least one part is within its own.
+PART = 60
 # Windows embedded at once.
 WINDOWS = 4096
 PRIME = np.uint64(0x100000001B3)
@@ -74,6 +77,13 @@ class Benchmark:
             for word in words:
                 self.vocabulary.setdefault(word, len(self.vocabulary) + 1)
         self.items = [np.array([self.vocabulary[w] for w in words], np.int64) for words in split]
+        self.parts, self.part_of = [], []
+        for i, item in enumerate(self.items):
+            at = 0
+            for part in np.array_split(item, max(1, math.ceil(len(item) / PART))):
+                self.parts.append(part)
+                self.part_of.append((i, at))
+                at += len(part)
         self.tables = math.ceil(math.log(1 - self.recall) / math.log(1 - AGREEING**self.sampled))
         self._index_grams()
         self._index_buckets()
@@ -82,26 +92,26 @@ class Benchmark:
         return int(self.most * words)
 
     def _index_grams(self) -> None:
-        """An item with k edits keeps a run of at least (n - k) / (k + 1) words. Each run of
-        that length says where in an item it stands, and so where to lay a window."""
+        """A part with k edits keeps a run of at least (n - k) / (k + 1) words. Each run of
+        that length says where in a part it stands, and so where to lay a window."""
         places: dict[int, list[tuple[int, int, int]]] = {}
-        for item in self.items:
-            n, k = len(item), self.edits(len(item))
+        for part in self.parts:
+            n, k = len(part), self.edits(len(part))
             if n:
                 size = math.ceil((n - k) / (k + 1))
-                places.setdefault(size, []).extend((int(h), at, n) for at, h in enumerate(_gram_hashes(item, np.arange(n - size + 1), size)))
+                places.setdefault(size, []).extend((int(h), at, n) for at, h in enumerate(_gram_hashes(part, np.arange(n - size + 1), size)))
         self.grams = {size: np.array(sorted(set(found)), dtype=[("gram", "u8"), ("at", "i8"), ("n", "i8")]) for size, found in places.items()}
 
     def _index_buckets(self) -> None:
-        longest = max((len(item) for item in self.items), default=0)
+        longest = max((len(part) for part in self.parts), default=0)
         draws = np.random.default_rng(0).random((self.tables, longest + 1, self.sampled))
         self.places = (draws * 2 * np.arange(longest + 1)[:, None]).astype(np.int64)
         self.buckets: dict[tuple, list[int]] = {}
-        some = [i for i, item in enumerate(self.items) if len(item)]
+        some = [i for i, part in enumerate(self.parts) if len(part)]
         windows = np.zeros((len(some), longest), np.int64)
         for row, i in enumerate(some):
-            windows[row, : len(self.items[i])] = self.items[i]
-        for key, row in self._keys(windows, np.array([len(self.items[i]) for i in some], np.int64)):
+            windows[row, : len(self.parts[i])] = self.parts[i]
+        for key, row in self._keys(windows, np.array([len(self.parts[i]) for i in some], np.int64)):
             self.buckets.setdefault(key, []).append(some[row])
 
     def _keys(self, windows: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[tuple, int]]:
@@ -130,9 +140,13 @@ class Benchmark:
             for row, (start, number, n) in enumerate(part):
                 passage = words[start : min(start + n, int(begins[number + 1]))]
                 windows[row, : len(passage)] = passage
-            near = {(i, row) for key, row in self._keys(windows, np.array([n for *_, n in part])) for i in self.buckets.get(key, ())}
-            for i, row in near:
-                start, number, n = part[row]
+            near = set()
+            for key, row in self._keys(windows, np.array([n for *_, n in part])):
+                for piece in self.buckets.get(key, ()):
+                    i, at = self.part_of[piece]
+                    near.add((i, part[row][1], part[row][0] - at))
+            for i, number, start in near:
+                n = len(self.items[i])
                 most, begin = self.edits(n), int(begins[number])
                 first = max(begin, start - 2 * most)
                 edits, end = edit_distance(self.items[i], words[first : min(start + n + 2 * most, int(begins[number + 1]) - 1)])

@@ -167,6 +167,19 @@ def test_benchmark_items_are_found_within_a_fifth_of_their_words(spark):
     assert find_benchmark_passages(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("n", [150, 300, 600])
+def test_long_benchmark_items_are_found_at_the_limit(n):
+    items = [prose(n, 3000 + s) for s in range(8)]
+    benchmark, texts = Benchmark(list(range(8)), items), []
+    for s, item in enumerate(items):
+        words, r = item.split(), random.Random(s)
+        for _ in range(n // 5):
+            at = r.randrange(len(words))
+            words[at : at + (s + _) % 2] = ["zzz"]
+        texts.append(f"{prose(90, s)} {' '.join(words)} {prose(40, s + 9)}")
+    assert [(text, item) for text, item, *_ in benchmark.search(texts)] == [(i, i) for i in range(8)]
+
+
 def test_every_shared_passage_of_fifty_words_is_found(spark):
     passage, near = prose(50, 77), prose(200, 78)
     texts = [None, "", "few words", prose(20, 3)] + [prose(200, s) for s in range(10, 20)]
