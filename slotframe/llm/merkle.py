@@ -6,8 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Lines are paragraphs, cut further where a clause ends, so that a text of one line has
-# several leaves too.
-PARAGRAPH_END = r"(?<=[.!?:;,|])[ \t]+|\n"
+# several leaves too. Full-width and other scripts' marks need no space after them.
+PARAGRAPH_END = r"(?<=[.!?:;,|])[ \t]+|(?<=[。！？；：，、．｡､।॥؟،؛።၊။])[ \t]*(?=[^ \t\n])|\n"
+# What is longer still is cut after about one character in 32, chosen by the characters
+# around it, so that an edit moves no later cut; and after LONGEST characters at the latest.
+LONGEST, ONE_IN = 160, 32
 # A section ends after a paragraph whose digest ends in 0, about one in ten. So its
 # end depends on that paragraph alone, and text put in before it moves no later section.
 SECTION_END = "(?<=0) "
@@ -16,7 +19,17 @@ SECTION_END = "(?<=0) "
 def paragraph_digests(text: Column) -> Column:
     """The leaves of a text's tree: a 64-bit digest of each paragraph, in order. A null
     text counts as empty."""
-    return F.transform(F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END), lambda p: F.xxhash64(p))
+    paragraphs = F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END)
+    cut = F.flatten(F.transform(paragraphs, lambda p: F.when(F.length(p) > LONGEST, _parts(p)).otherwise(F.array(p))))
+    return F.transform(cut, lambda p: F.xxhash64(p))
+
+
+def _parts(paragraph: Column) -> Column:
+    """A long paragraph (without line breaks) in parts."""
+    characters = F.split(paragraph, "")
+    around = F.arrays_zip(characters.alias("a"), F.slice(characters, 2, F.length(paragraph)).alias("b"), F.slice(characters, 3, F.length(paragraph)).alias("c"))
+    ends = F.transform(around, lambda x: F.when(F.pmod(F.xxhash64(x), F.lit(ONE_IN)) == 0, F.concat(x["a"], F.lit("\n"))).otherwise(x["a"]))
+    return F.split(F.regexp_replace(F.array_join(ends, ""), f"([^\n]{{{LONGEST}}})(?=[^\n])", "$1\n"), "\n")
 
 
 def section_digests(paragraphs: Column) -> Column:

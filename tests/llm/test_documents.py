@@ -180,6 +180,18 @@ def test_long_benchmark_items_are_found_at_the_limit(n):
     assert [(text, item) for text, item, *_ in benchmark.search(texts)] == [(i, i) for i in range(8)]
 
 
+def test_long_texts_without_breaks_have_several_leaves(spark):
+    # Characters drawn at random, not real sentences.
+    r = random.Random(8)
+    texts = ["".join(chr(r.randrange(low, low + span)) for _ in range(3000)) for low, span in ((0x4E00, 3000), (0x0E01, 40), (0x1F300, 200))]
+    texts += ["漢字" * 5 + "。" + "仮名" * 6 + "。" + "文字" * 4, "x" * 2000]
+    rows = spark.createDataFrame([(i, t, t[: len(t) * 3 // 4] + "?" * 9) for i, t in enumerate(texts)], "i int, a string, b string")
+    a, b = paragraph_digests(rows.a), paragraph_digests(rows.b)
+    got = {x.i: x for x in rows.select("i", a.alias("leaves"), likeness(a, b).alias("near")).collect()}
+    assert all(len(got[i].leaves) > 20 and got[i].near > 0.7 for i in range(3))
+    assert len(got[3].leaves) == 3 and len(got[4].leaves) > 5
+
+
 def test_every_shared_passage_of_fifty_words_is_found(spark):
     passage, near = prose(50, 77), prose(200, 78)
     texts = [None, "", "few words", prose(20, 3)] + [prose(200, s) for s in range(10, 20)]
