@@ -36,12 +36,99 @@ The above copyright notice and this permission notice shall be included in all c
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 ISC_GRANT = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
 ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+BSD_KEEP = """{0} Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+{1} Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+BSD_NAMES = "{2} Neither the name of {3} nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.\n"
+BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+
+def _bsd(title: str, conditions: str) -> tuple[str, ...]:
+    """The usual forms of a BSD licence: with or without a title and "All rights reserved",
+    with numbers or bullets, and naming the holder in one of three ways."""
+    openings = [a + b for a in ("", title + "\n") for b in ("", "All rights reserved.\n")]
+    terms = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n"
+    forms = {
+        (terms + conditions + BSD_DISCLAIMER).format(*marks, holder)
+        for marks in (("1.", "2.", "3."), ("*", "*", "*")) for holder in ("the copyright holder", "the copyright holders", "the author")
+    }
+    return tuple(opening + form for opening in openings for form in sorted(forms))
+
+
 TEXTS = {
-    "MIT": (MIT, "MIT License\n" + MIT, "The MIT License (MIT)\n" + MIT),
-    "ISC": (f"{ISC_GRANT}, provided that the above copyright notice and this permission notice appear in all copies.\n{ISC_DISCLAIMER}",),
+    "BSD-2-Clause": _bsd("BSD 2-Clause License", BSD_KEEP),
+    "BSD-3-Clause": _bsd("BSD 3-Clause License", BSD_KEEP + BSD_NAMES),
+    "MIT": (MIT, "MIT License\n" + MIT, "The MIT License (MIT)\n" + MIT, "The MIT License\n" + MIT),
+    "ISC": tuple(
+        f"{title}{ISC_GRANT}, provided that the above copyright notice and this permission notice appear in all copies.\n{ISC_DISCLAIMER}"
+        for title in ("", "ISC License\n", "The ISC License\n")
+    ),
     "0BSD": (f"{ISC_GRANT}.\n{ISC_DISCLAIMER}",),
 }
 
+# Digests of the canonical form (see ``digests``) of long licences: of the published text
+# and, where it ends in advice on how to apply it, of the text without that. They change
+# with SPELLINGS and COPYRIGHT_LINE.
+DIGESTS = {
+    "Apache-2.0": (
+        "59bee580af0742d368b062f993631ee89b12336421bf39bd3516da1bd25a2372",
+        "633bedb6fc1e9c6c4775b7710eca5ae360a3e57a76855df47fbc201445b840d6",
+        "a35cd4664348d3346b4b0f2d59a8ea74be7739d5db209362c33b59e62a74d318",
+    ),
+    "Artistic-1.0-Perl": (
+        "606b4e619f267950fb2d6d1fee4bafd516303b9ebe344a269b134eb9b6fe46ca",
+    ),
+    "CC0-1.0": (
+        "efa01e1f98bc5d90ca373f597e31e8f26b9c2e392a701828ae8cab513d864640",
+    ),
+    "GFDL-1.2-only": (
+        "38d979e60051f4238dea7e434e4bd8b26929ff3a84cba2ed82d625f30fa48885",
+    ),
+    "GFDL-1.3-only": (
+        "9fa9c0a522c114748d14068eea44786d0a63b2594420ef0e6baae8d030613c75",
+    ),
+    "GPL-1.0-only": (
+        "1ed92af50b8504c750ca65ee53491df33387965417a26e9e2a52421ab11c1d52",
+        "ec86c7d0671e64c2b4784c08f8f448e6a5d738cf9beeb9ffe24bd9aab486243b",
+        "208e339d8e95c9fe8ee8008d02fc5c72e28a464c16fa2bfb59fb488a3296e0ef",
+    ),
+    "GPL-2.0-only": (
+        "69c191f9b70cad38d3efe85184cbe6006331ece52b715a9db5271f15871bf3f1",
+        "8638947808bd4ffd3c4fd8e5e4e8b5b71f33c24d3b66f8abfbb61c94122dd1cf",
+        "49b94485225ee8f97c3e0b2f355ba2f0740294f848350da4d3d8f1d5ce126ca0",
+    ),
+    "GPL-3.0-only": (
+        "e2fc30c01b3456711a4583c7339dfaae55964d6bd500dd83c625456e0a0f9bc2",
+        "b2c4ec032d354ba1d8cd15b2263ae9e4643050cdb6e8cc9b0c05936152a6854f",
+        "7e2ffff86dca3b2d8a3ab734c022248c53b7f9c98f1a218e1538205fad9962e5",
+    ),
+    "LGPL-2.0-only": (
+        "7807301ffffb653bed4bfba1d6a3f86dcd230cf68efd847929aeba97b37fdd7f",
+        "feea199815a014bd1bba8c8e158873c0fe7d39e44b036fea9a2a7733b7cfc235",
+        "bc1af98c210e96dfa741b2ff338991de2a005d7ad69eb751f630389a6f43b36b",
+    ),
+    "LGPL-2.1-only": (
+        "e59cbb0a94fd43d0d4963189fd9fa62f13b0de5295424fdb0e2e16f70377c2f8",
+        "e7a3348eb7b3ae739cad719f1162f454cc7ae4e1571b7294c3734747a32d0a45",
+        "d57a8c4fe875d334c276459177a858e4cd0b914080c69b55d25d1e53fc87db63",
+    ),
+    "LGPL-3.0-only": (
+        "001338184055aff1561c61e797c9897e2e2ac769c7b972ed52a8baf35aa45046",
+    ),
+    "MPL-1.1": (
+        "0cc72a3d8a6ea56435eeb7d774b264bdd2dae19aa198b8af1b5476dacf1aedf1",
+    ),
+    "MPL-2.0": (
+        "abf73faa7b9e3917b5cb7a454a43b70b02ad41a127d1c383558cfffdab1c553a",
+    ),
+    "Unlicense": (
+        "e2380bdfe57ca73b01d0b1848a4ee630998d729b260e63082b9267100b4a7229",
+    ),
+    "Zlib": (
+        "99618428d879198d4ae824db7ad07a9d0f9214f15429de52839cbe667713f21a",
+    ),
+}
+
 
 def known_texts() -> list[tuple[str, str]]:
     """``(license_id, text)``: whole short licences, and notices such as "Licensed under
@@ -75,12 +162,15 @@ def digests(texts: DataFrame, text_col: str, lines: bool) -> DataFrame:
     return found.select("row", "line", F.sha2("unit", 256).alias("digest"))
 
 
-def find_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  known_digests: dict[str, tuple[str, ...]] = DIGESTS) -> DataFrame:
     """``id``, ``line`` and ``license_id`` of each licence text in ``docs``: the entire
     document (``line`` 0) or one entire line of it equals a text in ``known`` (columns
-    ``license_id`` and ``text``) in canonical form. Null texts match nothing; a text that
+    ``license_id`` and ``text``) or one of ``known_digests`` in canonical form. Null texts match nothing; a text that
     two licences share gives both."""
-    listed = digests(known, "text", lines=False).select("digest", F.col("row.license_id").alias("license_id")).distinct()
+    listed = digests(known, "text", lines=False).select("digest", F.col("row.license_id").alias("license_id"))
+    held = docs.sparkSession.createDataFrame([(d, i) for i, found in known_digests.items() for d in found], "digest string, license_id string")
+    listed = listed.unionByName(held).distinct()
     found = digests(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text", lines=True)
     return found.select(F.col("row.id").alias(id_col), "line", "digest").join(listed, "digest").drop("digest")
 

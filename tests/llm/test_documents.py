@@ -11,7 +11,7 @@ import xxhash
 from slotframe.llm.components import connected_components, merge_labels
 from slotframe.llm.decontamination import Benchmark, drop_contaminated, find_benchmark_passages, words_of
 from slotframe.llm.language import drop_unknown_languages, identify_languages, learn_languages
-from slotframe.llm.licenses import find_licenses, known_texts
+from slotframe.llm.licenses import TEXTS, find_licenses, known_texts
 from slotframe.llm.merkle import likeness, paragraph_digests
 from slotframe.llm.mixing import mix_sources, mixed_documents
 from slotframe.llm.passages import repeated_passages
@@ -143,6 +143,16 @@ def test_licences_are_found_in_any_spelling(spark):
     assert got == {(2, 0, "MIT"), (4, 2, "MIT")}
 
 
+def test_whole_licence_texts_are_found(spark):
+    folder = "/usr/share/common-licenses"
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only", "LGPL-3": "LGPL-3.0-only", "MPL-2.0": "MPL-2.0"}
+    held = [(open(f"{folder}/{name}", encoding="utf-8").read(), i) for name, i in files.items() if os.path.exists(f"{folder}/{name}")]
+    held += [("Copyright 2001 Someone\n" + TEXTS[i][0].replace(", ", ",\n  "), i) for i in ("BSD-2-Clause", "BSD-3-Clause")]
+    known = spark.createDataFrame(known_texts(), "license_id string, text string")
+    got = {(r.doc_id, r.license_id) for r in find_licenses(frame(spark, [t for t, _ in held]), known).where("line = 0").collect()}
+    assert got == {(n, i) for n, (_, i) in enumerate(held)}
+
+
 def test_benchmark_items_are_found_within_a_fifth_of_their_words(spark):
     items = [prose(n, 100 + n) for n in (14, 20, 33, 59)]
     def edited(text, n, seed):
