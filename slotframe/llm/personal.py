@@ -27,14 +27,16 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
-WORD = re.compile(r"[^\W\d_]+(?:['’-][^\W\d_]+)*")
+WORD = re.compile(r"[^\W\d_]+(?:['’-][^\W\d_]+)*+")
 
 # Words this near to a protected value are in its context.
 REACH = 10
 # Texts count as one family if they share the smallest hash of their runs of five words.
 SHINGLE = 5
-# Bits of the fixed-size filter of candidate words that every task gets.
+# Bits of the fixed-size filter of candidate words that every task gets, and how many words
+# of at most LONGEST characters a task remembers the filter's answer for.
 FILTER_BITS = 1 << 23
+REMEMBERED, LONGEST = 500_000, 40
 
 
 def luhn(digits: str) -> bool:
@@ -135,6 +137,22 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.string(), pa.int64()))], ["row", "value", "word", "family"])
 
 
+class WordFilter(dict):
+    """Whether a word, in lower case, passes a filter of ``FILTER_BITS`` bits."""
+
+    def __init__(self, bits: bytes):
+        self.bits = bits
+
+    def __missing__(self, word: str) -> bool:
+        bit = crc32(word.lower().encode()) % FILTER_BITS
+        passes = bool(self.bits[bit >> 3] >> (bit & 7) & 1)
+        if len(word) <= LONGEST:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = passes
+        return passes
+
+
 def document_counts(texts: DataFrame, words: DataFrame) -> DataFrame:
     """``word`` and ``n_docs``, in how many of ``texts`` (column ``text``) it occurs, for the
     distinct ``words``. Each task gets a filter of fixed size that lets those through, so no
@@ -147,13 +165,11 @@ def document_counts(texts: DataFrame, words: DataFrame) -> DataFrame:
     filtered = texts.sparkSession.sparkContext.broadcast(known.tobytes())
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = filtered.value
-        passes = lambda bit: known[bit >> 3] >> (bit & 7) & 1
+        passes = WordFilter(filtered.value)
         for batch in batches:
             n = Counter()
             for text in batch["text"]:
-                words = {w.lower() for w in set(WORD.findall(text.as_py() or ""))}
-                n.update(w for w in words if passes(crc32(w.encode()) % FILTER_BITS))
+                n.update({w.lower() for w in set(WORD.findall(text.as_py() or "")) if passes[w]})
             yield pa.RecordBatch.from_arrays([pa.array(n.keys(), pa.string()), pa.array(n.values(), pa.int64())], ["word", "n"])
 
     found = texts.select("text").mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n_docs"))
@@ -172,10 +188,7 @@ def revealing_words(contexts: DataFrame, texts: DataFrame, least: int, open_bits
     families = contexts.groupBy("value", "word", "family").agg(F.count("*").alias("n"))
     together = families.groupBy("value", "word").agg(F.sum("n").alias("n"), F.max("n").alias("largest"), F.count("*").alias("families"))
     together = stored(together.where((F.col("families") >= least) & (2 * F.col("largest") <= F.col("n"))), "words-near-values")
-    words = together.select("word").distinct()
-    if words.isEmpty():
-        return together.select("value", "word")
-    counted = together.join(document_counts(texts, words), "word")
+    counted = together.join(document_counts(texts, together.select("word").distinct()), "word")
     return counted.where(-F.log2(F.col("n") / F.col("n_docs")) <= open_bits).select("value", "word")
 
 
