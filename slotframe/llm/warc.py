@@ -1,20 +1,28 @@
-"""Web archives (WARC 1.1): writing records, and reading them back with segmented records
-put together and chunked transfer framing taken off."""
+"""Web archives (WARC): writing records, and reading those of any version 1.x with segmented
+records put together and chunked transfer framing taken off."""
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
+import re
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from slotframe.session import stored
 
+from slotframe.session import stored
+from slotframe.sources import fs
 
 # Every record begins with this line, and ends with an empty one after its block.
 MARK, END = b"WARC/1.1\r\n", b"\r\n\r\n"
+VERSION = re.compile(rb"WARC/1\.[0-9]+\r?\n")
+EMPTY_LINES = (b"\r\n", b"\n")
+PAGES = ("response", "revisit")
 SEGMENT_BYTES = 16 << 10
 CHUNK_BYTES = 8 << 10
 RECORD = "record_id string, type string, origin_id string, segment int, total_length long, refers_to string, digest string, length long, block binary"
@@ -26,7 +34,7 @@ def payload_digest(payload: bytes) -> str:
 
 def chunked(payload: bytes) -> bytes:
     """``payload`` in chunked transfer framing. A record mark inside it is cut by a chunk's
-    end, so readers may split archives at marks."""
+    end, for readers that look for marks instead of going by stated lengths."""
     parts = payload.split(MARK)
     parts = [MARK[1:] * (i > 0) + p + MARK[:1] * (i < len(parts) - 1) for i, p in enumerate(parts)]
     cut = (p[i : i + CHUNK_BYTES] for p in parts for i in range(0, len(p), CHUNK_BYTES))
@@ -104,36 +112,71 @@ def write_archives(pages: DataFrame, path: str) -> None:
 
 def read_records(spark: SparkSession, path: str, segmented: bool | None = None) -> DataFrame:
     """One row for each record of the archives under ``path``, of any size, plain or
-    gzipped; with ``segmented``, only the segments or only the records in one piece. A
-    block shorter than its stated length fails the job, naming the record."""
+    gzipped; with ``segmented``, only the segments or only the records in one piece.
 
-    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("record_id", pa.string()), ("type", pa.string()), ("origin_id", pa.string()), ("segment", pa.int32()),
-                            ("total_length", pa.int64()), ("refers_to", pa.string()), ("digest", pa.string()), ("length", pa.int64()), ("block", pa.binary())])
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([_parse(r.as_py()) for r in batch["record"]], schema)
-
-    lines = spark.read.option("lineSep", MARK.decode()).text(path).where("value != ''")
-    if segmented is not None:
-        head = F.lower(F.substring_index("value", "\r\n\r\n", 1))
-        lines = lines.where(F.contains(head, F.lit("\nwarc-segment-number:")) == segmented)
-    return lines.select(F.col("value").cast("binary").alias("record")).mapInArrow(parsed, RECORD)
-
-
-def _parse(record: bytes) -> dict:
-    head, _, rest = record.partition(b"\r\n\r\n")
-    named = (line.partition(":") for line in head.decode().split("\r\n"))
-    headers = {name.strip().lower(): value.strip() for name, _, value in named}
-    length = int(headers["content-length"])
-    if len(rest) < length:
-        raise ValueError(f"record {headers.get('warc-record-id')} has {len(rest)} of {length} bytes")
+    Each archive is one task's, which reads it record by record as their stated lengths say,
+    so a block may hold anything, record marks too. A block shorter than stated, and bytes
+    that belong to no record, fail the job, naming the archive.
+    """
+    schema = pa.schema([("record_id", pa.string()), ("type", pa.string()), ("origin_id", pa.string()), ("segment", pa.int32()),
+                        ("total_length", pa.int64()), ("refers_to", pa.string()), ("digest", pa.string()), ("length", pa.int64()), ("block", pa.binary())])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for archive in (name.as_py() for batch in batches for name in batch["path"]):
+            held, size = [], 0
+            for headers, block in archive_records(archive):
+                if segmented in (None, "warc-segment-number" in headers):
+                    held.append(_row(headers, block))
+                    size += len(block)
+                if size > 8 << 20 or len(held) == 10_000:
+                    yield pa.RecordBatch.from_pylist(held, schema)
+                    held, size = [], 0
+            yield pa.RecordBatch.from_pylist(held, schema)
+
+    archives = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).where("length > 0").select("path")
+    return archives.repartition("path").mapInArrow(read, RECORD)
+
+
+def archive_records(path: str) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers (names in lower case) and block of each record of one archive."""
+    with fs.open_input(path) as file:
+        zipped = file.read(2) == b"\x1f\x8b"
+    with fs.open_input(path) as file:
+        try:
+            yield from records_in(gzip.GzipFile(fileobj=file) if zipped else io.BufferedReader(file, 1 << 20))
+        except (ValueError, KeyError, EOFError) as error:
+            raise ValueError(f"{path}: {error}") from error
+
+
+def records_in(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    while line := stream.readline():
+        if line in EMPTY_LINES:
+            continue
+        if not VERSION.fullmatch(line):
+            raise ValueError(f"no record begins with {line[:40]!r}")
+        headers, name = {}, ""
+        while (line := stream.readline()) not in (*EMPTY_LINES, b""):
+            if line[:1] in b" \t":  # goes on from the line before
+                headers[name] += " " + line.decode().strip()
+                continue
+            name, _, value = line.decode().partition(":")
+            name = name.strip().lower()
+            headers[name] = value.strip()
+        length = int(headers["content-length"])
+        block = stream.read(length)
+        if len(block) < length:
+            raise ValueError(f"record {headers.get('warc-record-id')} has {len(block)} of {length} bytes")
+        yield headers, block
+
+
+def _row(headers: dict[str, str], block: bytes) -> dict:
     number, total = headers.get("warc-segment-number"), headers.get("warc-segment-total-length")
     return {
         "record_id": headers["warc-record-id"], "type": headers["warc-type"],
         "origin_id": headers.get("warc-segment-origin-id", headers["warc-record-id"]),
         "segment": number and int(number), "total_length": total and int(total),
         "refers_to": headers.get("warc-refers-to"),
-        "digest": headers.get("warc-payload-digest", "").removeprefix("sha1:") or None, "length": length, "block": rest[:length],
+        "digest": headers.get("warc-payload-digest", "").removeprefix("sha1:") or None, "length": len(block), "block": block,
     }
 
 
@@ -155,14 +198,15 @@ def join_segments(segments: DataFrame) -> DataFrame:
 def payload_of(block: bytes) -> tuple[int, bytes]:
     """Stated or actual length, and the bytes, of the payload of an HTTP response."""
     head, _, body = block.partition(b"\r\n\r\n")
-    headers = dict(line.lower().split(b": ", 1) for line in head.split(b"\r\n")[1:])
+    named = (line.lower().partition(b":") for line in head.split(b"\r\n")[1:])
+    headers = {name.strip(): value.strip() for name, _, value in named}
     if headers.get(b"transfer-encoding") == b"chunked":
         body = unchunked(body)
     return int(headers.get(b"content-length", len(body))), body
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """The pages in the archives under ``path``: ``record_id``, ``type``, ``refers_to``,
+    """The pages in the archives under ``path`` (not their requests and notes): ``record_id``, ``type``, ``refers_to``,
     ``payload`` (null for a revisit, which stores none), ``payload_bytes`` and
     ``payload_digest`` (of the full payload: worked out for a response, stated by a revisit),
     and ``complete``, false for records with missing segments, whose payload is null."""
@@ -184,7 +228,7 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     single = read_records(spark, path, segmented=False).select(
         "record_id", "type", "refers_to", "digest", F.array("block").alias("blocks"), F.lit(True).alias("complete")
     )
-    records = single.unionByName(join_segments(read_records(spark, path, segmented=True)))
+    records = single.unionByName(join_segments(read_records(spark, path, segmented=True))).where(F.col("type").isin(*PAGES) | ~F.col("complete"))
     return records.select(
         "record_id", "type", "refers_to", "complete", decoded("type", "digest", "blocks", "complete").alias("page")
     ).select("record_id", "type", "refers_to", "page.*", "complete")

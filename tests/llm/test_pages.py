@@ -1,13 +1,14 @@
 """Web archives and fingerprints on small texts made up for the tests."""
 
 import base64
+import gzip
 import hashlib
 
 import pytest
 from pyspark.sql import functions as F
 
 from slotframe.llm.merkle import edited_paragraphs, likeness, paragraph_digests, root_digest, section_digests
-from slotframe.llm.warc import MARK, SEGMENT_BYTES, chunked, mark_revisits, read_pages, unchunked, write_archives
+from slotframe.llm.warc import MARK, SEGMENT_BYTES, chunked, mark_revisits, read_pages, read_records, unchunked, write_archives
 
 PAYLOADS = [b"", None, b"<p>short</p>", "é".encode() * 40_000, MARK * 3 + b"x" + MARK, b"\r\n\r\n" * 9, b"WARC/1.1\r", bytes(range(256)) * 300]
 
@@ -42,6 +43,29 @@ def test_a_record_with_a_missing_segment_is_incomplete(spark, tmp_path):
     assert not found.complete and found.payload is None
 
 
+@pytest.mark.parametrize("version", [b"1.0", b"1.1"])
+@pytest.mark.parametrize("zipped", [False, True])
+def test_archives_of_others_are_read_whole(spark, tmp_path, version, zipped):
+    """Records of all kinds; two payloads hold what looks like the start of a record."""
+    bodies = [b"plain", b"WARC/1.0\r\nWARC-Type: response\r\n\r\n", b"", b"\r\n\r\n" + MARK * 2]
+    blocks = [("warcinfo", b"software: made up\r\nno colon here\r\n")] + [("response", b"HTTP/1.1 200 OK\r\nServer:x\r\nContent-Length: %d\r\n\r\n" % len(b) + b) for b in bodies]
+    records = [
+        b"WARC/%s\r\nWARC-Type: %s\r\nWARC-Record-ID: <urn:%d>\r\nX-Folded: a\r\n b\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (version, kind.encode(), i, len(block), block)
+        for i, (kind, block) in enumerate(blocks)
+    ]
+    (tmp_path / "a.warc").write_bytes(b"".join(map(gzip.compress, records)) if zipped else b"".join(records))
+    assert read_records(spark, str(tmp_path)).count() == 5
+    got = {r.record_id: bytes(r.payload) for r in read_pages(spark, str(tmp_path)).collect()}
+    assert got == {f"<urn:{i}>": body for i, body in enumerate(bodies, 1)}
+
+
+@pytest.mark.parametrize("tail", [b"left over", b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 9\r\n\r\nshort"])
+def test_bytes_of_no_record_fail_the_job(spark, tmp_path, tail):
+    (tmp_path / "a.warc").write_bytes(b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: x\r\nContent-Length: 0\r\n\r\n\r\n\r\n" + tail)
+    with pytest.raises(Exception, match="a.warc"):
+        read_records(spark, str(tmp_path)).collect()
+
+
 def test_the_largest_id_of_equal_payloads_is_kept(spark):
     pages = spark.createDataFrame([(1, "a"), (2, None), (3, "a"), (4, ""), (5, "b")], "page_id long, html string")
     assert {r.page_id: r.same_as for r in mark_revisits(pages, "page_id", "html").collect()} == {1: 3, 2: 4, 3: 3, 4: 4, 5: 5}
