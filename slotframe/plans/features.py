@@ -6,12 +6,10 @@ the spec or the input files change. Also the ordered tensor batches a trainer re
 from __future__ import annotations
 
 import hashlib
-import io
 import json
 import uuid
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +22,9 @@ from slotframe.operators.record import RECORD_KEY, top_k_elements
 from slotframe.operators.record import invalid_records as invalid_records_of
 from slotframe.operators.splits import ordinal
 from slotframe.plans.common import record_table, tagged, top_k_valid, train_rows, valid_rows
-from slotframe.session import checkpoint_dir
+from slotframe.session import checkpoint_dir, scratch_path, stored
 from slotframe.sources import fs
+from slotframe.sources.tensors import npy, read_tensor_files, write_tensor_files
 from slotframe.spec import JETS, SlotSpec
 
 SPLITS = ("train", "validation", "test")
@@ -194,13 +193,18 @@ def feature_stores(spark: SparkSession, tables_dir: str, sizes=(32, 8, 0)) -> Da
     return reduce(DataFrame.unionByName, stores)
 
 
+def positioned(features: DataFrame) -> DataFrame:
+    """``features`` with ``position``: each split's rows numbered from 0 in record order
+    (shard number, then row)."""
+    keyed = features.withColumn("_shard_index", F.coalesce(shard_order(), F.lit(-1)))
+    return ordinal(keyed, group=("split",), file_order=("_shard_index", "shard_file"), row="shard_row", out="position").drop("_shard_index")
+
+
 def tensor_batches_frame(features: DataFrame, batch_size: int = 10_000) -> DataFrame:
     """Ordered batches of one split's features: ``position`` is the record order
     (shard number, then row), batch b holds positions [b*size, (b+1)*size). A batch is
     bounded by ``batch_size`` rows, so each group is small whatever the split's size."""
-    keyed = features.withColumn("_shard_index", F.coalesce(shard_order(), F.lit(-1)))
-    positioned = ordinal(keyed, group=("split",), file_order=("_shard_index", "shard_file"), row="shard_row", out="position")
-    grouped = positioned.groupBy("split", F.floor(F.col("position") / batch_size).cast("int").alias("batch")).agg(
+    grouped = positioned(features).groupBy("split", F.floor(F.col("position") / batch_size).cast("int").alias("batch")).agg(
         F.array_sort(F.collect_list(F.struct("position", "x", "y"))).alias("_rows"),
         F.min("position").alias("first_position"),
         F.count(F.lit(1)).cast("int").alias("rows"),
@@ -216,22 +220,27 @@ def tensor_batches_frame(features: DataFrame, batch_size: int = 10_000) -> DataF
 
 
 def tensor_batches(spark: SparkSession, tables_dir: str, split: str = "train", batch_size: int = 10_000, k: int = 32) -> DataFrame:
-    """One split of the prepared features as ordered float32 batches."""
+    """One split of the prepared features as ordered float32 batches. They are also stored
+    as ``.npy`` bytes (``split, batch, x_npy, y_npy``) in a ``npy-batches-...`` folder under
+    the shared folder, for trainers to load."""
     if split not in SPLITS:
         raise ValueError(f"unknown split {split!r}; expected one of {', '.join(SPLITS)}")
-    return tensor_batches_frame(prepare_features(spark, tables_dir, k).where(F.col("split") == split), batch_size)
+    features = prepare_features(spark, tables_dir, k).where(F.col("split") == split)
+    batches = stored(tensor_batches_frame(features, batch_size), "tensor-batches")
+    batches_as_npy(batches).write.parquet(scratch_path(spark, "npy-batches"))
+    return batches
+
+
+def tensor_shards_dir(spark: SparkSession, tables_dir: str, k: int = 32) -> str:
+    return f"{features_dir(spark, tables_dir, k)}-files"
 
 
-def _npy(lists: pa.ListArray) -> bytes:
-    """Nested lists of equal lengths as one ``.npy`` array, reshaped from their buffer."""
-    sizes = [len(lists)]
-    while pa.types.is_list(lists.type):
-        lists = lists.flatten()
-        sizes.append(len(lists))
-    shape = [sizes[0], *(n // max(1, outer) for outer, n in zip(sizes, sizes[1:]))]
-    buf = io.BytesIO()
-    np.save(buf, lists.to_numpy(zero_copy_only=False).astype(np.float32).reshape(shape), allow_pickle=False)
-    return buf.getvalue()
+def write_tensor_shards(spark: SparkSession, tables_dir: str, k: int = 32, rows_per_file: int = 10_000) -> DataFrame:
+    """Writes the model inputs of all splits as ``.npy`` files in record order, for trainers
+    that read files and know no tables, and reads them back."""
+    root = tensor_shards_dir(spark, tables_dir, k)
+    write_tensor_files(positioned(prepare_features(spark, tables_dir, k)), root, rows_per_file)
+    return read_tensor_files(spark, root)
 
 
 def batches_as_npy(batches: DataFrame) -> DataFrame:
@@ -240,7 +249,7 @@ def batches_as_npy(batches: DataFrame) -> DataFrame:
 
     def encode(parts):
         for part in parts:
-            x, y = ([_npy(row.values) for row in part[c]] for c in ("x", "y"))
+            x, y = ([npy(row.values) for row in part[c]] for c in ("x", "y"))
             yield pa.RecordBatch.from_arrays(
                 [part["split"], part["batch"], pa.array(x, pa.binary()), pa.array(y, pa.binary())],
                 names=["split", "batch", "x_npy", "y_npy"],

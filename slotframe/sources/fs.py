@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import posixpath
 import shutil
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlsplit
 
@@ -90,9 +91,12 @@ def exists(path: str) -> bool:
 
 
 def write_text(path: str, text: str) -> None:
+    """Writes a small file in one step: readers see the old text or the new one."""
     filesystem, p = _resolve(path)
-    with filesystem.open_output_stream(p) as out:
+    new = f"{p}.{uuid.uuid4().hex}"
+    with filesystem.open_output_stream(new) as out:
         out.write(text.encode())
+    filesystem.move(new, p)
 
 
 def read_text(path: str) -> str | None:
