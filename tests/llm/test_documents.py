@@ -2,6 +2,8 @@
 
 import os
 import random
+import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -153,6 +155,26 @@ def test_whole_licence_texts_are_found(spark):
     assert got == {(n, i) for n, (_, i) in enumerate(held)}
 
 
+COMMON = "/usr/share/common-licenses"
+LONG = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only", "LGPL-2.1": "LGPL-2.1-only", "MPL-2.0": "MPL-2.0"}
+
+
+@pytest.mark.skipif(not os.path.isdir(COMMON), reason="this system keeps no licence texts")
+def test_line_breaks_of_a_licence_do_not_matter_but_its_words_do(spark):
+    """Whole licences wrapped anew, with an owner's statement before them; and made-up
+    changes of their terms, one of them on a line that begins with "(c)"."""
+    held = {i: open(f"{COMMON}/{name}", encoding="utf-8").read() for name, i in LONG.items()} | {i: TEXTS[i][0] for i in ("MIT", "Zlib", "Unlicense")}
+    wrapped = lambda text, width: "\n\n".join(textwrap.fill(part, width) for part in re.split(r"\n\s*\n", text))
+    texts = [(wrapped(text, width), i) for i, text in held.items() for width in (60, 80, 100, 100_000)]
+    texts += [("Copyright (c) 2019 Some One\n(c) 2020 Another\n\n" + text, i) for i, text in held.items()]
+    altered = [held["Apache-2.0"].replace("(c) You must retain", "(c) You may delete"), held["MIT"].replace("without restriction", "with restriction"),
+               "Copyright 2020 Some One\n\n" + held["GPL-3.0-only"].replace("You may not", "You may", 1)]
+    known = spark.createDataFrame(known_texts(), "license_id string, text string")
+    got = find_licenses(frame(spark, [t for t, _ in texts] + altered), known).where("line = 0").collect()
+    assert sorted((r.doc_id, r.license_id) for r in got) == [(n, i) for n, (_, i) in enumerate(texts)]
+    assert all(a not in held.values() for a in altered[:2])
+
+
 def test_benchmark_items_are_found_within_a_fifth_of_their_words(spark):
     items = [prose(n, 100 + n) for n in (14, 20, 33, 59)]
     def edited(text, n, seed):
