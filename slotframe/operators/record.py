@@ -16,6 +16,7 @@ from slotframe.functions import checks as C
 from slotframe.functions.labels import one_hot, one_hot_sql
 from slotframe.functions.record import split_of
 from slotframe.functions.sql import expr, q
+from slotframe.session import stored
 from slotframe.spec import JETS, SlotSpec
 
 RECORD_KEY = ("shard_file", "shard_row")
@@ -26,6 +27,14 @@ def distinct_records(df: DataFrame, key=RECORD_KEY) -> DataFrame:
     return df.dropDuplicates(list(key))
 
 
+def records_once(df: DataFrame, key=RECORD_KEY) -> DataFrame:
+    """One row per record key, for jobs that need whole records: only keys are counted, and
+    only the few records stored more than once are shuffled."""
+    key = list(key)
+    repeated = stored(df.groupBy(*key).count().where("count > 1").select(*key), "repeated-records")
+    return df.join(repeated, key, "left_anti").unionByName(df.join(repeated, key, "left_semi").dropDuplicates(key))
+
+
 def with_split(df: DataFrame) -> DataFrame:
     return df.withColumn("split", split_of("shard_file"))
 

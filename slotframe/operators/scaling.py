@@ -87,10 +87,14 @@ def fit_scales(df: DataFrame, spec: SlotSpec = JETS, k: int | None = None) -> li
     row = kept_ranges(df, spec, k).collect()
     if not row or row[0]["rows"] == 0:
         raise ValueError("cannot fit scales: the training split has no valid record")
-    r = row[0]
+    return scales_of(row[0], spec)
+
+
+def scales_of(ranges, spec: SlotSpec = JETS) -> list[tuple[int, str, str, float]]:
+    """The scales that one row of :func:`kept_ranges` gives, in feature order."""
     out = []
     for i, f in enumerate(spec.features):
-        vmin, vmax = float(r[f"{f}__min"]), float(r[f"{f}__max"])
+        vmin, vmax = float(ranges[f"{f}__min"]), float(ranges[f"{f}__max"])
         kind = spec.kind_of(f)
         scale = vmax if kind == "positive" else 0.5 * (vmax - vmin)
         out.append((i, f, kind, scale))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotframe.session import read_table
+from slotframe.session import read_table, scratch_path, stored
 from slotframe.sources import files as fl
 
 
@@ -30,8 +30,12 @@ def checksum_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Members of every delivery archive, with the safety verdict."""
-    return fl.archive_members(_listing(spark, tables_dir), strict=True).drop("readable")
+    """Members of every delivery archive, with the safety verdict. Those that needn't be refused
+    are extracted, each archive's into a folder of its own under an ``extracted-...`` folder
+    of the shared one."""
+    members = fl.archive_members(_listing(spark, tables_dir), strict=True).drop("readable")
+    stored(fl.extract_members(_listing(spark, tables_dir), scratch_path(spark, "extracted")), "extracted-members")
+    return members
 
 
 def fetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from slotframe.functions import arrays as A
 from slotframe.functions.digest import value_digest
 from slotframe.functions.labels import decode_flags_sql
+from slotframe.functions.record import split_is
 from slotframe.functions.sql import expr, q
 from slotframe.operators import blocks as bl
-from slotframe.operators.record import observable_columns
+from slotframe.operators.record import RECORD_KEY, observable_columns, records_once
+from slotframe.operators.similar import similar_records
 from slotframe.plans.common import record_table
 from slotframe.plans.raw import with_layout
 from slotframe.plans.sqltext import FEATURES as _features
@@ -86,6 +88,18 @@ def mirror_reconcile(spark: SparkSession, tables_dir: str, spec: SlotSpec = JETS
     return reconcile(with_layout(spark, tables_dir, spec), record_table(spark, tables_dir), spec)
 
 
+def similar_jets(record: DataFrame, least: int = 50, spec: SlotSpec = JETS) -> DataFrame:
+    """Test jets that also stand in train almost unchanged: at least ``least`` of their
+    observables agree within 1 %."""
+    rows = record.select(*RECORD_KEY, *spec.observables)
+    test, train = (records_once(rows.where(split_is(split))) for split in ("test", "train"))
+    found = similar_records(test, train, RECORD_KEY, spec.observables, least)
+    return found.select(
+        F.col("left_shard_file").alias("test_file"), F.col("left_shard_row").alias("test_row"),
+        F.col("right_shard_file").alias("train_file"), F.col("right_shard_row").alias("train_row"), "agreeing",
+    )
+
+
 # -- DuckDB statement of the result (tests) ------------------------------------------
 
 _RAW_FLAGS = ", ".join(f"scalars[list_position(jet_names, '{f}')]" for f in ("j_g", "j_q", "j_w", "j_z", "j_t"))
@@ -115,3 +129,4 @@ SELECT coalesce(r.source_file, c.source_file) AS source_file, coalesce(r.source_
        CASE WHEN r.raw_n = 1 AND c.record_rows = 1
             THEN coalesce(r.lists = c.lists AND r.obs = c.obs AND r.label = c.label, false) END AS same_values
 FROM raw_side r FULL JOIN record_side c ON r.source_file = c.source_file AND r.source_row = c.source_row"""
+

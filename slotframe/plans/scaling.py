@@ -215,6 +215,12 @@ PREPARE_FEATURES_SQL = f"""SELECT split, shard_file, shard_row,
        list_transform(range(5), lambda c: (c = label)::FLOAT) AS y
 FROM ({_SCALED_LISTS_SQL})"""
 
+# The same rows by their place in files of 10,000, in record order.
+TENSOR_SHARDS_SQL = f"""SELECT split, (position // 10000)::INT AS file, (position % 10000)::INT AS row, x, y
+FROM (SELECT *, row_number() OVER (PARTITION BY split
+        ORDER BY coalesce(try_cast(regexp_extract(shard_file, '^[^-/]+-([0-9]+)-of-', 1) AS INT), -1), shard_file, shard_row) - 1 AS position
+      FROM ({PREPARE_FEATURES_SQL}))"""
+
 SCALED_RANGE_AUDIT_SQL = "WITH scaled AS (" + _SCALED_LISTS_SQL + ")\n" + "\nUNION ALL\n".join(
     f"""SELECT split, '{f}' AS feature, count(*)::BIGINT AS n_values,
        count(*) FILTER (abs(v) > 1)::BIGINT AS n_outside, max(abs(v))::DOUBLE AS max_abs

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slotframe.functions.sql import expr
 from slotframe.operators import shapes
-from slotframe.plans.common import record_table
+from slotframe.operators import subjets as sj
+from slotframe.operators.record import RECORD_KEY, records_once
+from slotframe.plans.common import record_table, tagged
 from slotframe.plans.sqltext import FEATURES, RECORDS, no_bad_element
 
 
@@ -19,6 +22,15 @@ def jet_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shapes.images(record_table(spark, tables_dir))
 
 
+def cluster_subjets(spark: SparkSession, tables_dir: str, radius: float = 0.2) -> DataFrame:
+    """The subjets of each jet, which show the two prongs of W and Z and the three of top.
+    Jets without usable momenta and positions are left out."""
+    lists = ("j1_pt", "j1_etarel", "j1_phirel")
+    finite = " AND ".join(f"forall({c}, _v -> _v IS NOT NULL AND NOT isnan(_v) AND abs(_v) < float('inf')) AND size({c}) = size(j1_pt)" for c in lists)
+    jets = record_table(spark, tables_dir).select(*RECORD_KEY, *lists).where(expr(f"{finite} AND forall(j1_pt, _v -> _v > 0)"))
+    return sj.cluster_subjets(tagged(records_once(jets)), *lists, ["split", *RECORD_KEY], radius)
+
+
 # -- DuckDB statements of the results (tests) ----------------------------------------
 
 def _complete(lists) -> str:

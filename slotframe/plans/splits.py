@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotframe.functions.record import shard_order, split_is
+from slotframe.operators import epochs as ep
+from slotframe.operators import holdout as ho
 from slotframe.operators import splits as sp
 from slotframe.operators.blocks import BLOCK_KEY
-from slotframe.session import read_table, scratch_path
+from slotframe.operators.record import RECORD_KEY
+from slotframe.plans.common import record_table
+from slotframe.plans.raw import decode_label
+from slotframe.session import read_table, scratch_path, stored
+
+log = logging.getLogger(__name__)
 
 
 def _distinct_keys(spark, tables_dir) -> DataFrame:
@@ -25,6 +35,29 @@ def seeded_split(spark: SparkSession, tables_dir: str, archive: str = "train", s
     return sp.seeded_split(keys, seed=seed, fraction=fraction)
 
 
+def grouped_split(spark: SparkSession, tables_dir: str, archive: str = "train") -> DataFrame:
+    """A fifth of the archive's jets held out by whole source files with all classes balanced.
+    The jets per split and class are logged, and stored under the shared folder."""
+    jets = decode_label(spark, tables_dir).where(F.col("archive") == archive).select("source_file", "source_row", "label")
+    split = ho.grouped_split(stored(jets, "labelled-jets"), "source_file", "label")
+    report = stored(split.groupBy("split", "label").agg(F.count(F.lit(1)).alias("jets")), "grouped-split-report")
+    for row in report.orderBy("split", "label").collect():  # a row a split and class
+        log.info("%s, class %d: %d jets", row["split"], row["label"], row["jets"])
+    return split
+
+
+def epoch_order(spark: SparkSession, tables_dir: str, seed: int = 42, epochs=(0, 1, 2)) -> DataFrame:
+    """The train records in a new random order for each epoch."""
+    rows = numbered_records(record_table(spark, tables_dir).where(split_is("train")))
+    return ep.epoch_orders(rows, rows.count(), seed, epochs).select(F.col("epoch").cast("int"), "position", *RECORD_KEY)
+
+
+def numbered_records(record: DataFrame) -> DataFrame:
+    """The distinct record keys with ``ordinal``, their number in record order."""
+    keys = record.select(*RECORD_KEY).distinct().select(*RECORD_KEY, F.lit(0).alias("_all"), F.coalesce(shard_order(), F.lit(-1)).alias("_shard"))
+    return stored(sp.ordinal(keys, group=("_all",), file_order=("_shard", "shard_file"), row="shard_row").select("ordinal", *RECORD_KEY), "numbered-records")
+
+
 def legacy_split(spark: SparkSession, tables_dir: str, archive: str = "train", seed: int = 42, fraction: float = 0.2) -> DataFrame:
     """The legacy train/validation membership and row order of earlier record releases: a seeded
     sequential permutation of the archive's ordinals, applied by an equi-join."""

@@ -29,7 +29,7 @@ MISSING, LIMIT = -2e38, 1e38
 def labelled_vectors(df: DataFrame, spec: SlotSpec = JETS) -> DataFrame:
     """Distinct records with a valid label: ``split``, the key, ``label`` and the observables
     as ``features``."""
-    names = observable_columns(df, spec)
+    names = list(spec.observables) or observable_columns(df, spec)
     numbers = [
         expr(f"CASE WHEN {q(n)} IS NULL OR isnan({q(n)}) THEN {MISSING}D ELSE greatest(least({q(n)}, {LIMIT}D), -{LIMIT}D) END", n)
         for n in names

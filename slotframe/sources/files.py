@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotframe.session import stored
 from slotframe.sources import fs
 
 # Block files of one archive: jetImage_<anything>_150p_<anything>.h5, case-sensitive.
@@ -198,10 +199,9 @@ def archive_members(listing: DataFrame, strict: bool = True, root: str | None =
     ``root/path`` instead, so their size is not bounded by one value."""
     tars = listing.where(F.col("path").endswith(".tar.gz"))
     if "content" in tars.columns:
-        archives = tars.select("path", "content")
+        archives = tars.select("path", "content")  # the bytes stay where they are
     else:
-        archives = tars.select("path", F.lit(None).cast("binary").alias("content"))
-    archives = archives.repartition(F.col("path"))
+        archives = tars.select("path", F.lit(None).cast("binary").alias("content")).repartition("path")
 
     def expand(it):
         cols = ["archive_path", "member_index", "name", "type", "size", "link_target", "refused", "readable"]
@@ -253,7 +253,7 @@ def fetch_plan(listing: DataFrame, manifest: DataFrame) -> DataFrame:
     paths = tar_listed.select("path").unionByName(tar_manifest.select("path")).distinct()
     md5 = tar_listed.select("path", F.md5("content").alias("_actual"))
     expected = tar_manifest.select("path", stated_md5().alias("_expected")).dropDuplicates(["path"])
-    members = archive_members(tar_listed, strict=False)
+    members = stored(archive_members(tar_listed, strict=False), "archive-members")  # used twice, read once
     safe_h5 = members.where(
         F.col("readable")
         & (F.col("type") == "file")

@@ -4,11 +4,15 @@ import datetime as dt
 import hashlib
 import io
 import os
+import posixpath
 import tarfile
 
 import pytest
 
+from slotframe.plans import files as jobs
+from slotframe.session import checkpoint_dir
 from slotframe.sources import files as fl
+from slotframe.sources import fs
 
 LISTING = "path string, archive string, length bigint, modification_time timestamp, content binary"
 T0 = dt.datetime(2025, 1, 1)
@@ -164,3 +168,12 @@ def test_block_files_are_read_in_row_ranges(spark, tmp_path):
     assert np.array_equal(np.array([r["scalars"] for r in out]), scalars)
     (n,) = scan_names(files).collect()
     assert n["source_file"] == "jetImage_0_150p_0_10" and n["particle_names"] == names and n["jet_names"] == jets
+
+
+def test_the_archive_job_extracts_what_it_need_not_refuse(spark, sf001):
+    before = {path for path, _ in fs.list_files(checkpoint_dir(spark))}
+    members = jobs.archive_members(spark, sf001).collect()
+    written = {path: size for path, size in fs.list_files(checkpoint_dir(spark)) if path not in before and "/extracted-" in path and "/extracted-members-" not in path}
+    safe = {(posixpath.basename(r.archive_path)[:-7], posixpath.normpath(r.name.lstrip("/"))): r.size for r in members if not r.refused and r.type == "file"}
+    found = {tuple(path.split("/extracted-")[1].split("/", 2)[1:]): size for path, size in written.items()}
+    assert safe and safe.items() <= found.items()
