@@ -9,6 +9,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -177,6 +178,18 @@ def _gram_hashes(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray
     return out
 
 
+def benchmark_blocks(benchmark: DataFrame, item_col: str, text_col: str, most: float) -> Iterator[tuple[Broadcast, pa.DataType]]:
+    """The benchmark in blocks of bounded size, each sent to all tasks ready to be looked up,
+    with the type of the item ids."""
+    items = benchmark.select(F.col(item_col).alias("item"), F.col(text_col).alias("text")).where("text IS NOT NULL")
+    n, size = items.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    blocks = max(1, math.ceil(n / BLOCK_ITEMS), math.ceil(size / BLOCK_BYTES))
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).toArrow()
+        known = Benchmark(rows["item"].to_pylist(), rows["text"].to_pylist(), most)
+        yield benchmark.sparkSession.sparkContext.broadcast(known), rows.schema.field("item").type
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                             item_col: str = "item_id", item_text_col: str = "text", most: float = 0.2) -> DataFrame:
     """One row for each document and benchmark item that occurs in it with at most ``most``
@@ -190,25 +203,19 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
     blocks of bounded size, each compared with all documents in one pass without a
     shuffle. Null texts and items without words match nothing.
     """
-    spark = docs.sparkSession
-    items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("text IS NOT NULL")
-    n, size = items.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    blocks = max(1, math.ceil(n / BLOCK_ITEMS), math.ceil(size / BLOCK_BYTES))
     packed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
     id_type = packed.schema["id"].dataType.simpleString()
-    item_type = items.schema["item"].dataType.simpleString()
+    item_type = benchmark.schema[item_col].dataType.simpleString()
     result = None
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).toArrow()
-        known = spark.sparkContext.broadcast(Benchmark(rows["item"].to_pylist(), rows["text"].to_pylist(), most))
+    for known, kind in benchmark_blocks(benchmark, item_col, item_text_col, most):
 
-        def searched(batches: Iterator[pa.RecordBatch], known=known, schema=rows.schema) -> Iterator[pa.RecordBatch]:
+        def searched(batches: Iterator[pa.RecordBatch], known=known, kind=kind) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids = batch["id"]
                 found = known.value.search(batch["text"].to_pylist())
                 row, item, edits, end, n = np.array(found, np.int64).reshape(-1, 5).T
                 yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(row)), pa.array([known.value.ids[i] for i in item], schema.field("item").type),
+                    [ids.take(pa.array(row)), pa.array([known.value.ids[i] for i in item], kind),
                      pa.array(edits), pa.array(n), pa.array(end)],
                     names=["id", "item_id", "edits", "item_words", "last_word"],
                 )
@@ -218,9 +225,19 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
     return result.withColumnRenamed("id", id_col)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` without those that hold a benchmark item. Rows without an id stay."""
-    return docs.join(find_benchmark_passages(docs, benchmark, id_col).select(id_col), id_col, "left_anti")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", most: float = 0.2) -> DataFrame:
+    """``docs`` without those that hold a benchmark item (see ``find_benchmark_passages``). Rows
+    are dropped where they are read, so nothing is shuffled, and each is judged by its text
+    alone, whatever its id. Null texts stay."""
+    for known, _ in benchmark_blocks(benchmark, item_col, item_text_col, most):
+
+        def kept(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = {row for row, *_ in known.value.search([text or "" for text in batch[text_col].to_pylist()])}
+                yield batch.filter(pa.array([row not in found for row in range(len(batch))], pa.bool_()))
+
+        docs = docs.mapInArrow(kept, docs.schema)
+    return docs
 
 
 def benchmark_leaks(spark, tables_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ SPACE_MARK = "▁"
 # Spaces with the word after them: no token reaches from one of these into the next.
 UNIT = re.compile(" +[^ ]*")
 UNIT_START = re.compile("(?<=[^ ]) ")
-REMEMBERED = 500_000
+# How many units a task remembers, and how long they may be: text without spaces is one unit.
+REMEMBERED, LONGEST = 500_000, 64
 
 
 def splits_at_spaces(model: SentencePieceProcessor) -> bool:
@@ -45,17 +46,19 @@ def whole_tokens(model: SentencePieceProcessor) -> frozenset[str]:
 
 class UnitCounts(dict):
     """Number of tokens of units. Those known to be one token are there from the start; the
-    model merges the others when they first occur, and they are remembered."""
+    model merges the others when they first occur, and short ones are remembered."""
 
     def __init__(self, model: SentencePieceProcessor, whole: frozenset[str]):
         super().__init__(dict.fromkeys(whole, 1))
         self.model, self.whole = model, whole
 
     def __missing__(self, unit: str) -> int:
-        if len(self) > REMEMBERED:
-            self.clear()
-            self.update(dict.fromkeys(self.whole, 1))
-        self[unit] = count = len(self.model.encode(unit[1:]))
+        count = len(self.model.encode(unit[1:]))
+        if len(unit) <= LONGEST:
+            if len(self) > REMEMBERED:
+                self.clear()
+                self.update(dict.fromkeys(self.whole, 1))
+            self[unit] = count
         return count
 
     def of_text(self, text: str) -> int:

@@ -175,6 +175,14 @@ def test_line_breaks_of_a_licence_do_not_matter_but_its_words_do(spark):
     assert all(a not in held.values() for a in altered[:2])
 
 
+def test_rows_without_an_id_are_judged_by_their_text(spark):
+    item = "seven small boats left the harbour before the rain came down"
+    rows = [(None, item, "a"), (None, "nothing of it", "b"), (1, None, "c"), (1, f"so {item} again", "d"), (1, "", "e")]
+    benchmark = spark.createDataFrame([("q", item), ("r", None)], "item_id string, text string")
+    kept = drop_contaminated(spark.createDataFrame(rows, "doc_id long, text string, item string"), benchmark)
+    assert sorted(r.item for r in kept.collect()) == ["b", "c", "e"] and kept.columns == ["doc_id", "text", "item"]
+
+
 def test_benchmark_items_are_found_within_a_fifth_of_their_words(spark):
     items = [prose(n, 100 + n) for n in (14, 20, 33, 59)]
     def edited(text, n, seed):
