@@ -1,5 +1,5 @@
-"""How the values of features are distributed: the largest gap between two splits, and
-quantiles from small summaries kept for each shard."""
+"""How the values of features are distributed: the largest gap between two splits, how well
+a feature tells classes apart, and quantiles from small summaries kept for each shard."""
 
 from __future__ import annotations
 
@@ -35,11 +35,11 @@ def _values(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return rows[known], numbers[known]
 
 
-def _counts(df: DataFrame, features: Sequence[str], inside: DataFrame | None = None) -> DataFrame:
+def _counts(df: DataFrame, features: Sequence[str], inside: DataFrame | None = None, dropped_bits: int = LOW_BITS) -> DataFrame:
     """``split, feature, key, n``: how often values occur, told apart by their upper bits; or,
     ``inside`` given ranges (``feature, key``), by the lower bits of the values in those.
     Values are counted where they are, so at most 65,536 rows a task, split and feature or
-    range are shuffled."""
+    range are shuffled. Without ``dropped_bits``, every value is counted by itself."""
     wanted = None
     if inside is not None:
         ranges = inside.toPandas()  # at most 65,536 for each feature
@@ -53,7 +53,7 @@ def _counts(df: DataFrame, features: Sequence[str], inside: DataFrame | None = N
                 rows, numbers = _values(batch[feature])
                 keys = value_keys(numbers)
                 if wanted is None:
-                    keys >>= LOW_BITS
+                    keys >>= dropped_bits
                 else:
                     chosen = np.isin(keys >> LOW_BITS, wanted.value.get(feature, ()))
                     rows, keys = rows[chosen], keys[chosen]
@@ -115,6 +115,48 @@ def split_distance(df: DataFrame, features: Sequence[str], baseline: str = "trai
     return joined.select("split", "feature", count("n"), count("n_train"), F.greatest("ends", "inner").alias("distance"))
 
 
+def class_separation(df: DataFrame, features: Sequence[str], n_classes: int) -> DataFrame:
+    """How well each feature (a number) alone tells each class of ``label`` from the others:
+    ``label, feature, n_class, n_other, auc``. ``auc`` is the share, among all pairs of a value
+    of the class and one of another class, in which the class's value is larger, equal values
+    counting half; it is null without values on either side. Nulls and NaN are left out, as are
+    labels that aren't a class. Values are compared as 32-bit floats.
+
+    Pairs are never formed: a value beats all smaller ones, whose number is a running count.
+    Counts run over ranges of values first and then inside each range, which holds at most
+    65,536 different values, so no feature is sorted in one task.
+    """
+    classes = range(n_classes)
+    rows = df.where(F.col("label").between(0, n_classes - 1)).select(F.col("label").cast("string").alias("split"), *features)
+    of_class = lambda c: F.sum(F.when(F.col("split") == str(c), F.col("n")).otherwise(0)).alias(f"n{c}")
+    values = _counts(rows, features, dropped_bits=0).groupBy("feature", F.shiftright("key", LOW_BITS).alias("range"), "key").agg(*map(of_class, classes))
+    values = stored(values, "class-counts")
+
+    def before(order: str, *by: str):
+        window = Window.partitionBy("feature", *by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return lambda c: F.coalesce(F.sum(f"n{c}").over(window), F.lit(0))
+
+    lower, smaller = before("range"), before("key", "range")
+    ranges = values.groupBy("feature", "range").agg(*(F.sum(f"n{c}").alias(f"n{c}") for c in classes))
+    ranges = ranges.select("feature", "range", *(lower(c).alias(f"lower{c}") for c in classes))
+    placed = values.select("*", *(smaller(c).alias(f"smaller{c}") for c in classes)).join(ranges, ["feature", "range"])
+
+    def wins(c: int):
+        beaten = sum(F.col(f"lower{o}") + F.col(f"smaller{o}") + F.col(f"n{o}") / 2 for o in classes if o != c)
+        return F.sum(F.col(f"n{c}") * beaten).alias(f"wins{c}")
+
+    found = placed.groupBy("feature").agg(*(F.sum(f"n{c}").alias(f"n{c}") for c in classes), *map(wins, classes))
+    every = df.sparkSession.createDataFrame([(f,) for f in features], "feature string").join(found, "feature", "left")
+    count = lambda c: F.coalesce(f"n{c}", F.lit(0))
+    one = lambda c: F.struct(
+        F.lit(c).cast("tinyint").alias("label"), count(c).alias("n_class"), sum(count(o) for o in classes if o != c).alias("n_other"), F.col(f"wins{c}").alias("wins")
+    )
+    pairs = F.col("n_class").cast("double") * F.col("n_other")
+    return every.select("feature", F.inline(F.array(*map(one, classes)))).select(
+        "label", "feature", "n_class", "n_other", F.when(pairs > 0, F.col("wins") / pairs).alias("auc")
+    )
+
+
 def store_summaries(df: DataFrame, features: Sequence[str], path: str) -> None:
     """Stores a quantile summary of every feature (a number, or a list of numbers) for each
     ``shard_file`` of ``df`` in a folder of its own under ``path``. Shards stored before and

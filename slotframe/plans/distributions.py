@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotframe.functions.record import split_of
+from slotframe.functions.record import split_is, split_of
 from slotframe.operators import distributions as ds
-from slotframe.operators.record import records_once
+from slotframe.operators.record import RECORD_KEY, records_once
 from slotframe.plans.common import record_table, tagged
 from slotframe.plans.sqltext import RECORDS
 from slotframe.session import scratch_path
@@ -29,7 +29,14 @@ def feature_sketches(spark: SparkSession, tables_dir: str, spec: SlotSpec = JETS
     return ds.stored_quantiles(spark, path, F.array(split_of("shard_file"), F.lit("all")), QUANTILES)
 
 
-# -- DuckDB statement of the result (tests) ------------------------------------------
+def observable_power(spark: SparkSession, tables_dir: str, spec: SlotSpec = JETS) -> DataFrame:
+    """How well each jet observable alone tells each class of the train split from the others,
+    to choose a tagger's inputs."""
+    train = record_table(spark, tables_dir).where(split_is("train")).select(*RECORD_KEY, "label", *spec.observables)
+    return ds.class_separation(records_once(train), spec.observables, spec.n_classes)
+
+
+# -- DuckDB statements of the results (tests) ----------------------------------------
 
 _LONG = "\nUNION ALL\n".join(
     [f"SELECT split, '{f}' AS feature, {f} AS v FROM records" for f in JETS.observables]
@@ -46,3 +53,20 @@ cumulated AS (SELECT split, feature, sum(n) OVER w AS n_to, sum(t) OVER w AS t_t
 SELECT split, feature, max(n)::BIGINT AS n, max(t)::BIGINT AS n_train,
        CASE WHEN max(n) > 0 AND max(t) > 0 THEN max(abs(n_to / n - t_to / t)) END AS distance
 FROM cumulated GROUP BY split, feature"""
+
+# Ranks instead of running counts: a class's mean rank among all values gives its share of wins.
+_OBSERVED = "\nUNION ALL\n".join(f"SELECT label, '{f}' AS feature, {f} + 0 AS v FROM train" for f in JETS.observables)
+OBSERVABLE_POWER_SQL = f"""WITH {RECORDS},
+train AS (SELECT * FROM records WHERE split = 'train' AND label BETWEEN 0 AND {JETS.n_classes - 1}),
+ranked AS (SELECT label, feature,
+    rank() OVER (PARTITION BY feature ORDER BY v) + (count(*) OVER (PARTITION BY feature, v) - 1) / 2 AS r
+  FROM ({_OBSERVED}) WHERE v IS NOT NULL AND NOT isnan(v)),
+sums AS (SELECT feature, label, count(*) AS n, sum(r) AS r FROM ranked GROUP BY ALL),
+wanted AS (SELECT c.label::TINYINT AS label, f.feature
+  FROM range({JETS.n_classes}) c(label), unnest([{", ".join(f"'{f}'" for f in JETS.observables)}]) f(feature)),
+sized AS (SELECT w.label, w.feature, coalesce(s.n, 0) AS n_class, s.r,
+    sum(coalesce(s.n, 0)) OVER (PARTITION BY w.feature) - coalesce(s.n, 0) AS n_other
+  FROM wanted w LEFT JOIN sums s USING (label, feature))
+SELECT label, feature, n_class::BIGINT AS n_class, n_other::BIGINT AS n_other,
+       CASE WHEN n_class > 0 AND n_other > 0 THEN (r - n_class * (n_class + 1) / 2) / (n_class * n_other) END AS auc
+FROM sized"""

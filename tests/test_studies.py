@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from slotframe.operators.distributions import split_distance, store_summaries, stored_quantiles
+from slotframe.operators.distributions import class_separation, split_distance, store_summaries, stored_quantiles
 from slotframe.operators.epochs import epoch_orders, epoch_stretch
 from slotframe.operators.holdout import balanced_holdout, grouped_split
 from slotframe.operators.similar import similar_records
@@ -107,6 +107,28 @@ def test_record_distances_equal_their_statement(spark, tables, request):
     assert_same_rows(distributions.split_distance(spark, path).toPandas(), duck(path).execute(distributions.SPLIT_DISTANCE_SQL).fetchdf(), ["split", "feature"])
 
 
+def test_separation_equals_a_count_of_all_pairs(spark):
+    rng = random.Random(3)
+    value = lambda shift: rng.choice(ODD_VALUES) if rng.random() < 0.3 else np.float32(rng.gauss(shift, 1)).item()
+    labels = [rng.choice([0, 0, 1, 2, 7, None]) for _ in range(300)]
+    rows = [(label, value(label or 0), None) for label in labels]
+    df = spark.createDataFrame(rows, "label tinyint, one float, none float")
+    got = {(r.label, r.feature): r for r in class_separation(df, ["one", "none"], 4).collect()}
+    assert len(got) == 8 and all(got[c, "none"][2:] == (0, 0, None) for c in range(4))
+    known = [(label, v) for label, v, _ in rows if label in (0, 1, 2) and v is not None and v == v]
+    for c in range(4):
+        own, other = ([v for label, v in known if (label == c) == same] for same in (True, False))
+        wins = sum((a > b) + (a == b) / 2 for a in own for b in other)
+        assert got[c, "one"][2:] == (len(own), len(other), pytest.approx(wins / len(own) / len(other), abs=1e-14) if own else None)
+    assert {r.auc for r in class_separation(df.limit(0), ["one"], 4).collect()} == {None}
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_observable_power_equals_its_statement(spark, tables, request):
+    path = request.getfixturevalue(tables)
+    assert_same_rows(distributions.observable_power(spark, path).toPandas(), duck(path).execute(distributions.OBSERVABLE_POWER_SQL).fetchdf(), ["label", "feature"])
+
+
 def test_quantiles_come_from_stored_summaries_within_their_error(spark, tmp_path):
     draw = np.random.default_rng(1)
     data = {f"s-{i}": draw.normal(i, 1 + i, 4000).astype(np.float32) for i in range(8)}
