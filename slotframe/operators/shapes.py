@@ -6,9 +6,9 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, DoubleType
 
 from slotframe.functions import arrays as A
 from slotframe.functions import checks as C
@@ -18,6 +18,8 @@ from slotframe.spec import JETS, SlotSpec
 
 # Rows of the pair matrix computed at once, which bounds memory for very long jets.
 PAIR_ROWS = 1024
+# Jets whose pairs are held at once when whole batches are summarised.
+BATCH_JETS = 512
 
 
 def _pair_sum(pt: np.ndarray, eta: np.ndarray, phi: np.ndarray) -> float:
@@ -110,3 +112,41 @@ def images(df: DataFrame, side: int = 100) -> DataFrame:
         ),
         "label",
     ).dropDuplicates(list(RECORD_KEY))
+
+
+def _prongs(pt: np.ndarray, eta: np.ndarray, phi: np.ndarray) -> np.ndarray:
+    """A row of numbers for each jet (a row of slots) that show how many prongs it has and how
+    heavy it is. Empty slots have no pT and so no weight."""
+    total = pt.sum(axis=1, keepdims=True)
+    share = np.divide(pt, total, out=np.zeros_like(pt), where=total > 0)
+    apart = np.hypot(eta[:, :, None] - eta[:, None], phi[:, :, None] - phi[:, None])
+    pairs = share[:, :, None] * share[:, None]
+    half, one, two = ((pairs * apart**power).sum(axis=(1, 2)) for power in (0.5, 1, 2))
+    three = (pairs * apart * (apart @ (share[:, :, None] * apart))).sum(axis=(1, 2))
+    leading = -np.sort(-share, axis=1)[:, :4]
+    leading = np.pad(leading, ((0, 0), (0, 4 - leading.shape[1])))
+    return np.column_stack([
+        (pt > 0).sum(axis=1), total, np.sqrt((share**2).sum(axis=1)), half, one, two, total[:, 0] * np.sqrt(two),
+        three, three / np.maximum(one, 1e-12) ** 2, three / np.maximum(one, 1e-12) ** 3, leading,
+    ])
+
+
+def prongs(x: str, scales: dict[str, float], spec: SlotSpec = JETS) -> Column:
+    """14 numbers for each jet of a column of scaled slots: its constituents and pT, how its pT
+    is spread over pairs and triples of constituents, its mass in the limit of narrow jets, and
+    the shares of its four leading constituents. ``scales`` are the features' divisors. Numbers
+    that can't be computed are NaN."""
+    wanted = [(spec.features.index(f), scales[f]) for f in ("j1_pt", "j1_etarel", "j1_phirel")]
+    width = len(spec.features)
+
+    @F.arrow_udf(ArrayType(DoubleType()))
+    def summary(column: pa.Array) -> pa.Array:
+        found = []
+        with np.errstate(all="ignore"):
+            for first in range(0, len(column), BATCH_JETS):
+                part = column.slice(first, BATCH_JETS)
+                slots = part.flatten().flatten().to_numpy(zero_copy_only=False).reshape(len(part), -1, width)
+                found += _prongs(*(slots[:, :, i].astype(np.float64) * scale for i, scale in wanted)).tolist()
+        return pa.array(found, pa.list_(pa.float64()))
+
+    return summary(x)
