@@ -1,4 +1,4 @@
-"""Passages that repeat across documents, found by MinHash banding of short paragraphs."""
+"""Passages that repeat across documents, found by the shingles that short paragraphs share."""
 
 from __future__ import annotations
 
@@ -21,15 +21,24 @@ SHINGLE = 5
 # neighbouring ones. So any passage of PARAGRAPH + SPREAD - 1 = 50 words has one inside,
 # the same wherever the passage was pasted: lines often don't begin or end with it.
 PARAGRAPH, SPREAD = 24, 27
+INSIDE = PARAGRAPH - SHINGLE + 1
+# Up to this many different paragraphs with one shingle are compared as they are; more are
+# looked up again by their rarest shingles.
+CROWD = 200
 MIX = np.uint64(0x9E3779B97F4A7C15)
+NONE = np.uint64(2**64 - 1)
 
 
-def bands_for(similarity: float, recall: float) -> int:
-    """How many bands of one row find a pair of this Jaccard similarity with the given
-    probability: each band's smallest hash is shared with the probability of the similarity.
-    Rows would cut false candidates, but paragraphs of unlike texts share next to no
-    five-word shingles."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity))
+def keys_for(similarity: float) -> int:
+    """How many of its shingles a paragraph must be found by. Two sets with this Jaccard
+    similarity differ so little that, in any one order of all shingles, their first ones
+    overlap: at most this many less one of a set are missing in the other."""
+    return math.floor((1 - similarity) * INSIDE + 1e-9) + 1
+
+
+def most_apart(similarity: float) -> int:
+    """How many shingles at most stand in only one of two sets that are this similar."""
+    return math.floor((1 - similarity) / (1 + similarity) * 2 * INSIDE + 1e-9)
 
 
 def shingle_hashes(text: str) -> np.ndarray:
@@ -54,78 +63,166 @@ def paragraph_starts(shingles: np.ndarray) -> np.ndarray:
 
 
 def _inside(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    return shingles[starts[:, None] + np.arange(PARAGRAPH - SHINGLE + 1)]
+    return shingles[starts[:, None] + np.arange(INSIDE)]
+
+
+def _sets(inside: np.ndarray) -> np.ndarray:
+    """The different shingles of each paragraph in order, filled up with NONE."""
+    found = np.sort(inside, axis=1)
+    again = found[:, 1:] == found[:, :-1]
+    if again.any():
+        found[:, 1:][again] = NONE
+        found.sort(axis=1)
+    return found
+
+
+def _parity(sets: np.ndarray) -> np.ndarray:
+    """32 bits for each set, of which every shingle turns one: sets differ in at least as many
+    shingles as their parities do in bits."""
+    turned = np.where(sets == NONE, 0, np.uint32(1) << (sets & np.uint64(31)).astype(np.uint32))
+    return np.bitwise_xor.reduce(turned.astype(np.uint32), axis=1)
 
 
-def _banded(batches: Iterator[pa.RecordBatch], bands: int) -> Iterator[pa.RecordBatch]:
-    """Documents -> a row for each band of each paragraph. Of equal paragraphs in a batch only
-    the first gets band rows; the others become links to the first at once, so a passage in
-    a third of all documents sends one row a batch to its bucket."""
+def _keyed(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.RecordBatch]:
+    """Documents -> a row for each of the first ``keys`` shingles of each paragraph. Of equal
+    paragraphs in a batch only the first gets such rows, and the first of another document;
+    the others become links to the first at once, so a passage in a third of all documents
+    sends two rows a batch to its bucket."""
     for batch in batches:
-        parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, PARAGRAPH - SHINGLE + 1), np.uint64))]
+        parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, INSIDE), np.uint64))]
         for row, text in enumerate(batch["text"]):
             shingles = shingle_hashes(text.as_py())
             starts = paragraph_starts(shingles)
             parts.append((np.full(len(starts), row), starts, _inside(shingles, starts)))
         rows, starts, inside = map(np.concatenate, zip(*parts))
         ids = batch["id"].to_numpy(zero_copy_only=False)[rows]
-        places = np.arange(inside.shape[1], dtype=np.uint64) * np.uint64(2) + MIX
+        places = np.arange(INSIDE, dtype=np.uint64) * np.uint64(2) + MIX
         content = (inside * places).sum(axis=1)
         _, first, of = np.unique(content, return_index=True, return_inverse=True)
-        first = first[of]
-        alone = first == np.arange(len(first))
-        linked = np.flatnonzero(ids != ids[first])
-        yield _band_rows(content[linked] * MIX + starts[linked].astype(np.uint64), ids[linked], starts[linked], content[linked], 0,
-                         ids[first[linked]], starts[first[linked]])
-        inside, ids, starts, content = inside[alone], ids[alone], starts[alone], content[alone]
-        for band in range(bands):
-            mixed = (inside ^ (inside >> np.uint64(32))) * np.uint64((2 * band + 1) * 0xD6E8FEB86659FD93 % 2**64)
-            key = (mixed ^ (mixed >> np.uint64(29))).min(axis=1, initial=2**64 - 1) * MIX + np.uint64(band)
-            yield _band_rows(key, ids, starts, content, band)
-
-
-def _band_rows(key, ids, starts, content, band: int, other=None, other_start=None) -> pa.RecordBatch:
+        elsewhere = np.flatnonzero(ids != ids[first[of]])
+        second = elsewhere[np.unique(content[elsewhere], return_index=True)[1]]
+        linked, to = np.delete(np.arange(len(of)), first), np.delete(first[of], first)
+        yield _key_rows(content[linked] * MIX + starts[linked].astype(np.uint64), ids[linked], starts[linked], content[linked], 0, ids[to], starts[to])
+        kept = np.sort(np.concatenate([first, second]))
+        inside, ids, starts, content = inside[kept], ids[kept], starts[kept], content[kept]
+        sets = _sets((inside ^ (inside >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93))
+        content = (_parity(sets).astype(np.uint64) << np.uint64(32)) | (content * MIX >> np.uint64(32))
+        for place in range(keys):
+            some = sets[:, place] != NONE
+            yield _key_rows(sets[some, place], ids[some], starts[some], content[some], place)
+
+
+def _key_rows(key, ids, starts, content, place: int, other=None, other_start=None) -> pa.RecordBatch:
     none = pa.nulls(len(key), pa.int64())
     return pa.RecordBatch.from_arrays(
-        [pa.array(key.view(np.int64)), pa.array(ids), pa.array(starts), pa.array(content.view(np.int64)), pa.array(np.full(len(key), band, np.int32)),
+        [pa.array(key.view(np.int64)), pa.array(ids), pa.array(starts), pa.array(content.view(np.int64)), pa.array(np.full(len(key), place, np.int32)),
          none if other is None else pa.array(other), none if other is None else pa.array(other_start)],
-        names=["key", "id", "start", "content", "band", "other", "other_start"],
+        names=["key", "id", "start", "content", "place", "other", "other_start"],
     )
 
 
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Band rows sorted by key and content -> links of equal paragraphs with the first of
-    them, and candidates: each other content with the first of its bucket and with the one
-    before it."""
-    names = ["id", "start", "other", "other_start", "equal"]
-    held = None
+def _link_rows(ids, starts, other, other_start, equal: bool | None) -> pa.RecordBatch:
+    columns = [pa.array(c, pa.int64()) for c in (ids, starts, other)]
+    columns.append(pa.nulls(len(ids), pa.int64()) if other_start is None else pa.array(other_start, pa.int64()))
+    return pa.RecordBatch.from_arrays([*columns, pa.repeat(pa.scalar(equal, pa.bool_()), len(ids))], ["id", "start", "other", "other_start", "equal"])
+
+
+def _apart(first_a, last_a, first_b, last_b):
+    """Whether two contents stand in different documents, given the smallest and the largest
+    id of each."""
+    return (first_a != first_b) | (first_a != last_a) | (first_b != last_b)
+
+
+def _linked(batches: Iterator[pa.RecordBatch], apart: int) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by key and content -> links of equal paragraphs with the first of them;
+    candidates, which are all pairs of contents in a bucket whose parities differ in at most
+    ``apart`` bits; and, with ``equal`` null, the contents of crowded buckets, each with the
+    largest id it has."""
+    held = np.zeros((5, 0), np.int64)  # key, content, first id and start, last id: the bucket may go on
     for batch in batches:
-        done = pc.is_valid(batch["other"])
-        links = batch.filter(done)
-        yield pa.RecordBatch.from_arrays([*(links[c] for c in names[:4]), pa.array(np.ones(len(links), bool))], names)
-        open_rows = batch.filter(pc.invert(done))
-        if not len(open_rows):
+        done = batch["other"].is_valid()
+        yield _link_rows(*(batch.filter(done)[c] for c in ("id", "start", "other", "other_start")), True)
+        batch = batch.filter(pc.invert(done))
+        if not len(batch):
             continue
-        key, ids, start, content, band = (open_rows[c].to_numpy(zero_copy_only=False) for c in ("key", "id", "start", "content", "band"))
-        rows = np.array([key, ids, start, content, band.astype(np.int64)])
-        if held is not None:
-            rows = np.concatenate([held, rows], axis=1)
-        bucket = np.concatenate([[True], rows[0, 1:] != rows[0, :-1]])
-        run = bucket | np.concatenate([[True], rows[3, 1:] != rows[3, :-1]])
-        number = np.arange(len(run))
-        first_of_bucket, first_of_run = (np.maximum.accumulate(np.where(x, number, 0)) for x in (bucket, run))
-        here = number[0 if held is None else held.shape[1] :]
-        # Equal paragraphs share every band, so the first band links them.
-        equal = here[~run[here] & (rows[4, here] == 0)]
-        unlike = here[run[here] & ~bucket[here]]
-        for a, b, same in ((equal, first_of_run[equal], True), (unlike, first_of_bucket[unlike], False), (unlike, unlike - 1, False)):
-            apart = rows[1, a] != rows[1, b]
-            a, b = a[apart], b[apart]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rows[1, a]), pa.array(rows[2, a]), pa.array(rows[1, b]), pa.array(rows[2, b]), pa.array(np.full(len(a), same))], names
-            )
-        # The bucket may go on in the next batch.
-        held = rows[:, sorted({int(first_of_bucket[-1]), int(first_of_run[-1]), len(run) - 1})]
+        key, content, ids, starts, place = (batch[c].to_numpy(zero_copy_only=False) for c in ("key", "content", "id", "start", "place"))
+        new = np.concatenate([[True], (key[1:] != key[:-1]) | (content[1:] != content[:-1])])
+        at, run = np.flatnonzero(new), np.cumsum(new) - 1
+        runs = np.array([key[at], content[at], ids[at], starts[at], ids[np.append(at[1:], len(key)) - 1]])
+        if held.shape[1] and (held[:2, -1] == runs[:2, 0]).all():
+            runs[2:4, 0] = held[2:4, -1]
+            held = held[:, :-1]
+        # Equal paragraphs share all their keys, so the first key links them.
+        first, start = runs[2, run], runs[3, run]
+        equal = (place == 0) & ((ids != first) | (starts != start))
+        yield _link_rows(ids[equal], starts[equal], first[equal], start[equal], True)
+        runs = np.concatenate([held, runs], axis=1)
+        cut = int(np.argmax(runs[0] == runs[0, -1]))
+        yield from _candidates(runs[:, :cut], apart)
+        held = runs[:, cut:]
+        if held.shape[1] > 2 * CROWD:
+            yield from _candidates(held[:, :-1], apart)
+            held = held[:, -CROWD - 1 :]
+    yield from _candidates(held, apart)
+
+
+def _candidates(runs: np.ndarray, apart: int) -> Iterator[pa.RecordBatch]:
+    key, content, ids, starts, last = runs
+    _, first, of, size = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
+    place, crowded = np.arange(len(key)) - first[of], size[of] > CROWD
+    yield _link_rows(ids[crowded], starts[crowded], last[crowded], None, None)
+    parity = (content >> 32).astype(np.uint32)
+    left, distance, pairs = np.flatnonzero(~crowded & (place > 0)), 1, [np.zeros((2, 0), np.int64)]
+    while len(left):
+        near = left[np.bitwise_count(parity[left] ^ parity[left - distance]) <= apart]
+        pairs.append(np.array([near, near - distance]))
+        distance += 1
+        left = left[place[left] >= distance]
+    a, b = np.concatenate(pairs, axis=1)
+    chosen = _apart(ids[a], last[a], ids[b], last[b])
+    a, b = a[chosen], b[chosen]
+    yield _link_rows(ids[a], starts[a], ids[b], starts[b], False)
+
+
+def _joined(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """Contents with their shingles, sorted by key -> links that join all similar ones in
+    each bucket, directly or through others."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
+        key = table["key"].to_numpy()
+        cuts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else [0]
+        yield from _joined_buckets(table[: cuts[-1]], cuts, similarity)
+        held = table[cuts[-1] :]
+    if held is not None:
+        yield from _joined_buckets(held, [0, len(held)], similarity)
+
+
+def _joined_buckets(table: pa.Table, cuts, similarity: float) -> Iterator[pa.RecordBatch]:
+    if not len(table):
+        return
+    ids, starts, last = (table[c].to_numpy() for c in ("id", "start", "last"))
+    sets = _sets(table["shingles"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, INSIDE))
+    parity, size, apart = _parity(sets), (sets != NONE).sum(axis=1), most_apart(similarity)
+    pairs = []
+    for begin, end in zip(cuts[:-1], cuts[1:]):
+        left, found = np.arange(begin, end), []
+        while len(left):
+            # What was found near another goes first; nothing is compared with what is joined.
+            if found:
+                one = found.pop()
+            else:
+                one, left = left[0], left[1:]
+            near = np.bitwise_count(parity[left] ^ parity[one]) <= apart
+            near &= _apart(ids[left], last[left], ids[one], last[one])
+            close = np.flatnonzero(near)
+            shared = (np.isin(sets[left[close]], sets[one]) & (sets[left[close]] != NONE)).sum(axis=1)
+            close = close[shared / (size[left[close]] + size[one] - shared) >= similarity]
+            pairs += [(one, other) for other in left[close]]
+            found += left[close].tolist()
+            left = np.delete(left, close)
+    a, b = np.array(pairs, np.int64).reshape(-1, 2).T
+    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids[a], starts[a], ids[b], starts[b])], ["id", "start", "other", "other_start"])
 
 
 def _shingles_at(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,46 +237,63 @@ def _shingles_at(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(ids, pa.int64())), pa.array(starts), pa.array(found, pa.list_(pa.int64()))], ["id", "start", "shingles"])
 
 
-def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float = 0.99, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _crowded_links(crowded: DataFrame, similarity: float) -> DataFrame:
+    """Links between contents (``id, start, last, shingles``) that share frequent shingles.
+    Each is looked up by its rarest shingles, so those that have only a common phrase
+    don't meet."""
+    crowded = stored(crowded.withColumn("number", F.monotonically_increasing_id()), "crowded-paragraphs")
+    each = crowded.select("number", F.explode(F.array_distinct("shingles")).alias("key"))
+    counts = each.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    rarest = F.slice(F.sort_array(F.collect_list(F.struct("n", "key"))), 1, keys_for(similarity))
+    keys = each.join(counts, "key").groupBy("number").agg(rarest.alias("keys")).select("number", F.inline("keys")).where("n > 1")
+    keyed = crowded.join(keys, "number").select("key", "id", "start", "last", "shingles")
+    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(
+        lambda b: _joined(b, similarity), "id long, start long, other long, other_start long"
+    )
+
+
+def repeated_passages(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Paragraphs that occur in more than one document, exactly or nearly: ``id``,
     ``first_word`` (the number of the word where it starts), ``words``, ``passage_id`` (the
     same for all its occurrences) and ``removable``, false for the occurrence to keep, that
     of the smallest id.
 
-    Paragraphs that share a band's smallest hash are linked when they are equal or their
-    sets of five-word shingles have at least ``similarity`` in common; linked paragraphs
-    form one passage. Every passage of 50 words has a paragraph of its own, shorter ones
-    may have none. Ids are integers; null texts and rows without an id have no paragraphs,
-    and rows with the same id count as one document.
+    Paragraphs of different documents are linked when they are equal or their sets of
+    five-word shingles have at least ``similarity`` in common; linked paragraphs form one
+    passage. No such link is missed. Every passage of 50 words has a paragraph of its own,
+    shorter ones may have none. Ids are integers; null texts and rows without an id have no
+    paragraphs, and rows with the same id count as one document.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
-    bands = bands_for(similarity, recall)
-    banded = rows.mapInArrow(
-        lambda b: _banded(b, bands),
-        "key long, id long, start long, content long, band int, other long, other_start long",
+    keys, apart = keys_for(similarity), most_apart(similarity)
+    keyed = rows.mapInArrow(
+        lambda b: _keyed(b, keys),
+        "key long, id long, start long, content long, place int, other long, other_start long",
     )
-    links = banded.repartition("key").sortWithinPartitions("key", "content", "id", "start").mapInArrow(
-        _linked, "id long, start long, other long, other_start long, equal boolean"
+    links = keyed.repartition("key").sortWithinPartitions("key", "content", "id", "start").mapInArrow(
+        lambda b: _linked(b, apart), "id long, start long, other long, other_start long, equal boolean"
     )
     links = stored(links.distinct(), "paragraph-links")
 
-    unlike = links.where("NOT equal")
-    ends = unlike.select("id", "start").unionByName(unlike.select(F.col("other").alias("id"), F.col("other_start").alias("start")))
+    unlike, crowded = links.where("NOT equal"), links.where("equal IS NULL")
+    ends = links.where("equal IS NULL OR NOT equal").select("id", "start").unionByName(unlike.select(F.col("other").alias("id"), F.col("other_start").alias("start")))
     wanted = ends.groupBy("id").agg(F.collect_set("start").alias("starts"))
     known = stored(rows.join(wanted, "id").mapInArrow(_shingles_at, "id long, start long, shingles array<long>"), "paragraph-shingles")
     other = known.select(F.col("id").alias("other"), F.col("start").alias("other_start"), F.col("shingles").alias("other_shingles"))
     shared = F.size(F.array_intersect("shingles", "other_shingles")) / F.size(F.array_union("shingles", "other_shingles"))
     near = unlike.join(known, ["id", "start"]).join(other, ["other", "other_start"]).where(shared >= similarity)
+    common = _crowded_links(crowded.join(known, ["id", "start"]).select("id", "start", F.col("other").alias("last"), "shingles"), similarity)
 
     columns = ["id", "start", "other", "other_start"]
-    same = stored(links.where("equal").select(columns).unionByName(near.select(columns)).select(
+    same = stored(links.where("equal").select(columns).unionByName(near.select(columns)).unionByName(common).select(
         "*", F.xxhash64("id", "start").alias("a"), F.xxhash64("other", "other_start").alias("b")), "passage-links")
     places = same.select("id", "start", F.col("a").alias("node")).unionByName(
         same.select(F.col("other").alias("id"), F.col("other_start").alias("start"), F.col("b").alias("node"))
     ).distinct()
     members = stored(places.join(connected_components(same.select("a", "b")), "node"), "passages")
-    kept = stored(members.groupBy("component").agg(F.min(F.struct("id", "start")).alias("kept")), "kept-passages")
-    return members.join(kept, "component").select(
+    # Equal paragraphs of one document are linked too; alone they are no passage.
+    kept = members.groupBy("component").agg(F.min(F.struct("id", "start")).alias("kept"), F.max("id").alias("last")).where("kept.id < last")
+    return members.join(stored(kept.drop("last"), "kept-passages"), "component").select(
         F.col("id").alias(id_col), F.col("start").alias("first_word"), F.lit(PARAGRAPH).alias("words"),
         F.col("component").alias("passage_id"), (F.struct("id", "start") != F.col("kept")).alias("removable"),
     )
