@@ -36,6 +36,14 @@ def test_split_counts_resume_and_count_repeats_once(spark, tmp_path, record_rows
     assert final == expected
 
 
+def test_small_files_share_a_batch(spark, tmp_path, record_rows):
+    src, out, ckpt = (str(tmp_path / d) for d in ("src", "out", "ckpt"))
+    record_rows.repartition(6).write.parquet(src)
+    record.run_complete(record.split_counts_stream(record.record_stream(spark, src, record_rows.schema)), out, ckpt)
+    assert sum(r["n"] for r in spark.read.parquet(out).collect()) == record_rows.count()
+    assert [f for f in os.listdir(f"{ckpt}/commits") if f.isdigit()] == ["0"]
+
+
 def test_scaled_stream_writes_each_row_once_across_restarts(spark, tmp_path, record_rows):
     src, out, ckpt = (str(tmp_path / d) for d in ("src", "out", "ckpt"))
     os.makedirs(src)
