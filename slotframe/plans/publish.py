@@ -79,7 +79,8 @@ def with_position(df: DataFrame) -> DataFrame:
     in the shard. Expects distinct records tagged with ``split``."""
     keyed = df.withColumn("_shard_index", F.coalesce(R.shard_order(), F.lit(-1)))
     return ordinal(
-        keyed, group=("split",), file_order=("_shard_index", "shard_file"), row="shard_row", out="position"
+        keyed, group=("split",), file_order=("_shard_index", "shard_file"), row="shard_row", out="position",
+        rows_per_bucket=ROW_GROUP_ROWS,  # whole records are wide
     ).drop("_shard_index")
 
 
@@ -145,7 +146,7 @@ def write_split(df: DataFrame, root: str, split: str, per_shard: int, n_shards:
     rows in position order under ``<root>/<split>/``, replacing whatever was there."""
     split_dir = f"{root.rstrip('/')}/{split}"
     sharded = df.withColumn("_shard", F.floor(F.col("position") / F.lit(per_shard)).cast("int"))
-    ordered = sharded.repartition("_shard").sortWithinPartitions("_shard", "position")
+    ordered = sharded.repartitionById(n_shards, F.col("_shard")).sortWithinPartitions("_shard", "position")
     _writer(ordered.select("_shard", *columns)).partitionBy("_shard").parquet(split_dir)
     _name_parts(split_dir, "_shard", lambda v: f"{split}-{int(v):05d}-of-{n_shards:05d}.parquet")
 
@@ -175,15 +176,17 @@ def write_shards(df: DataFrame, root: str, splits=None, spec: SlotSpec = JETS, t
 
 
 def write_all_splits(df: DataFrame, root: str, plan: dict, columns) -> None:
-    """Write every split in one job: positions are numbered once for all splits, rows
-    go to ``(split, shard)`` partitions, and the write replaces the whole ``root``.
+    """Write every split in one job: positions are numbered once for all splits, each
+    shard is a partition of its own, and the write replaces the whole ``root``.
     The part files are then renamed to their published names."""
     rows = df if "position" in df.columns else with_position(df)
-    per_shard = F.lit(None).cast("long")
+    per_shard, before, n_shards = F.lit(None).cast("long"), F.lit(0), 0
     for s, p in plan.items():
         per_shard = F.when(F.col("split") == s, F.lit(int(p["per_shard"]))).otherwise(per_shard)
+        before = F.when(F.col("split") == s, F.lit(n_shards)).otherwise(before)
+        n_shards += int(p["n_shards"])
     sharded = rows.withColumn("_shard", F.floor(F.col("position") / per_shard).cast("int"))
-    ordered = sharded.repartition("split", "_shard").sortWithinPartitions("split", "_shard", "position")
+    ordered = sharded.repartitionById(max(1, n_shards), before + F.col("_shard")).sortWithinPartitions("split", "_shard", "position")
     base = root.rstrip("/")
     _writer(ordered.select("split", "_shard", *columns)).partitionBy("split", "_shard").parquet(base)
     for s, p in plan.items():

@@ -102,3 +102,12 @@ def test_rows_stored_twice_are_written_and_read_twice(spark, tmp_path):
     values = [c for c in record.columns if c != "shard_row"]
     back = read_shards(spark, root)
     assert back.select(values).exceptAll(record.select(values)).isEmpty() and back.count() == record.count()
+
+
+@pytest.mark.parametrize("splits", [None, ["train"]])
+def test_no_task_writes_two_shards(spark, tmp_path, monkeypatch, splits):
+    moved, move_apart = [], publish.move_apart
+    monkeypatch.setattr(publish, "move_apart", lambda moves: (moved.extend(moves), move_apart(moves)))
+    publish.write_shards(synthetic(spark, 3000), str(tmp_path / "out"), splits=splits, target_bytes=3000 * 250 // 12)
+    tasks = [os.path.basename(old).split("-")[1] for old, _ in moved]
+    assert len(tasks) > 8 and len(set(tasks)) == len(tasks)
