@@ -62,6 +62,15 @@ def test_scaled_stream_writes_each_row_once_across_restarts(spark, tmp_path, rec
     assert got.count() == valid_rows(record_rows).count()
 
 
+def test_small_files_are_scaled_in_one_batch(spark, tmp_path, record_rows):
+    src, out, ckpt = (str(tmp_path / d) for d in ("src", "out", "ckpt"))
+    record_rows.repartition(4).write.parquet(src)
+    scales = saved_scale_set(spark.read.parquet(os.path.join(tables_dir("sf0.01"), "saved_scales.parquet")), "nconst_32")
+    record.run_append(record.scaled_stream(record.record_stream(spark, src, record_rows.schema), scales), out, ckpt)
+    # A last batch without files may follow; it writes nothing.
+    assert len([f for f in os.listdir(f"{out}/_spark_metadata") if f.isdigit()]) == 1
+
+
 def test_unusable_scale_set_fails_before_the_stream_starts(spark):
     saved = spark.read.parquet(os.path.join(tables_dir("sf0.01"), "saved_scales.parquet"))
     with pytest.raises(ValueError):
