@@ -22,9 +22,12 @@ SHINGLE = 5
 # the same wherever the passage was pasted: lines often don't begin or end with it.
 PARAGRAPH, SPREAD = 24, 27
 INSIDE = PARAGRAPH - SHINGLE + 1
-# Up to this many different paragraphs with one shingle are compared as they are; more are
-# looked up again by their rarest shingles.
+# Up to this many different paragraphs with one key are compared as they are; more are looked
+# up again by their rarest shingles.
 CROWD = 200
+# A key stands for at least ENOUGH shingles, so that a frequent one alone brings nothing
+# together. Where a part of a set has fewer, parts are added, up to LEVELS in all.
+ENOUGH, LEVELS = 2, 4
 MIX = np.uint64(0x9E3779B97F4A7C15)
 NONE = np.uint64(2**64 - 1)
 
@@ -83,11 +86,41 @@ def _parity(sets: np.ndarray) -> np.ndarray:
     return np.bitwise_xor.reduce(turned.astype(np.uint32), axis=1)
 
 
-def _keyed(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.RecordBatch]:
-    """Documents -> a row for each of the first ``keys`` shingles of each paragraph. Of equal
-    paragraphs in a batch only the first gets such rows, and the first of another document;
-    the others become links to the first at once, so a passage in a third of all documents
-    sends two rows a batch to its bucket."""
+def meeting_keys(sets: np.ndarray, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Keys of sets of shingles, of which any two sets with this similarity share one: the
+    numbers of the sets, their keys, and whether a key is the set's main one (each has one).
+
+    Shingles are dealt into one part more than two such sets can differ in, so one part is the
+    same in both, and its shingles together are a key. Where they are too few, all shingles
+    are dealt anew to add a part to them. Small sets, as of text that repeats itself, and those
+    of which low similarities ask for many parts, have their first shingles as keys."""
+    parts, known = most_apart(similarity) + 1, sets != NONE
+    size = known.sum(axis=1)
+    least = INSIDE // 2 if INSIDE >= 2 * ENOUGH * parts else INSIDE + 1
+    # Sets between both limits have both kinds, as similar ones can lie on either side.
+    for place in range(keys_for(similarity)):
+        some = np.flatnonzero((size * similarity < least) & (place <= (1 - similarity) * size + 1e-9) & known[:, place])
+        yield some, sets[some, place], (size[some] < least) & (place == 0)
+    rows = np.flatnonzero(size >= least)
+    taken = np.zeros((len(rows), INSIDE), bool)
+    for level in range(LEVELS):
+        part = (sets[rows] >> np.uint64(8 + 12 * level)) % np.uint64(parts)
+        chosen = [taken | (known[rows] & (part == p)) for p in range(parts)]
+        sizes = np.array([c.sum(axis=1) for c in chosen])
+        for p in range(parts):
+            main = (sizes.argmax(axis=0) == p) & (level == 0)
+            done = main | (sizes[p] >= ENOUGH) | (level == LEVELS - 1)
+            yield rows[done], np.where(chosen[p][done], sets[rows[done]], np.uint64(0)).sum(axis=1), main[done]
+        few = sizes < ENOUGH
+        taken = np.concatenate([c[f] for c, f in zip(chosen, few)])
+        rows = np.concatenate([rows[f] for f in few])
+
+
+def _keyed(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """Documents -> a row for each key of each paragraph. Of equal paragraphs in a batch only
+    the first gets such rows, and the first of another document; the others become links to
+    the first at once, so a passage in a third of all documents sends two rows a batch to its
+    bucket."""
     for batch in batches:
         parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, INSIDE), np.uint64))]
         for row, text in enumerate(batch["text"]):
@@ -102,22 +135,21 @@ def _keyed(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.RecordBa
         elsewhere = np.flatnonzero(ids != ids[first[of]])
         second = elsewhere[np.unique(content[elsewhere], return_index=True)[1]]
         linked, to = np.delete(np.arange(len(of)), first), np.delete(first[of], first)
-        yield _key_rows(content[linked] * MIX + starts[linked].astype(np.uint64), ids[linked], starts[linked], content[linked], 0, ids[to], starts[to])
+        yield _key_rows(content[linked] * MIX + starts[linked].astype(np.uint64), ids[linked], starts[linked], content[linked], np.zeros(len(linked), bool), ids[to], starts[to])
         kept = np.sort(np.concatenate([first, second]))
         inside, ids, starts, content = inside[kept], ids[kept], starts[kept], content[kept]
         sets = _sets((inside ^ (inside >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93))
         content = (_parity(sets).astype(np.uint64) << np.uint64(32)) | (content * MIX >> np.uint64(32))
-        for place in range(keys):
-            some = sets[:, place] != NONE
-            yield _key_rows(sets[some, place], ids[some], starts[some], content[some], place)
+        for some, keys, main in meeting_keys(sets, similarity):
+            yield _key_rows(keys, ids[some], starts[some], content[some], main)
 
 
-def _key_rows(key, ids, starts, content, place: int, other=None, other_start=None) -> pa.RecordBatch:
+def _key_rows(key, ids, starts, content, main, other=None, other_start=None) -> pa.RecordBatch:
     none = pa.nulls(len(key), pa.int64())
     return pa.RecordBatch.from_arrays(
-        [pa.array(key.view(np.int64)), pa.array(ids), pa.array(starts), pa.array(content.view(np.int64)), pa.array(np.full(len(key), place, np.int32)),
+        [pa.array(key.view(np.int64)), pa.array(ids), pa.array(starts), pa.array(content.view(np.int64)), pa.array(main),
          none if other is None else pa.array(other), none if other is None else pa.array(other_start)],
-        names=["key", "id", "start", "content", "place", "other", "other_start"],
+        names=["key", "id", "start", "content", "main", "other", "other_start"],
     )
 
 
@@ -145,16 +177,16 @@ def _linked(batches: Iterator[pa.RecordBatch], apart: int) -> Iterator[pa.Record
         batch = batch.filter(pc.invert(done))
         if not len(batch):
             continue
-        key, content, ids, starts, place = (batch[c].to_numpy(zero_copy_only=False) for c in ("key", "content", "id", "start", "place"))
+        key, content, ids, starts, main = (batch[c].to_numpy(zero_copy_only=False) for c in ("key", "content", "id", "start", "main"))
         new = np.concatenate([[True], (key[1:] != key[:-1]) | (content[1:] != content[:-1])])
         at, run = np.flatnonzero(new), np.cumsum(new) - 1
         runs = np.array([key[at], content[at], ids[at], starts[at], ids[np.append(at[1:], len(key)) - 1]])
         if held.shape[1] and (held[:2, -1] == runs[:2, 0]).all():
             runs[2:4, 0] = held[2:4, -1]
             held = held[:, :-1]
-        # Equal paragraphs share all their keys, so the first key links them.
+        # Equal paragraphs share all their keys, so the main key links them.
         first, start = runs[2, run], runs[3, run]
-        equal = (place == 0) & ((ids != first) | (starts != start))
+        equal = main & ((ids != first) | (starts != start))
         yield _link_rows(ids[equal], starts[equal], first[equal], start[equal], True)
         runs = np.concatenate([held, runs], axis=1)
         cut = int(np.argmax(runs[0] == runs[0, -1]))
@@ -238,7 +270,7 @@ def _shingles_at(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _crowded_links(crowded: DataFrame, similarity: float) -> DataFrame:
-    """Links between contents (``id, start, last, shingles``) that share frequent shingles.
+    """Links between contents (``id, start, last, shingles``) that share frequent keys.
     Each is looked up by its rarest shingles, so those that have only a common phrase
     don't meet."""
     crowded = stored(crowded.withColumn("number", F.monotonically_increasing_id()), "crowded-paragraphs")
@@ -265,10 +297,10 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, id_col: str = "d
     paragraphs, and rows with the same id count as one document.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
-    keys, apart = keys_for(similarity), most_apart(similarity)
+    apart = most_apart(similarity)
     keyed = rows.mapInArrow(
-        lambda b: _keyed(b, keys),
-        "key long, id long, start long, content long, place int, other long, other_start long",
+        lambda b: _keyed(b, similarity),
+        "key long, id long, start long, content long, main boolean, other long, other_start long",
     )
     links = keyed.repartition("key").sortWithinPartitions("key", "content", "id", "start").mapInArrow(
         lambda b: _linked(b, apart), "id long, start long, other long, other_start long, equal boolean"

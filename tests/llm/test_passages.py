@@ -3,9 +3,10 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
 
-from slotframe.llm.passages import CROWD, PARAGRAPH, paragraph_starts, repeated_passages, shingle_hashes
+from slotframe.llm.passages import CROWD, INSIDE, PARAGRAPH, meeting_keys, paragraph_starts, repeated_passages, shingle_hashes
 from slotframe.llm.text import words_of
 
 
@@ -30,7 +31,7 @@ def passages_model(texts, similarity=0.8):
     return {frozenset(s) for s in of.values() if len(s) > 1}
 
 
-@pytest.mark.parametrize("endings", [40, CROWD])
+@pytest.mark.parametrize("endings", [40, CROWD, 3 * CROWD])
 def test_no_link_between_similar_paragraphs_is_missed(spark, endings):
     # Made-up texts: a phrase that all share, before endings of which pairs differ in one word,
     # copies with changed words inside other text, repeats within a text, and few words over and over.
@@ -52,3 +53,21 @@ def test_no_link_between_similar_paragraphs_is_missed(spark, endings):
         got.setdefault(r.passage_id, set()).add((r.doc_id, r.first_word))
     expected = passages_model(texts)
     assert len(expected) > endings and {frozenset(s) for s in got.values()} == expected
+
+
+def test_a_frequent_phrase_alone_brings_no_paragraphs_together():
+    # Made-up shingles: five that all sets have, and one set in ten has a near copy.
+    draw = np.random.default_rng(3)
+    sets = draw.integers(0, 2**63, (20 * CROWD, INSIDE), np.uint64) * np.uint64(2)
+    sets[:, :5] = sets[0, :5]
+    near = sets[::10].copy()
+    near[:, -2:] += np.uint64(2**40)
+    sets = np.sort(np.concatenate([sets, near]), axis=1)
+    found = [(rows, keys, main) for rows, keys, main in meeting_keys(sets, 0.8)]
+    rows, keys, main = map(np.concatenate, zip(*found))
+    assert np.unique(keys, return_counts=True)[1].max() <= CROWD
+    assert sorted(rows[main]) == list(range(len(sets)))
+    of = [set() for _ in sets]
+    for row, key in zip(rows.tolist(), keys.tolist()):
+        of[row].add(key)
+    assert all(of[10 * i] & of[20 * CROWD + i] for i in range(len(near)))
