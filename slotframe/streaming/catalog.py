@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slotframe.session import read_table, scratch_path, table_glob
 from slotframe.sources.files import block_files, rank_files
-from slotframe.streaming.record import run_append
+from slotframe.streaming.record import record_stream, run_append
 
 # Files are never too old to count: a late file may carry a modification time far
 # older than the newest file seen.
@@ -54,7 +54,7 @@ def stream_source_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     within each archive."""
     source = table_glob(tables_dir, "archive_files")
     schema = read_table(spark, tables_dir, "archive_files").schema
-    listing = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+    listing = record_stream(spark, source, schema)
     base = scratch_path(spark, "stream-source-catalog")
     run_append(catalog_stream(listing), f"{base}/out", f"{base}/checkpoint")
     return ranked_catalog(spark.read.parquet(f"{base}/out"))

@@ -16,10 +16,10 @@ from slotframe.spec import JETS, SlotSpec
 
 
 def record_stream(spark: SparkSession, source: str, schema, batch_bytes: int = 1 << 30) -> DataFrame:
-    """Record shards under ``source`` (a folder or a glob) as they arrive, in batches of about
-    ``batch_bytes``: each batch opens the whole state, so many small files share one. Shards
-    with old modification times count too: by default Spark skips files a week older than the
-    newest it has seen."""
+    """Record shards, or another table's Parquet files, under ``source`` (a folder or a glob) as
+    they arrive, in batches of about ``batch_bytes``: each batch opens the whole state, so many
+    small files share one. Files with old modification times count too: by default Spark skips
+    those a week older than the newest it has seen."""
     options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "100000d"}
     return spark.readStream.schema(schema).options(**options).parquet(source)
 

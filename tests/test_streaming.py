@@ -71,6 +71,17 @@ def test_small_files_are_scaled_in_one_batch(spark, tmp_path, record_rows):
     assert len([f for f in os.listdir(f"{out}/_spark_metadata") if f.isdigit()]) == 1
 
 
+def test_small_listings_are_catalogued_in_one_batch(spark, tmp_path, monkeypatch):
+    rows = [(f"raw/train/jetImage_{i}_150p_0_1.h5", "train", 1, dt.datetime(2026, 6, 1), b"a") for i in range(8)]
+    schema = "path string, archive string, length bigint, modification_time timestamp, content binary"
+    spark.createDataFrame(rows, schema).repartition(4).write.parquet(f"{tmp_path}/archive_files.parquet")
+    monkeypatch.setattr(catalog, "scratch_path", lambda *_: f"{tmp_path}/run")
+    found = catalog.stream_source_catalog(spark, str(tmp_path)).collect()
+    assert sorted((r["path"], r["rank"]) for r in found) == [(path, i + 1) for i, (path, *_) in enumerate(rows)]
+    # A last batch without files may follow; it writes nothing.
+    assert len([f for f in os.listdir(f"{tmp_path}/run/out/_spark_metadata") if f.isdigit()]) == 1
+
+
 def test_unusable_scale_set_fails_before_the_stream_starts(spark):
     saved = spark.read.parquet(os.path.join(tables_dir("sf0.01"), "saved_scales.parquet"))
     with pytest.raises(ValueError):
