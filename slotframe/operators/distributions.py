@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from slotframe.operators.joins import MAX_BROADCAST_ROWS
 from slotframe.session import stored
 
 # Items a summary keeps; its rank error is about 0.0025 and doesn't grow when summaries merge.
@@ -35,15 +36,17 @@ def _values(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return rows[known], numbers[known]
 
 
-def _counts(df: DataFrame, features: Sequence[str], inside: DataFrame | None = None, dropped_bits: int = LOW_BITS) -> DataFrame:
-    """``split, feature, key, n``: how often values occur, told apart by their upper bits; or,
-    ``inside`` given ranges (``feature, key``), by the lower bits of the values in those.
-    Values are counted where they are, so at most 65,536 rows a task, split and feature or
-    range are shuffled. Without ``dropped_bits``, every value is counted by itself."""
+def _counts(df: DataFrame, features: Sequence[str], dropped_bits: int = LOW_BITS, inside: DataFrame | None = None, inside_bits: int = LOW_BITS) -> DataFrame:
+    """``split, feature, key, n``: how often values occur, told apart by all but their lowest
+    ``dropped_bits`` bits. Given ranges ``inside`` (``feature, key``, a key being all but the lowest
+    ``inside_bits`` bits), only values in those count. Values are counted where they are, so at
+    most 65,536 rows a task, split and feature are shuffled if 16 bits are dropped. Without
+    ``dropped_bits``, every value is counted by itself."""
     wanted = None
     if inside is not None:
-        ranges = inside.toPandas()  # at most 65,536 for each feature
-        wanted = df.sparkSession.sparkContext.broadcast({f: np.unique(k.to_numpy()) for f, k in ranges.groupby("feature")["key"]})
+        ranges = {f: np.unique(k.to_numpy()) for f, k in inside.toPandas().groupby("feature")["key"]}
+        features = [f for f in features if f in ranges]
+        wanted = df.sparkSession.sparkContext.broadcast(ranges)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,11 +55,10 @@ def _counts(df: DataFrame, features: Sequence[str], inside: DataFrame | None = N
             for feature in features:
                 rows, numbers = _values(batch[feature])
                 keys = value_keys(numbers)
-                if wanted is None:
-                    keys >>= dropped_bits
-                else:
-                    chosen = np.isin(keys >> LOW_BITS, wanted.value.get(feature, ()))
+                if wanted is not None:
+                    chosen = np.isin(keys >> inside_bits, wanted.value[feature])
                     rows, keys = rows[chosen], keys[chosen]
+                keys >>= dropped_bits
                 pairs, n = np.unique((codes[rows].astype(np.int64) << 33) + keys, return_counts=True)
                 of = (pairs + (1 << 32)) >> 33
                 yield pa.RecordBatch.from_arrays(
@@ -76,8 +78,10 @@ def split_distance(df: DataFrame, features: Sequence[str], baseline: str = "trai
     left out. Values are compared as 32-bit floats.
 
     Values are never sorted or shuffled. They are counted in ranges first; only ranges in
-    which the difference could exceed that at every range's end are counted value by value
-    in a second pass.
+    which the difference could exceed that at every range's end are divided into 256 and
+    counted again, and only what is still open then is counted value by value. So the rows
+    to count hardly grow with the data, even where two splits are nearly alike and many of
+    the first ranges stay open.
     """
     others = [r["split"] for r in df.select("split").distinct().collect() if r["split"] != baseline]
     schema = "split string, feature string"
@@ -92,27 +96,37 @@ def split_distance(df: DataFrame, features: Sequence[str], baseline: str = "trai
 
     whole, so_far = Window.partitionBy("split", "feature"), Window.partitionBy("split", "feature").orderBy("key")
     gap = lambda n, t: F.col(n) / F.col("n_all") - F.col(t) / F.col("t_all")
+    largest = lambda level: level.groupBy("split", "feature").agg(F.max(F.abs(gap("n_to", "t_to"))).alias("distance"))
     coarse = beside(_counts(df, features)).select(
         "*", F.sum("n").over(whole).alias("n_all"), F.sum("t").over(whole).alias("t_all"), F.sum("n").over(so_far).alias("n_to"), F.sum("t").over(so_far).alias("t_to")
     )
     coarse = stored(coarse, "value-ranges")
-    sided = coarse.where("n_all > 0 AND t_all > 0")
-    ends = sided.groupBy("split", "feature").agg(F.max(F.abs(gap("n_to", "t_to"))).alias("ends"))
-    before = sided.withColumns({"n_from": F.col("n_to") - F.col("n"), "t_from": F.col("t_to") - F.col("t")})
-    most = F.greatest(gap("n_to", "t_from"), -gap("n_from", "t_to"))
-    open_ranges = stored(before.where("n > 0 AND t > 0").join(ends, ["split", "feature"]).where(most > F.col("ends")), "open-ranges")
-
-    fine = beside(_counts(df, features, open_ranges.select("feature", "key").distinct()))
-    fine = fine.select("split", "feature", F.shiftright("key", LOW_BITS).alias("range"), "key", "n", "t")
-    fine = fine.join(open_ranges.select("split", "feature", F.col("key").alias("range"), "n_from", "t_from", "n_all", "t_all"), ["split", "feature", "range"])
+    level = coarse.where("n_all > 0 AND t_all > 0")
+    distance = largest(level)
+
     so_far = Window.partitionBy("split", "feature", "range").orderBy("key")
-    fine = fine.select("split", "feature", "n_all", "t_all", (F.col("n_from") + F.sum("n").over(so_far)).alias("n_to"), (F.col("t_from") + F.sum("t").over(so_far)).alias("t_to"))
-    inner = fine.groupBy("split", "feature").agg(F.max(F.abs(gap("n_to", "t_to"))).alias("inner"))
+    inside, inside_bits = None, LOW_BITS
+    for range_bits, bits in ((LOW_BITS, LOW_BITS // 2), (LOW_BITS // 2, 0)):
+        before = level.where("n > 0 AND t > 0").withColumns({"n_from": F.col("n_to") - F.col("n"), "t_from": F.col("t_to") - F.col("t")})
+        most = F.greatest(gap("n_to", "t_from"), -gap("n_from", "t_to"))
+        open_ranges = before.join(distance, ["split", "feature"]).where(most > F.col("distance"))
+        open_ranges = stored(open_ranges.select("split", "feature", F.col("key").alias("range"), "n_from", "t_from", "n_all", "t_all"), "open-ranges")
+        ranges = open_ranges.select("feature", F.col("range").alias("key")).distinct()
+        if ranges.count() <= MAX_BROADCAST_ROWS:  # else the wider ranges, which hold these, select the values
+            inside, inside_bits = ranges, range_bits
+
+        counts = beside(_counts(df, features, bits, inside, inside_bits)).withColumn("range", F.shiftright("key", range_bits - bits))
+        level = counts.join(open_ranges, ["split", "feature", "range"]).select(
+            "split", "feature", "key", "n", "t", "n_all", "t_all",
+            (F.col("n_from") + F.sum("n").over(so_far)).alias("n_to"), (F.col("t_from") + F.sum("t").over(so_far)).alias("t_to"),
+        )
+        level = stored(level, "value-ranges")
+        distance = distance.unionByName(largest(level)).groupBy("split", "feature").agg(F.max("distance").alias("distance"))
 
     totals = coarse.groupBy("split", "feature").agg(F.max("n_all").alias("n"), F.max("t_all").alias("n_train"))
     count = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
-    joined = expected.join(totals, ["split", "feature"], "left").join(ends, ["split", "feature"], "left").join(inner, ["split", "feature"], "left")
-    return joined.select("split", "feature", count("n"), count("n_train"), F.greatest("ends", "inner").alias("distance"))
+    joined = expected.join(totals, ["split", "feature"], "left").join(distance, ["split", "feature"], "left")
+    return joined.select("split", "feature", count("n"), count("n_train"), "distance")
 
 
 def class_separation(df: DataFrame, features: Sequence[str], n_classes: int) -> DataFrame:

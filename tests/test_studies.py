@@ -14,6 +14,7 @@ from slotframe.operators.holdout import balanced_holdout, grouped_split
 from slotframe.operators.similar import similar_records
 from slotframe.operators.subjets import cluster_subjets, clustered
 from slotframe.plans import distributions, reconcile, shapes, splits
+from slotframe.session import stored
 from tests.conftest import duck
 from tests.frames import assert_same_rows
 
@@ -101,6 +102,35 @@ def test_distances_equal_the_sorted_model(spark):
             assert row.distance == pytest.approx(np.abs(gaps).max(), abs=1e-15)
 
 
+def nearly_alike(spark):
+    """A feature of 80,000 values, nearly all different, in two splits; and its true distance."""
+    rng = np.random.default_rng(5)
+    values = {s: rng.uniform(1, 1.03, (n, 1000)).astype(np.float32) for s, n in (("train", 60), ("a", 20))}
+    df = spark.createDataFrame([(s, v.tolist()) for s, of in values.items() for v in of], "split string, many array<float>")
+    x, y = (np.sort(values[s].ravel()) for s in ("a", "train"))
+    points = np.concatenate([x, y])
+    return df, np.abs(np.searchsorted(x, points, "right") / len(x) - np.searchsorted(y, points, "right") / len(y)).max()
+
+
+def test_few_counts_tell_how_far_apart_similar_splits_are(spark, monkeypatch):
+    df, distance = nearly_alike(spark)
+    rows = []
+
+    def counted(df, purpose):
+        rows.append((out := stored(df, purpose)).count())
+        return out
+
+    monkeypatch.setattr("slotframe.operators.distributions.stored", counted)
+    assert split_distance(df, ["many"]).first().distance == pytest.approx(distance, abs=1e-15)
+    assert max(rows) < 5000
+
+
+def test_distances_are_the_same_when_too_many_ranges_are_open(spark, monkeypatch):
+    df, distance = nearly_alike(spark)
+    monkeypatch.setattr("slotframe.operators.distributions.MAX_BROADCAST_ROWS", 10)
+    assert split_distance(df, ["many"]).first().distance == pytest.approx(distance, abs=1e-15)
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_record_distances_equal_their_statement(spark, tables, request):
     path = request.getfixturevalue(tables)
