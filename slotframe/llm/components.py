@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from slotframe.session import stored
 
+# What is left of the links is written in files of about so many rows, and in LEAST_FILES at least.
+FILE_ROWS, LEAST_FILES = 50_000, 8
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -35,10 +37,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links with a null end are left out.
     """
     a, b = (F.col(c).cast("long") for c in links.columns[:2])
-    links = _both_ways(links.select(a.alias("a"), b.alias("b")).where("a IS NOT NULL AND b IS NOT NULL"))
-    found = None
+    links = stored(_both_ways(links.select(a.alias("a"), b.alias("b")).where("a IS NOT NULL AND b IS NOT NULL")), "links")
+    found, left_over = None, links.count()
     while True:
-        merged = stored(links.groupBy(F.col("a").alias("node")).agg(F.least(F.min("a"), F.min("b")).alias("into")), "merged")
+        files = max(LEAST_FILES, left_over // FILE_ROWS)
+        into = links.groupBy(F.col("a").alias("node")).agg(F.least(F.min("a"), F.min("b")).alias("into"))
+        merged = stored(into.coalesce(files), "merged")
         if found is None:
             found = merged.withColumnRenamed("into", "component")
         else:
@@ -47,10 +51,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         left = merged.select(F.col("node").alias("a"), F.col("into").alias("left"))
         right = merged.select(F.col("node").alias("b"), F.col("into").alias("right"))
         apart = links.join(left, "a").join(right, "b").where("left < right")
-        links = _both_ways(apart.select(F.col("left").alias("a"), F.col("right").alias("b")))
-        if links.isEmpty():
+        links = stored(_both_ways(apart.select(F.col("left").alias("a"), F.col("right").alias("b"))).coalesce(files), "links")
+        left_over = links.count()
+        if not left_over:
             return found
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
-    return stored(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
+    return links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()

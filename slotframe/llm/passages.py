@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,11 @@ SHINGLE = 5
 # the same wherever the passage was pasted: lines often don't begin or end with it.
 PARAGRAPH, SPREAD = 24, 27
 INSIDE = PARAGRAPH - SHINGLE + 1
+# If no two neighbouring words of a paragraph come again in it, only those are similar to it
+# that share all but two of its words in a row: a shared run could go on elsewhere only where
+# two words repeat. So such a run is all there is to look for.
+RUN = PARAGRAPH - 2
+RUN_SHINGLES = RUN - SHINGLE + 1
 # Up to this many different paragraphs with one key are compared as they are; more are looked
 # up again by their rarest shingles.
 CROWD = 200
@@ -44,17 +50,41 @@ def most_apart(similarity: float) -> int:
     return math.floor((1 - similarity) / (1 + similarity) * 2 * INSIDE + 1e-9)
 
 
-def shingle_hashes(text: str) -> np.ndarray:
-    """Hashes of all runs of five words of a text."""
+def found_by_runs(similarity: float) -> bool:
+    """Whether sharing a run of RUN words and having this similarity are the same for
+    paragraphs without repeated pairs of words."""
+    return 0.8 <= similarity <= RUN_SHINGLES / (2 * INSIDE - RUN_SHINGLES)
+
+
+def word_hashes(text: str) -> np.ndarray:
     words = [np.fromiter(map(xxhash.xxh3_64_intdigest, words_of(p)), np.uint64) for p in pieces(text)]
-    words = np.concatenate(words) if words else np.zeros(0, np.uint64)
-    out = np.zeros(max(0, len(words) - SHINGLE + 1), np.uint64)
-    for i in range(SHINGLE):
+    return np.concatenate(words) if words else np.zeros(0, np.uint64)
+
+
+def _in_a_row(words: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of all runs of ``n`` words."""
+    out = np.zeros(max(0, len(words) - n + 1), np.uint64)
+    for i in range(n):
         out = (out ^ words[i : i + len(out)]) * MIX
         out ^= out >> np.uint64(31)
     return out
 
 
+def shingle_hashes(text: str) -> np.ndarray:
+    """Hashes of all runs of five words of a text."""
+    return _in_a_row(word_hashes(text), SHINGLE)
+
+
+def repeats_pairs(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Whether two neighbouring words come again within the ``length`` words from each start."""
+    pairs = _in_a_row(words, 2)
+    order = np.argsort(pairs, kind="stable")
+    again = np.flatnonzero(pairs[order[1:]] == pairs[order[:-1]])
+    before = np.full(len(pairs), -1)
+    before[order[again + 1]] = order[again]
+    return np.maximum.accumulate(before)[starts + length - 2] >= starts
+
+
 def paragraph_starts(shingles: np.ndarray) -> np.ndarray:
     """Numbers of the words at which the paragraphs of a text begin."""
     last = len(shingles) - (PARAGRAPH - SHINGLE)
@@ -116,34 +146,63 @@ def meeting_keys(sets: np.ndarray, similarity: float) -> Iterator[tuple[np.ndarr
         rows = np.concatenate([rows[f] for f in few])
 
 
+def _repeats(values: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row, the first one with its value; whether it is neither that nor the first of
+    another document; and whether its value stands in several documents."""
+    _, first, of = np.unique(values, return_index=True, return_inverse=True)
+    elsewhere = np.flatnonzero(ids != ids[first[of]])
+    several, second = np.unique(of[elsewhere], return_index=True)
+    more = np.ones(len(of), bool)
+    more[first] = more[elsewhere[second]] = False
+    return first[of], more, np.isin(of, several)
+
+
 def _keyed(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    """Documents -> a row for each key of each paragraph. Of equal paragraphs in a batch only
-    the first gets such rows, and the first of another document; the others become links to
-    the first at once, so a passage in a third of all documents sends two rows a batch to its
-    bucket."""
+    """Documents -> a row for each key of each paragraph: its runs of RUN words (with content
+    0), and the keys of its set of shingles if it repeats pairs of words. Of equal paragraphs
+    or runs in a batch only the first gets such rows, and the first of another document; the
+    others become links to the first at once, so a passage in a third of all documents sends
+    two rows a batch to its bucket."""
+    by_runs, offsets = found_by_runs(similarity), range(PARAGRAPH - RUN + 1)
+    places = np.arange(INSIDE, dtype=np.uint64) * np.uint64(2) + MIX
     for batch in batches:
-        parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, INSIDE), np.uint64))]
+        parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, INSIDE), np.uint64), np.zeros((0, 1 + len(offsets)), bool))]
         for row, text in enumerate(batch["text"]):
-            shingles = shingle_hashes(text.as_py())
+            words = word_hashes(text.as_py())
+            shingles = _in_a_row(words, SHINGLE)
             starts = paragraph_starts(shingles)
-            parts.append((np.full(len(starts), row), starts, _inside(shingles, starts)))
-        rows, starts, inside = map(np.concatenate, zip(*parts))
+            if len(starts):
+                begin = [starts, *(starts + i for i in offsets)]
+                again = repeats_pairs(words, np.array(begin).T, np.array([PARAGRAPH] + [RUN] * len(offsets)))
+                parts.append((np.full(len(starts), row), starts, _inside(shingles, starts), again))
+        rows, starts, inside, again = map(np.concatenate, zip(*parts))
         ids = batch["id"].to_numpy(zero_copy_only=False)[rows]
-        places = np.arange(INSIDE, dtype=np.uint64) * np.uint64(2) + MIX
         content = (inside * places).sum(axis=1)
-        _, first, of = np.unique(content, return_index=True, return_inverse=True)
-        elsewhere = np.flatnonzero(ids != ids[first[of]])
-        second = elsewhere[np.unique(content[elsewhere], return_index=True)[1]]
-        linked, to = np.delete(np.arange(len(of)), first), np.delete(first[of], first)
-        yield _key_rows(content[linked] * MIX + starts[linked].astype(np.uint64), ids[linked], starts[linked], content[linked], np.zeros(len(linked), bool), ids[to], starts[to])
-        kept = np.sort(np.concatenate([first, second]))
-        inside, ids, starts, content = inside[kept], ids[kept], starts[kept], content[kept]
+        to, more, _ = _repeats(content, ids)
+        yield _linked_at_once(ids, starts, np.flatnonzero(more), to[more])
+        inside, ids, starts, content, again = (c[~more] for c in (inside, ids, starts, content, again))
+        if by_runs:
+            some = [np.flatnonzero(~again[:, 1 + i]) for i in offsets]
+            keys = np.concatenate([(inside[s, i : i + RUN_SHINGLES] * places[:RUN_SHINGLES]).sum(axis=1) for i, s in zip(offsets, some)])
+            some = np.concatenate(some)
+            to, more, several = _repeats(keys, ids[some])
+            more &= several
+            yield _linked_at_once(ids, starts, some[more], some[to[more]])
+            for part in np.array_split(np.flatnonzero(~more), len(offsets)):
+                at = some[part]
+                yield _key_rows(keys[part], ids[at], starts[at], np.zeros(len(at), np.uint64), np.ones(len(at), bool))
+            inside, ids, starts, content = (c[again[:, 0]] for c in (inside, ids, starts, content))
         sets = _sets((inside ^ (inside >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93))
         content = (_parity(sets).astype(np.uint64) << np.uint64(32)) | (content * MIX >> np.uint64(32))
         for some, keys, main in meeting_keys(sets, similarity):
             yield _key_rows(keys, ids[some], starts[some], content[some], main)
 
 
+def _linked_at_once(ids: np.ndarray, starts: np.ndarray, rows: np.ndarray, to: np.ndarray) -> pa.RecordBatch:
+    none = np.zeros(len(rows), np.uint64)
+    return _key_rows(ids[rows].astype(np.uint64) * MIX, ids[rows], starts[rows], none, none.astype(bool), ids[to], starts[to])
+
+
 def _key_rows(key, ids, starts, content, main, other=None, other_start=None) -> pa.RecordBatch:
     none = pa.nulls(len(key), pa.int64())
     return pa.RecordBatch.from_arrays(
@@ -166,18 +225,26 @@ def _apart(first_a, last_a, first_b, last_b):
 
 
 def _linked(batches: Iterator[pa.RecordBatch], apart: int) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by key and content -> links of equal paragraphs with the first of them;
-    candidates, which are all pairs of contents in a bucket whose parities differ in at most
-    ``apart`` bits; and, with ``equal`` null, the contents of crowded buckets, each with the
-    largest id it has."""
+    """Rows sorted by key, content and id -> links of equal paragraphs, and of those with an
+    equal run, with the first of them if they stand in several documents; candidates, which
+    are all pairs of contents in a bucket whose parities differ in at most ``apart`` bits; and,
+    with ``equal`` null, the contents of crowded buckets, each with the largest id it has."""
     held = np.zeros((5, 0), np.int64)  # key, content, first id and start, last id: the bucket may go on
-    for batch in batches:
-        done = batch["other"].is_valid()
-        yield _link_rows(*(batch.filter(done)[c] for c in ("id", "start", "other", "other_start")), True)
-        batch = batch.filter(pc.invert(done))
-        if not len(batch):
+    waiting = np.zeros((5, 0), np.int64)  # rows of one document, until another one has the same content
+    for batch in chain(batches, [None]):
+        rows, waiting = waiting, waiting[:, :0]
+        if batch is not None:
+            done = batch["other"].is_valid()
+            yield _link_rows(*(batch.filter(done)[c] for c in ("id", "start", "other", "other_start")), True)
+            batch = batch.filter(pc.invert(done))
+            rows = np.concatenate([rows, [batch[c].to_numpy(zero_copy_only=False) for c in ("key", "content", "id", "start", "main")]], axis=1)
+            if rows.shape[1]:
+                cut = int(np.argmax((rows[:3] == rows[:3, -1:]).all(axis=0)))
+                if not cut or (rows[:2, cut - 1] != rows[:2, -1]).any():
+                    rows, waiting = rows[:, :cut], rows[:, cut:]
+        if not rows.shape[1]:
             continue
-        key, content, ids, starts, main = (batch[c].to_numpy(zero_copy_only=False) for c in ("key", "content", "id", "start", "main"))
+        key, content, ids, starts, main = rows
         new = np.concatenate([[True], (key[1:] != key[:-1]) | (content[1:] != content[:-1])])
         at, run = np.flatnonzero(new), np.cumsum(new) - 1
         runs = np.array([key[at], content[at], ids[at], starts[at], ids[np.append(at[1:], len(key)) - 1]])
@@ -185,8 +252,8 @@ def _linked(batches: Iterator[pa.RecordBatch], apart: int) -> Iterator[pa.Record
             runs[2:4, 0] = held[2:4, -1]
             held = held[:, :-1]
         # Equal paragraphs share all their keys, so the main key links them.
-        first, start = runs[2, run], runs[3, run]
-        equal = main & ((ids != first) | (starts != start))
+        first, start, last = runs[2:, run]
+        equal = (main == 1) & (first != last) & ((ids != first) | (starts != start))
         yield _link_rows(ids[equal], starts[equal], first[equal], start[equal], True)
         runs = np.concatenate([held, runs], axis=1)
         cut = int(np.argmax(runs[0] == runs[0, -1]))
@@ -199,7 +266,9 @@ def _linked(batches: Iterator[pa.RecordBatch], apart: int) -> Iterator[pa.Record
 
 
 def _candidates(runs: np.ndarray, apart: int) -> Iterator[pa.RecordBatch]:
-    key, content, ids, starts, last = runs
+    key, content, ids, starts, last = runs = runs[:, runs[1] != 0]
+    if not len(key):
+        return
     _, first, of, size = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
     place, crowded = np.arange(len(key)) - first[of], size[of] > CROWD
     yield _link_rows(ids[crowded], starts[crowded], last[crowded], None, None)

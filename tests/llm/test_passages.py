@@ -4,9 +4,10 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from slotframe.llm.passages import CROWD, INSIDE, PARAGRAPH, meeting_keys, paragraph_starts, repeated_passages, shingle_hashes
+from slotframe.llm.passages import CROWD, INSIDE, PARAGRAPH, RUN, _keyed, meeting_keys, paragraph_starts, repeated_passages, shingle_hashes
 from slotframe.llm.text import words_of
 
 
@@ -71,3 +72,30 @@ def test_a_frequent_phrase_alone_brings_no_paragraphs_together():
     for row, key in zip(rows.tolist(), keys.tolist()):
         of[row].add(key)
     assert all(of[10 * i] & of[20 * CROWD + i] for i in range(len(near)))
+
+
+def test_similar_paragraphs_share_a_run_unless_pairs_of_words_come_again():
+    # Made-up paragraphs of few words, and copies that are shifted, turned round or changed.
+    draw, similar = random.Random(4), 0
+    for _ in range(20_000):
+        one = [draw.randrange(9)]
+        while len(one) < PARAGRAPH:  # a walk that uses no pair twice
+            onward = [b for b in range(9) if (one[-1], b) not in set(zip(one, one[1:]))]
+            one.append(draw.choice(onward) if onward else 9 + len(one))
+        cut, shift = draw.randrange(PARAGRAPH), draw.randrange(4)
+        other = draw.choice([one[cut:] + one[:cut], one[shift:] + draw.choices(one, k=shift), draw.choices(one, k=shift) + one[: PARAGRAPH - shift]])
+        other[draw.choice([0, 1, -2, -1])] = draw.choice(one)
+        a, b = shingles(one), shingles(other)
+        runs = [{tuple(p[i : i + RUN]) for i in range(PARAGRAPH - RUN + 1)} for p in (one, other)]
+        assert (len(a & b) / len(a | b) >= 0.8) == bool(runs[0] & runs[1])
+        similar += len(a & b) / len(a | b) >= 0.8
+    assert 1_000 < similar < 19_000
+
+
+def test_ordinary_paragraphs_are_sent_on_three_times_at_most():
+    draw = random.Random(8)
+    texts = [" ".join(some_words(draw, 400)) for _ in range(50)]
+    paragraphs = sum(len(paragraph_starts(shingle_hashes(t))) for t in texts)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(50), pa.int64()), pa.array(texts)], names=["id", "text"])
+    sent = sum(len(b) for b in _keyed(iter([batch]), 0.8))
+    assert paragraphs > 1_000 and sent <= 3 * paragraphs
